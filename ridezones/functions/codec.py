@@ -93,7 +93,11 @@ def message_items(value) -> Column:
     value = _col(value)
     as_object = F.map_values(F.from_json(value, "map<string,variant>"))
     as_array = F.from_json(value, "array<variant>")
-    elements = F.when(value.rlike(_CLOSED_REGEX), F.coalesce(as_object, as_array))
+    # Pick the one parse that can succeed from the first character, so each
+    # value is parsed once; a value cut off before its closing bracket fails.
+    closed = value.rlike(_CLOSED_REGEX)
+    elements = (F.when(closed & value.rlike(r"^\s*\{"), as_object)
+                .when(closed & value.rlike(r"^\s*\["), as_array))
     bad = F.array(F.struct(F.lit(None).cast("variant").alias("v"),
                            F.lit(NOT_JSON).alias("error")))
     good = F.transform(elements, lambda e: F.struct(e.alias("v"),

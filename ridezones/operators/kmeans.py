@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from ridezones.functions.geometry import has_position
 from ridezones.operators.zones import MAX_CENTRES, ZoneModel, nearest
 
-# Exact sums: 12 decimals keep every 6-decimal coordinate exact, and 38 digits
-# leave room for 10^18 points.
-_SUM_TYPE = "decimal(26,12)"
+# Exact sums: 12 decimals keep every 6-decimal coordinate exact, and the 26
+# integer digits leave room for any coordinate sum a real table can reach.
+_SUM_TYPE = "decimal(38,12)"
 
 # Parameters of the reference's fit.
 MLLIB_K = 10
@@ -107,7 +107,17 @@ def _lloyd(points: DataFrame, start: dict, rounds: int, assign) -> tuple[dict, d
 
 
 def _prepared(points: DataFrame, cols: list[str]) -> DataFrame:
-    return points.filter(has_position()).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    """The fittable points, persisted for the rounds.
+
+    Input read as fewer partitions than the cluster has cores (one small
+    file, say) is spread round-robin once, so every round uses every core;
+    larger input keeps its partitioning and is not shuffled.
+    """
+    pts = points.filter(has_position()).select(*cols)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if pts.rdd.getNumPartitions() < cores:
+        pts = pts.repartition(cores)
+    return pts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _result(spark, centres: dict, counts: dict, group_type: str | None) -> DataFrame:

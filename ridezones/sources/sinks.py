@@ -15,15 +15,22 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_json_lines(df: DataFrame, path: str, order_by: str | None = "dt") -> None:
+def write_json_lines(df: DataFrame, path: str, order_by: str | list[str] | None = "dt",
+                     drop: list[str] = ()) -> None:
     """Write JSON lines, replacing the folder's contents.
 
-    With ``order_by`` the rows are range-partitioned and sorted, so lines are
-    ascending (nulls first) within each file and from one part file to the
-    next. Null fields are left out of a line.
+    With ``order_by`` the rows are range-partitioned and sorted (nulls first),
+    so lines ascend within each file and from one part file to the next. Extra
+    sort columns after the first (a ride id, say) split runs of equal times
+    over several tasks; ``drop`` removes such columns after the sort. Null
+    fields are left out of a line.
     """
-    out = df.orderBy(F.col(order_by).asc_nulls_first()) if order_by else df
-    out.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    if order_by:
+        keys = [order_by] if isinstance(order_by, str) else list(order_by)
+        df = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    if drop:
+        df = df.drop(*drop)
+    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -28,3 +28,12 @@ def ride_messages(spark: SparkSession, folder: str) -> DataFrame:
 def ride_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of ride CSV exports: path, line_no, line."""
     return read_table(spark, folder, "ride_lines")
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A glob that matches one table, whether it is a single file or a folder.
+
+    File stream sources watch a folder or a glob; this lets a stream read a
+    table stored as one file.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
