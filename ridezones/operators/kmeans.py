@@ -26,7 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridezones.functions.geometry import has_position
-from ridezones.operators.zones import MAX_CENTRES, ZoneModel, nearest
+from ridezones.sources.tables import spread_small
+from ridezones.operators.zones import (MAX_CENTRES, ZoneModel, with_nearest_per_group,
+                                       with_nearest_per_model)
 
 # Exact sums: 12 decimals keep every 6-decimal coordinate exact, and the 26
 # integer digits leave room for any coordinate sum a real table can reach.
@@ -113,11 +115,7 @@ def _prepared(points: DataFrame, cols: list[str]) -> DataFrame:
     file, say) is spread round-robin once, so every round uses every core;
     larger input keeps its partitioning and is not shuffled.
     """
-    pts = points.filter(has_position()).select(*cols)
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    if pts.rdd.getNumPartitions() < cores:
-        pts = pts.repartition(cores)
-    return pts.persist(StorageLevel.MEMORY_AND_DISK)
+    return spread_small(points.filter(has_position()).select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _result(spark, centres: dict, counts: dict, group_type: str | None) -> DataFrame:
@@ -156,9 +154,8 @@ def fit_repeatable_grouped(points: DataFrame, group: str, k: int = 10, rounds: i
         start = _first_points(pts, k, group)
 
         def assign(p, centres):
-            from ridezones.operators.zones import nearest_in_group
-            near = nearest_in_group("lat", "lon", group, centres)
-            return p.select(F.col(group).alias("_g"), near["cid"].alias("cid"), "lat", "lon")
+            labelled = with_nearest_per_group(p, group, centres, cid="cid")
+            return labelled.select(F.col(group).alias("_g"), "cid", "lat", "lon")
 
         centres, counts = _lloyd(pts, start, rounds, assign)
     finally:
@@ -183,10 +180,7 @@ def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFra
         start = {k: first[:k] for k in ks}
 
         def assign(p, centres):
-            per_k = F.array(*[F.struct(F.lit(k).alias("_g"), nearest("lat", "lon", cs)["cid"].alias("cid"))
-                              for k, cs in centres.items()])
-            return (p.select(F.explode(per_k).alias("a"), "lat", "lon")
-                    .select("a._g", "a.cid", "lat", "lon"))
+            return with_nearest_per_model(p.select("lat", "lon"), centres, key="_g", cid="cid")
 
         centres, counts = _lloyd(pts, start, rounds, assign)
     finally:

@@ -51,25 +51,110 @@ def nearest(lat, lon, centres: Sequence[tuple[int, float, float]]) -> Column:
     return F.when(has_position(lat, lon), best)
 
 
-def nearest_two(lat, lon, centres: Sequence[tuple[int, float, float]]) -> Column:
-    """Array of the two nearest ``struct<d2, cid>``, nearest first, or null."""
-    lat, lon = _col(lat), _col(lon)
-    cands = _candidates(lat, lon, centres)
-    return F.when(has_position(lat, lon), F.slice(F.array_sort(F.array(*cands)), 1, 2))
+# Models up to this many centres get an unrolled distance expression (compiled,
+# no per-element calls); larger ones use a lambda over the centre arrays.
+UNROLL_LIMIT = 64
+
+
+def centre_arrays(centres: Sequence[tuple[int, float, float]]) -> Column:
+    """A model as one value: ``struct<clat: array, clon: array, ids: array>``.
 
+    A literal of this type is kept out of the generated code, so plans that
+    differ only in the centres (successive k-means rounds) share compiled code.
+    """
+    return F.struct(
+        F.array(*[F.lit(float(c[1])) for c in centres]).cast("array<double>").alias("clat"),
+        F.array(*[F.lit(float(c[2])) for c in centres]).cast("array<double>").alias("clon"),
+        F.array(*[F.lit(int(c[0])) for c in centres]).cast("array<int>").alias("ids"))
+
+
+def _distance_array(lat: Column, lon: Column, model: Column, width: int) -> Column:
+    """Squared distances from a point to each centre of ``model`` (null past its end)."""
+    clat, clon = model["clat"], model["clon"]
+    if width <= UNROLL_LIMIT:
+        terms = [squared_distance(lat, lon, F.get(clat, i), F.get(clon, i)) for i in range(width)]
+        dists = F.array(*terms)
+    else:
+        dists = F.zip_with(clat, clon, lambda a, b: squared_distance(lat, lon, a, b))
+    return F.when(has_position(lat, lon), dists)
+
+
+def _pick(dists: Column, ids: Column) -> Column:
+    """``struct<d2, cid>`` of the first least distance: the lowest cid wins a tie."""
+    least = F.array_min(dists)
+    pos = F.array_position(dists, least).cast("int")
+    return F.struct(least.alias("d2"), F.when(pos > 0, F.element_at(ids, pos)).alias("cid"))
+
+
+def with_nearest_to(df: DataFrame, model: Column, width: int, cid: str = "cid", d2: str | None = None,
+                    lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add the nearest centre of a per-row ``model`` value (see :func:`centre_arrays`).
+
+    Three projections: the row's model, its distance array, then the least
+    entry. The optimizer keeps them apart because each is used more than
+    once, so every distance is computed once and no struct is built per
+    centre. ``width`` is the largest number of centres a row's model has.
+    """
+    zc, zd, zn = "_zone_model", "_zone_dists", "_zone_near"
+    step = df.withColumn(zc, model)
+    step = step.withColumn(zd, _distance_array(F.col(lat), F.col(lon), F.col(zc), width))
+    step = step.withColumn(zn, _pick(F.col(zd), F.col(zc)["ids"]))
+    cols = {cid: F.col(zn)["cid"]}
+    if d2:
+        cols[d2] = F.col(zn)["d2"]
+    return step.withColumns(cols).drop(zc, zd, zn)
+
+
+def with_nearest(df: DataFrame, centres: Sequence[tuple[int, float, float]], cid: str = "cid",
+                 d2: str | None = None, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add the nearest centre's id (and squared distance) of one model."""
+    return with_nearest_to(df, centre_arrays(centres), len(centres), cid, d2, lat, lon)
 
-def nearest_in_group(lat, lon, group, centres_by_group: dict) -> Column:
-    """Nearest centre among the centres of the row's group (a month, a model).
 
-    ``centres_by_group`` maps a group value to its centre list; a row whose
-    group has no centres gets null.
+def with_nearest_per_group(df: DataFrame, group: str, centres_by_group: dict, cid: str = "cid",
+                           d2: str | None = None, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """:func:`with_nearest` where each row meets only its group's centres.
+
+    ``centres_by_group`` maps a group value (a month, a model) to its centre
+    list; the groups' models form one literal map, looked up once per row. A
+    row whose group has no centres gets null.
     """
-    group = _col(group)
-    expr = None
+    if not centres_by_group:
+        nulls = {cid: F.lit(None).cast("int")}
+        if d2:
+            nulls[d2] = F.lit(None).cast("double")
+        return df.withColumns(nulls)
+    pairs = []
     for g, centres in centres_by_group.items():
-        branch = nearest(lat, lon, centres)
-        expr = F.when(group == F.lit(g), branch) if expr is None else expr.when(group == F.lit(g), branch)
-    return expr if expr is not None else F.lit(None).cast("struct<d2:double,cid:int>")
+        pairs += [F.lit(g), centre_arrays(centres)]
+    model = F.element_at(F.create_map(*pairs), F.col(group))
+    width = max(len(c) for c in centres_by_group.values())
+    return with_nearest_to(df, model, width, cid, d2, lat, lon)
+
+
+def with_nearest_per_model(df: DataFrame, models: dict, key: str = "model", cid: str = "cid",
+                           d2: str | None = None, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """One row per input row and model: ``key``, the model's nearest ``cid`` (and ``d2``).
+
+    The rows are exploded over a literal list of the models, so one compact
+    distance expression serves every model.
+    """
+    listed = F.array(*[F.struct(F.lit(m).alias("key"), centre_arrays(cs).alias("model"))
+                       for m, cs in models.items()])
+    width = max((len(cs) for cs in models.values()), default=0)
+    keep = list(df.columns)
+    exploded = df.select(*keep, F.explode(listed).alias("_zone_pick"))
+    exploded = exploded.select(*keep, F.col("_zone_pick.key").alias(key),
+                               F.col("_zone_pick.model").alias("_zone_of"))
+    out = with_nearest_to(exploded, F.col("_zone_of"), width, cid, d2, lat, lon)
+    return out.drop("_zone_of")
+
+
+def nearest_two(lat, lon, centres: Sequence[tuple[int, float, float]]) -> Column:
+    """Array of the two nearest ``struct<d2, cid>``, nearest first, or null."""
+    lat, lon = _col(lat), _col(lon)
+    cands = _candidates(lat, lon, centres)
+    return F.when(has_position(lat, lon), F.slice(F.array_sort(F.array(*cands)), 1, 2))
 
 
 @dataclass(frozen=True)
@@ -115,6 +200,24 @@ class ZoneModel:
             raise ValueError(f"model {model_id!r} repeats a cid")
         return ZoneModel.from_centres((r["cid"], r["clat"], r["clon"]) for r in rows)
 
+    @staticmethod
+    def all_from_table(centres: DataFrame, max_models: int = 1024) -> dict:
+        """Every model of a centre table with a ``model_id`` column, read in one pass.
+
+        At most ``max_models`` models of at most ``MAX_CENTRES`` centres each
+        are brought to the driver; a larger table is refused.
+        """
+        limit = max_models * MAX_CENTRES
+        rows = centres.select("model_id", "cid", "clat", "clon").limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError(f"centre table holds more than {limit} rows")
+        by_model: dict = {}
+        for r in rows:
+            by_model.setdefault(r["model_id"], []).append((r["cid"], r["clat"], r["clon"]))
+        if len(by_model) > max_models:
+            raise ValueError(f"centre table holds more than {max_models} models")
+        return {m: ZoneModel.from_centres(cs) for m, cs in by_model.items()}
+
     def nearest(self, lat="lat", lon="lon") -> Column:
         return nearest(lat, lon, self.centres)
 

@@ -17,8 +17,8 @@ from ridezones.functions.geometry import has_position
 from ridezones.functions.timefmt import month_start
 from ridezones.operators import kmeans
 from ridezones.operators.split import hash_part
-from ridezones.operators.zones import ZoneModel, nearest
-from ridezones.sources.tables import pickups
+from ridezones.operators.zones import ZoneModel, with_nearest_per_model
+from ridezones.sources.tables import pickups, spread_small
 
 SWEEP_KS = tuple(range(2, 13))
 
@@ -97,10 +97,9 @@ def zone_count_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWE
     train = training_points(spark, data_dir).select("trip_id", "lat", "lon")
     fitted = kmeans.fit_sweep(train, ks, rounds)
     fits = kmeans.models_of(fitted, "k")
-    costs = F.array(*[F.struct(F.lit(k).alias("k"), nearest("lat", "lon", m.centres)["d2"].alias("d2"))
-                      for k, m in sorted(fits.items())])
-    summed = (train.select(F.explode(costs).alias("c"))
-              .groupBy("c.k").agg(F.sum("c.d2").alias("cost")))
+    per_k = with_nearest_per_model(spread_small(train.select("lat", "lon")),
+                                   {k: m.centres for k, m in sorted(fits.items())}, key="k", d2="d2")
+    summed = per_k.groupBy("k").agg(F.sum("d2").alias("cost"))
     sizes = spark.createDataFrame([(int(k), m.k) for k, m in fits.items()], "k int, centres int")
     return sizes.join(summed, "k", "left").select(
         "k", "centres", F.coalesce("cost", F.lit(0.0)).alias("cost"))

@@ -21,7 +21,7 @@ from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY, DEFAULT
 from ridezones.session import scratch_path
 from ridezones.sources import messages as msg_io
 from ridezones.sources import models, sinks
-from ridezones.sources.tables import pickups, ride_messages
+from ridezones.sources.tables import pickups, ride_messages, spread_small
 
 DECODED_FIELDS = ["partition", "offset", "pos", "dt", "lat", "lon", "base", "error"]
 LABELLED_SCHEMA = T.StructType(RIDE_SCHEMA.fields + [T.StructField("cid", T.IntegerType(), True)])
@@ -29,7 +29,8 @@ LABELLED_SCHEMA = T.StructType(RIDE_SCHEMA.fields + [T.StructField("cid", T.Inte
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride line of every message, typed, with its decode error if any."""
-    return codec.decode_messages(ride_messages(spark, data_dir)).select(*DECODED_FIELDS)
+    messages = spread_small(ride_messages(spark, data_dir))
+    return codec.decode_messages(messages).select(*DECODED_FIELDS)
 
 
 def message_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def message_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Only rows with an error reach the aggregation; the distinct count runs as
     a grouped pre-aggregation on ``(error, topic, partition, offset)``.
     """
-    decoded = codec.decode_messages(ride_messages(spark, data_dir), keep=("topic", "partition", "offset"))
+    messages = spread_small(ride_messages(spark, data_dir).select("topic", "partition", "offset", "value"))
+    decoded = codec.decode_messages(messages, keep=("topic", "partition", "offset"))
     return (decoded.filter(F.col("error").isNotNull())
             .groupBy("error")
             .agg(F.count(F.lit(1)).alias("lines"),

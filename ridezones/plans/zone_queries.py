@@ -15,7 +15,7 @@ from ridezones.functions.geometry import has_position
 from ridezones.operators import ordering, reports
 from ridezones.operators.features import feature_array
 from ridezones.operators.split import hash_part, label_hash_split, label_random_split
-from ridezones.operators.zones import ZoneModel, nearest, nearest_two
+from ridezones.operators.zones import ZoneModel, nearest, nearest_two, with_nearest_per_model
 from ridezones.schema import DEFAULT_MODEL_ID
 from ridezones.sources.tables import pickups, zone_centres
 
@@ -58,14 +58,11 @@ def zone_demand_summary(spark: SparkSession, data_dir: str, model_id: str = DEFA
 
 def zone_demand_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per zone under every stored model, from one scan of the rides."""
-    models = {}
-    for row in zone_centres(spark, data_dir).select("model_id").distinct().collect():
-        models[row["model_id"]] = ZoneModel.from_table(zone_centres(spark, data_dir), row["model_id"])
-    per_model = F.array(*[F.struct(F.lit(m).alias("model_id"), z.predict().alias("cid"))
-                          for m, z in sorted(models.items())])
-    return (pickups(spark, data_dir).filter(has_position())
-            .select(F.explode(per_model).alias("a"))
-            .groupBy("a.model_id", "a.cid").agg(F.count(F.lit(1)).alias("rides")))
+    models = ZoneModel.all_from_table(zone_centres(spark, data_dir))
+    rides = pickups(spark, data_dir).filter(has_position()).select("lat", "lon")
+    per_model = with_nearest_per_model(rides, {m: z.centres for m, z in sorted(models.items())},
+                                       key="model_id", cid="cid")
+    return per_model.groupBy("model_id", "cid").agg(F.count(F.lit(1)).alias("rides"))
 
 
 def rides_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:

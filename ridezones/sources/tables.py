@@ -37,3 +37,17 @@ def table_glob(folder: str, name: str) -> str:
     table stored as one file.
     """
     return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread input read as fewer partitions than the cluster's cores.
+
+    A small table stored as one file is read by one task; before CPU-heavy
+    work (JSON decoding, k-means rounds) it is dealt round-robin to every
+    core. Input with at least as many partitions, as any large table has, is
+    returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
