@@ -4,6 +4,12 @@ Every report is a grouped count or sum. Spark aggregates each partition
 before the shuffle (partial aggregation), so a zone or base that holds a large
 share of the rides sends one row per task, not its rides, across the network.
 Second-level reports (peaks, shares) then work on the small grouped result.
+
+Rides without a zone are dropped after grouping, by a test on an aggregate
+(the group's count of non-null zones). A filter on the zone column itself
+would be pushed below the projection that computes it and make every ride's
+nearest centre be computed twice. The group of rides without a zone is one
+row per task, so dropping it late costs nothing.
 """
 
 from __future__ import annotations
@@ -34,30 +40,40 @@ def count_by_hour(spark: SparkSession, scored: DataFrame) -> DataFrame:
     return spark.sql(COUNT_BY_HOUR_SQL, scored=scored)
 
 
+def per_zone(labelled: DataFrame, keys: list, *aggs, zones: tuple[str, ...] = ("cid",)) -> DataFrame:
+    """Group by ``keys`` and aggregate, leaving out groups whose zone is null.
+
+    A group's zone is null exactly when it counts no non-null zone, a test
+    on the aggregate that the optimizer cannot push below the assignment.
+    """
+    marks = [F.count(z).alias(f"_zoned_{i}") for i, z in enumerate(zones)]
+    grouped = labelled.groupBy(*keys).agg(*aggs, *marks)
+    kept = grouped
+    for i in range(len(zones)):
+        kept = kept.filter(F.col(f"_zoned_{i}") > 0)
+    return kept.drop(*[f"_zoned_{i}" for i in range(len(zones))])
+
+
 def zone_counts(labelled: DataFrame, cid: str = "cid", out: str = "rides") -> DataFrame:
     """Rides per zone, rides without a zone left out."""
-    return labelled.filter(F.col(cid).isNotNull()).groupBy(cid).agg(F.count(F.lit(1)).alias(out))
+    return per_zone(labelled, [cid], F.count(F.lit(1)).alias(out), zones=(cid,))
 
 
 def zone_hour_demand(labelled: DataFrame) -> DataFrame:
     """Rides per zone and hour of day; rides without a time form hour null."""
-    return (labelled.filter(F.col("cid").isNotNull())
-            .groupBy("cid", hour_of_day("dt").alias("hr"))
-            .agg(F.count(F.lit(1)).alias("rides")))
+    return per_zone(labelled, ["cid", hour_of_day("dt").alias("hr")], F.count(F.lit(1)).alias("rides"))
 
 
 def zone_daily_demand(labelled: DataFrame) -> DataFrame:
     """Rides per zone and calendar day."""
-    return (labelled.filter(F.col("cid").isNotNull() & F.col("dt").isNotNull())
-            .groupBy("cid", F.to_date("dt").alias("day"))
-            .agg(F.count(F.lit(1)).alias("rides")))
+    return per_zone(labelled.filter(F.col("dt").isNotNull()), ["cid", F.to_date("dt").alias("day")],
+                    F.count(F.lit(1)).alias("rides"))
 
 
 def zone_weekday_hour_demand(labelled: DataFrame) -> DataFrame:
     """Rides per zone, ISO weekday (1 = Monday) and hour."""
-    return (labelled.filter(F.col("cid").isNotNull() & F.col("dt").isNotNull())
-            .groupBy("cid", weekday_iso("dt").alias("weekday"), hour_of_day("dt").alias("hr"))
-            .agg(F.count(F.lit(1)).alias("rides")))
+    keys = ["cid", weekday_iso("dt").alias("weekday"), hour_of_day("dt").alias("hr")]
+    return per_zone(labelled.filter(F.col("dt").isNotNull()), keys, F.count(F.lit(1)).alias("rides"))
 
 
 def base_zone_demand(labelled: DataFrame) -> DataFrame:
@@ -66,17 +82,15 @@ def base_zone_demand(labelled: DataFrame) -> DataFrame:
     The share is computed on the grouped rows (at most one per base and zone),
     so a base holding most rides costs nothing extra.
     """
-    grouped = (labelled.filter(F.col("cid").isNotNull())
-               .groupBy("base", "cid").agg(F.count(F.lit(1)).alias("rides")))
+    grouped = per_zone(labelled, ["base", "cid"], F.count(F.lit(1)).alias("rides"))
     per_base = Window.partitionBy("base")
     return grouped.withColumn("share", F.col("rides") / F.sum("rides").over(per_base))
 
 
 def peak_hour_per_zone(labelled: DataFrame) -> DataFrame:
     """Busiest hour of each zone (lowest hour on a tie), its rides and the zone total."""
-    per_hour = (labelled.filter(F.col("cid").isNotNull() & F.col("dt").isNotNull())
-                .groupBy("cid", hour_of_day("dt").alias("hr"))
-                .agg(F.count(F.lit(1)).alias("n")))
+    per_hour = per_zone(labelled.filter(F.col("dt").isNotNull()), ["cid", hour_of_day("dt").alias("hr")],
+                        F.count(F.lit(1)).alias("n"))
     best = F.max(F.struct(F.col("n"), (-F.col("hr")).alias("neg_hr")))
     return (per_hour.groupBy("cid")
             .agg(best.alias("b"), F.sum("n").alias("rides"))
@@ -86,11 +100,10 @@ def peak_hour_per_zone(labelled: DataFrame) -> DataFrame:
 
 def busiest_zone_per_hour(labelled: DataFrame) -> DataFrame:
     """Zone with most rides in each hour (lowest cid on a tie), its rides and the hour total."""
-    per_zone = (labelled.filter(F.col("cid").isNotNull() & F.col("dt").isNotNull())
-                .groupBy(hour_of_day("dt").alias("hr"), "cid")
-                .agg(F.count(F.lit(1)).alias("n")))
+    counts = per_zone(labelled.filter(F.col("dt").isNotNull()), [hour_of_day("dt").alias("hr"), "cid"],
+                      F.count(F.lit(1)).alias("n"))
     best = F.max(F.struct(F.col("n"), (-F.col("cid")).alias("neg_cid")))
-    return (per_zone.groupBy("hr")
+    return (counts.groupBy("hr")
             .agg(best.alias("b"), F.sum("n").alias("total"))
             .select("hr", (-F.col("b.neg_cid")).cast("int").alias("cid"),
                     F.col("b.n").alias("rides"), "total"))
@@ -102,10 +115,8 @@ def zone_cost(labelled: DataFrame) -> DataFrame:
     Needs ``d2``, the squared distance to the ride's centre.
     """
     d = F.sqrt("d2")
-    return (labelled.filter(F.col("cid").isNotNull())
-            .groupBy("cid")
-            .agg(F.count(F.lit(1)).alias("rides"), F.sum("d2").alias("sse"),
-                 F.avg(d).alias("mean_dist"), F.max(d).alias("max_dist")))
+    return per_zone(labelled, ["cid"], F.count(F.lit(1)).alias("rides"), F.sum("d2").alias("sse"),
+                    F.avg(d).alias("mean_dist"), F.max(d).alias("max_dist"))
 
 
 def zone_distance_quantiles(labelled: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -116,25 +127,20 @@ def zone_distance_quantiles(labelled: DataFrame, accuracy: int = 10000) -> DataF
     """
     d = F.sqrt("d2")
     q = F.percentile_approx(d, [0.5, 0.9], accuracy)
-    return (labelled.filter(F.col("cid").isNotNull())
-            .groupBy("cid")
-            .agg(F.count(F.lit(1)).alias("rides"), q.alias("q"))
+    return (per_zone(labelled, ["cid"], F.count(F.lit(1)).alias("rides"), q.alias("q"))
             .select("cid", "rides", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
 def approx_distinct_trips(labelled: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Rides and approximate distinct trips per zone (HyperLogLog++)."""
-    agg = (labelled.filter(F.col("cid").isNotNull())
-           .groupBy("cid")
-           .agg(F.count(F.lit(1)).alias("rides"),
-                F.approx_count_distinct("trip_id", rsd).alias("trips")))
+    agg = per_zone(labelled, ["cid"], F.count(F.lit(1)).alias("rides"),
+                   F.approx_count_distinct("trip_id", rsd).alias("trips"))
     return agg.select("cid", "rides", F.least("trips", "rides").alias("trips"))
 
 
 def assignment_shift(rides: DataFrame, cid_a: str = "cid_a", cid_b: str = "cid_b") -> DataFrame:
     """Rides per pair of zones under two models."""
-    return (rides.filter(F.col(cid_a).isNotNull() & F.col(cid_b).isNotNull())
-            .groupBy(cid_a, cid_b).agg(F.count(F.lit(1)).alias("rides")))
+    return per_zone(rides, [cid_a, cid_b], F.count(F.lit(1)).alias("rides"), zones=(cid_a, cid_b))
 
 
 def positioned(rides: DataFrame) -> DataFrame:

@@ -79,36 +79,47 @@ def _distance_array(lat: Column, lon: Column, model: Column, width: int) -> Colu
     return F.when(has_position(lat, lon), dists)
 
 
-def _pick(dists: Column, ids: Column) -> Column:
-    """``struct<d2, cid>`` of the first least distance: the lowest cid wins a tie."""
+def _pick(dists: Column) -> Column:
+    """``struct<d2, pos>``: the first least distance and its 1-based position.
+
+    The first position wins a tie, so with centres in cid order the lowest
+    cid does. ``pos`` is null when there is no distance.
+    """
     least = F.array_min(dists)
     pos = F.array_position(dists, least).cast("int")
-    return F.struct(least.alias("d2"), F.when(pos > 0, F.element_at(ids, pos)).alias("cid"))
+    return F.struct(least.alias("d2"), F.when(pos > 0, pos).alias("pos"))
 
 
 def with_nearest_to(df: DataFrame, model: Column, width: int, cid: str = "cid", d2: str | None = None,
-                    lat: str = "lat", lon: str = "lon") -> DataFrame:
+                    lat: str = "lat", lon: str = "lon", centre: tuple[str, str] | None = None) -> DataFrame:
     """Add the nearest centre of a per-row ``model`` value (see :func:`centre_arrays`).
 
     Three projections: the row's model, its distance array, then the least
     entry. The optimizer keeps them apart because each is used more than
     once, so every distance is computed once and no struct is built per
     centre. ``width`` is the largest number of centres a row's model has.
+    ``d2`` names a column for the squared distance and ``centre`` two
+    columns for the centre's position.
     """
     zc, zd, zn = "_zone_model", "_zone_dists", "_zone_near"
     step = df.withColumn(zc, model)
     step = step.withColumn(zd, _distance_array(F.col(lat), F.col(lon), F.col(zc), width))
-    step = step.withColumn(zn, _pick(F.col(zd), F.col(zc)["ids"]))
-    cols = {cid: F.col(zn)["cid"]}
+    step = step.withColumn(zn, _pick(F.col(zd)))
+    pos = F.col(zn)["pos"]
+    cols = {cid: F.element_at(F.col(zc)["ids"], pos)}
     if d2:
         cols[d2] = F.col(zn)["d2"]
+    if centre:
+        cols[centre[0]] = F.element_at(F.col(zc)["clat"], pos)
+        cols[centre[1]] = F.element_at(F.col(zc)["clon"], pos)
     return step.withColumns(cols).drop(zc, zd, zn)
 
 
 def with_nearest(df: DataFrame, centres: Sequence[tuple[int, float, float]], cid: str = "cid",
-                 d2: str | None = None, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Add the nearest centre's id (and squared distance) of one model."""
-    return with_nearest_to(df, centre_arrays(centres), len(centres), cid, d2, lat, lon)
+                 d2: str | None = None, lat: str = "lat", lon: str = "lon",
+                 centre: tuple[str, str] | None = None) -> DataFrame:
+    """Add the nearest centre's id (and squared distance, and position) of one model."""
+    return with_nearest_to(df, centre_arrays(centres), len(centres), cid, d2, lat, lon, centre)
 
 
 def with_nearest_per_group(df: DataFrame, group: str, centres_by_group: dict, cid: str = "cid",
@@ -218,6 +229,22 @@ class ZoneModel:
             raise ValueError(f"centre table holds more than {max_models} models")
         return {m: ZoneModel.from_centres(cs) for m, cs in by_model.items()}
 
+    def assign(self, df: DataFrame, cid: str = "cid", d2: str | None = None,
+               centre: tuple[str, str] | None = None, lat: str = "lat", lon: str = "lon") -> DataFrame:
+        """Add the nearest zone (and its squared distance and centre) to every row.
+
+        Rows without a usable position get nulls. See :func:`with_nearest`.
+        """
+        return with_nearest(df, self.centres, cid, d2, lat, lon, centre)
+
+    def score(self, rides: DataFrame, cid: str = "cid") -> DataFrame:
+        """Rides with a position, their zone and its centre as ``clat, clon``.
+
+        Rides without a position are dropped before the assignment, by a
+        filter that reaches the scan, so every kept ride has a zone.
+        """
+        return self.assign(rides.filter(has_position()), cid, centre=("clat", "clon"))
+
     def nearest(self, lat="lat", lon="lon") -> Column:
         return nearest(lat, lon, self.centres)
 
@@ -250,18 +277,6 @@ def assign_zone(df: DataFrame, model: ZoneModel, out: str = "prediction",
     return df.withColumn(out, model.predict(lat, lon))
 
 
-def attach_centres(labelled: DataFrame, model: ZoneModel, cid: str = "cid") -> DataFrame:
-    """Inner join of labelled rides with their centre, as ``clat, clon``.
-
-    The centre table is the model itself, so the join is a lookup in the
-    projection; rows whose cid is null or not in the model are dropped, as an
-    inner join drops them.
-    """
-    known = F.col(cid).isin([c[0] for c in model.centres])
-    return (labelled.filter(known)
-            .withColumns({"clat": model.centre_lat(cid), "clon": model.centre_lon(cid)}))
-
-
 def join_centres(labelled: DataFrame, centres: DataFrame, max_rows: int = MAX_CENTRES) -> DataFrame:
     """Inner equi-join on ``cid`` with a centre table, broadcast after a size check.
 

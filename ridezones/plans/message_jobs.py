@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridezones.functions import codec
-from ridezones.functions.geometry import has_position
 from ridezones.operators.split import hash_part
-from ridezones.operators.zones import ZoneModel, attach_centres
+from ridezones.operators.zones import ZoneModel
 from ridezones.plans.zone_queries import RIDE_FIELDS, load_stored_model
 from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY, DEFAULT_MODEL_ID, RIDE_SCHEMA
 from ridezones.session import scratch_path
@@ -78,11 +77,9 @@ def scored_rides(rides: DataFrame, model: ZoneModel) -> DataFrame:
     """Rides with a zone and its centre; rides without a position are left out.
 
     The model is a handful of literal centres, so scoring and the centre
-    lookup are one projection with no join and no shuffle.
+    lookup are projections with no join and no shuffle.
     """
-    cols = [c for c in rides.columns]
-    labelled = rides.filter(has_position()).select(*cols, model.predict().alias("cid"))
-    return attach_centres(labelled, model)
+    return model.score(rides)
 
 
 def score_rides(spark: SparkSession, data_dir: str, target: str | None = None,

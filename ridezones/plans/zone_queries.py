@@ -31,15 +31,14 @@ def predicted(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL_
               out: str = "prediction") -> DataFrame:
     """Every pickups row with its nearest zone (null without a position)."""
     model = load_stored_model(spark, data_dir, model_id)
-    return pickups(spark, data_dir).select(*RIDE_FIELDS, model.predict().alias(out))
+    return model.assign(pickups(spark, data_dir).select(*RIDE_FIELDS), cid=out)
 
 
 def _with_distance(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
     """Positioned rides with ``cid`` and ``d2``, the squared distance to it."""
     model = load_stored_model(spark, data_dir, model_id)
-    near = model.nearest()
-    return (pickups(spark, data_dir).filter(has_position())
-            .select("trip_id", "dt", "base", near["cid"].alias("cid"), near["d2"].alias("d2")))
+    rides = pickups(spark, data_dir).filter(has_position()).select("trip_id", "dt", "base", "lat", "lon")
+    return model.assign(rides, cid="cid", d2="d2").drop("lat", "lon")
 
 
 def ride_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,8 @@ def assign_zone(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODE
 
 def zone_demand_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
     model = load_stored_model(spark, data_dir, model_id)
-    counts = reports.zone_counts(pickups(spark, data_dir).select(model.predict().alias("cid")))
+    positioned = pickups(spark, data_dir).filter(has_position()).select("lat", "lon")
+    counts = reports.zone_counts(model.assign(positioned))
     return counts.select("cid", model.centre_lat().alias("clat"), model.centre_lon().alias("clon"), "rides")
 
 
@@ -138,10 +138,7 @@ def rides_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_with_centres(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
     """Rides with a zone and that zone's centre (rides without a zone left out)."""
     model = load_stored_model(spark, data_dir, model_id)
-    cid = model.predict()
-    return (pickups(spark, data_dir).filter(has_position())
-            .select(*RIDE_FIELDS, cid.alias("cid"))
-            .withColumns({"clat": model.centre_lat(), "clon": model.centre_lon()}))
+    return model.score(pickups(spark, data_dir).select(*RIDE_FIELDS))
 
 
 def earliest_rides(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
@@ -149,7 +146,9 @@ def earliest_rides(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
 
 
 def earliest_rides_per_zone(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    rides = _labelled(spark, data_dir).filter(F.col("cid").isNotNull() & F.col("dt").isNotNull())
+    model = load_stored_model(spark, data_dir)
+    positioned = pickups(spark, data_dir).filter(has_position() & F.col("dt").isNotNull())
+    rides = model.assign(positioned.select(*RIDE_FIELDS))
     top = ordering.earliest_per_group(rides, "cid", n, ordering.time_order())
     return top.select("cid", F.col("rank").cast("int").alias("rank"), *RIDE_FIELDS)
 
@@ -170,8 +169,8 @@ def model_assignment_shift(spark: SparkSession, data_dir: str, model_a: str = "z
                            model_b: str = "zones-2024-06") -> DataFrame:
     a = load_stored_model(spark, data_dir, model_a)
     b = load_stored_model(spark, data_dir, model_b)
-    rides = pickups(spark, data_dir).filter(has_position())
-    return reports.assignment_shift(rides.select(a.predict().alias("cid_a"), b.predict().alias("cid_b")))
+    rides = pickups(spark, data_dir).filter(has_position()).select("lat", "lon")
+    return reports.assignment_shift(a.assign(b.assign(rides, cid="cid_b"), cid="cid_a"))
 
 
 def zone_centre_drift(spark: SparkSession, data_dir: str, model_a: str = "zones-2024-03",

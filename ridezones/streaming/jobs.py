@@ -30,7 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridezones.functions import codec
 from ridezones.functions.timefmt import hour_of_day
-from ridezones.operators.zones import ZoneModel, attach_centres
+from ridezones.operators import reports
+from ridezones.operators.zones import ZoneModel
 from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY
 from ridezones.sources import messages as msg_io
 
@@ -95,8 +96,7 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 def score(rides: DataFrame, model: ZoneModel) -> DataFrame:
     """Decoded rides with their zone and its centre; rides without a zone dropped."""
-    labelled = rides.select(model.predict().alias("cid"), "dt", "lat", "lon", "base")
-    return attach_centres(labelled, model).select(*ENRICHED)
+    return model.score(rides.select("dt", "lat", "lon", "base")).select(*ENRICHED)
 
 
 def run_decode(spark: SparkSession, source: StreamSource, rides_out: str, quarantine_out: str,
@@ -158,12 +158,11 @@ def run_zone_counts(spark: SparkSession, source: StreamSource, model: ZoneModel,
     Each trigger adds its rides to the state and rewrites ``out`` with the
     current totals: at most one row per zone and hour.
     """
-    rides = decoded(source.read(spark)).filter(F.col("error").isNull())
-    keys = {"cid": model.predict()}
-    if by_hour:
-        keys["hr"] = hour_of_day("dt")
-    counts = (rides.select(*[c.alias(k) for k, c in keys.items()]).filter(F.col("cid").isNotNull())
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("rides")))
+    # Lines with a decode error carry no position, so they get no zone and
+    # fall in the null group, which the count leaves out.
+    rides = model.assign(decoded(source.read(spark)).select("dt", "lat", "lon"))
+    keys = ["cid", hour_of_day("dt").alias("hr")] if by_hour else ["cid"]
+    counts = reports.per_zone(rides, keys, F.count(F.lit(1)).alias("rides"))
 
     def each_batch(totals: DataFrame, batch_id: int) -> None:
         totals.write.mode("overwrite").parquet(out)
