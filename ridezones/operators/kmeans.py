@@ -34,7 +34,7 @@ from ridezones.operators.zones import (MAX_CENTRES, ZoneModel, with_nearest_per_
 # integer digits leave room for any coordinate sum a real table can reach.
 _SUM_TYPE = "decimal(38,12)"
 
-# Parameters of the reference's fit.
+# Parameters of the standard zone fit: 10 zones, 10 iterations, k-means|| with 2 steps.
 MLLIB_K = 10
 MLLIB_MAX_ITER = 10
 MLLIB_SEED = -1689246527

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ridezones.functions.geometry import has_position
 from ridezones.functions.timefmt import hour_of_day, weekday_iso
 
-# The reference's SQL reports, as parameterized SQL over a scored DataFrame.
+# The batch job's SQL count reports, as parameterized SQL over a scored DataFrame.
 COUNT_BY_CLUSTER_SQL = "SELECT prediction, count(prediction) AS count FROM {scored} GROUP BY prediction"
 COUNT_BY_HOUR_SQL = "SELECT hour(dt) AS hr, count(prediction) AS ct FROM {scored} GROUP BY hour(dt)"
 

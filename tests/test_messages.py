@@ -107,7 +107,7 @@ def test_encode_cases(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_publish_rides_matches_reference_encoding(spark, folder, scratch):
+def test_publish_rides_matches_plain_encoding(spark, folder, scratch):
     d = data_dir(folder)
     got = mj.publish_rides(spark, d, target=f"{scratch}/messages")
     assert got.columns == ["key", "value"]
