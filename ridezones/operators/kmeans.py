@@ -167,8 +167,11 @@ def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFra
     """Fit one model per ``k`` in ``ks`` over the same points, in one pass per round.
 
     Each round computes every model's nearest centre for a point in a single
-    projection, then one grouped sum by ``(k, cid)``. Returns
-    ``k, cid, clat, clon, points``.
+    projection, then one grouped sum by ``(k, cid)``. A last pass over the
+    same persisted points sums each model's cost: the squared distance from
+    every point to its nearest final centre. Returns
+    ``k, cid, clat, clon, points, cost``, the cost repeated on each centre
+    of its model.
     """
     ks = sorted(set(int(k) for k in ks))
     if not ks or ks[0] < 1 or ks[-1] > MAX_CENTRES:
@@ -183,9 +186,14 @@ def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFra
             return with_nearest_per_model(p.select("lat", "lon"), centres, key="_g", cid="cid")
 
         centres, counts = _lloyd(pts, start, rounds, assign)
+        final = with_nearest_per_model(pts.select("lat", "lon"), centres, key="_g", cid="cid", d2="d2")
+        costs = {r["_g"]: float(r["cost"]) for r in
+                 final.groupBy("_g").agg(F.sum("d2").alias("cost")).collect()}
     finally:
         pts.unpersist()
-    return _result(spark, centres, counts, "int").withColumnRenamed("_g", "k")
+    fitted = _result(spark, centres, counts, "int").withColumnRenamed("_g", "k")
+    cost_rows = spark.createDataFrame([(int(k), costs.get(k, 0.0)) for k in centres], "k int, cost double")
+    return fitted.join(cost_rows, "k")
 
 
 def models_of(fitted: DataFrame, group: str | None = None) -> dict:

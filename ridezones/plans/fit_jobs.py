@@ -17,8 +17,8 @@ from ridezones.functions.geometry import has_position
 from ridezones.functions.timefmt import month_start
 from ridezones.operators import kmeans
 from ridezones.operators.split import hash_part
-from ridezones.operators.zones import ZoneModel, with_nearest_per_model
-from ridezones.sources.tables import pickups, spread_small
+from ridezones.operators.zones import ZoneModel
+from ridezones.sources.tables import pickups
 
 SWEEP_KS = tuple(range(2, 13))
 
@@ -91,18 +91,13 @@ def zone_count_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWE
                      rounds: int = 10) -> DataFrame:
     """Fit cost for each number of zones, all fits sharing one pass per round.
 
-    After the fits, one more pass computes every model's cost per point in a
-    single projection and sums them per ``k``.
+    After the fits, one more pass over the same points sums every model's
+    cost; the result has one row per ``k``.
     """
     train = training_points(spark, data_dir).select("trip_id", "lat", "lon")
     fitted = kmeans.fit_sweep(train, ks, rounds)
-    fits = kmeans.models_of(fitted, "k")
-    per_k = with_nearest_per_model(spread_small(train.select("lat", "lon")),
-                                   {k: m.centres for k, m in sorted(fits.items())}, key="k", d2="d2")
-    summed = per_k.groupBy("k").agg(F.sum("d2").alias("cost"))
-    sizes = spark.createDataFrame([(int(k), m.k) for k, m in fits.items()], "k int, centres int")
-    return sizes.join(summed, "k", "left").select(
-        "k", "centres", F.coalesce("cost", F.lit(0.0)).alias("cost"))
+    return (fitted.groupBy("k")
+            .agg(F.count(F.lit(1)).cast("int").alias("centres"), F.first("cost").alias("cost")))
 
 
 def fit_zones_per_month(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = 10) -> DataFrame:

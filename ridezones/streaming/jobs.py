@@ -7,7 +7,8 @@ inlined into the plan as literals, so scoring needs no join and no shuffle.
 Outputs and replays
 -------------------
 A job with several outputs (rides, quarantine, published messages) reads and
-decodes each micro-batch once in ``foreachBatch`` and writes every output
+decodes each micro-batch once in ``foreachBatch`` (a micro-batch read by
+fewer tasks than there are cores is first spread over them) and writes every output
 into a folder named for the batch id, replacing it. Spark replays an
 unfinished batch with the same id and the same offsets after a failure, so a
 replay rewrites the same folders and no row is written twice. The counting
@@ -34,6 +35,7 @@ from ridezones.operators import reports
 from ridezones.operators.zones import ZoneModel
 from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY
 from ridezones.sources import messages as msg_io
+from ridezones.sources.tables import spread_small
 
 BATCH_COLUMN = "batch_id"
 DECODED_RIDE = ["partition", "offset", "pos", "dt", "lat", "lon", "base"]
@@ -105,7 +107,7 @@ def run_decode(spark: SparkSession, source: StreamSource, rides_out: str, quaran
     """Decode messages as they arrive; good lines to ``rides_out``, the rest to quarantine."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = decoded(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = decoded(spread_small(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_batch(lines.filter(F.col("error").isNull()).select(*DECODED_RIDE), rides_out, batch_id)
             _write_batch(lines.filter(F.col("error").isNotNull()).select(*QUARANTINE),
@@ -132,7 +134,7 @@ def run_score(spark: SparkSession, source: StreamSource, model: ZoneModel, score
     msg_io.check_distinct_targets(source.path, publish_target)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = decoded(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = decoded(spread_small(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_batch(lines.filter(F.col("error").isNotNull()).select(*QUARANTINE),
                          quarantine_out, batch_id)
