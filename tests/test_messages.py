@@ -155,3 +155,12 @@ def test_publish_refuses_its_own_input(spark, scratch):
     msgs = _messages(spark, ['{"record":"x,1,2,B"}']).select("key", "value")
     with pytest.raises(ValueError):
         mj.publish(msgs, f"{scratch}/topic", source=f"{scratch}/topic/")
+
+
+def test_base_codes(spark):
+    from ridezones.functions.bases import base_code
+
+    # Made-up base fields as senders garble them.
+    rows = [(" b01234 ",), ("B01234 7X-JUNK",), ("B01234",), ("n/a",), ("",), (None,), ("Bäse-4232",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "base string").select(base_code("base")).collect()]
+    assert got == ["B01234", "B01234", "B01234", None, None, None, None]
