@@ -142,13 +142,32 @@ def parse_ride_line(line, item_error=None, extra: bool = False) -> Column:
     return F.struct(*fields, error.alias("error"))
 
 
+ON_ERROR = ("flag", "drop", "fail")
+
+
 def decode_messages(messages: DataFrame, keep=("partition", "offset"),
-                    extra: bool = False) -> DataFrame:
+                    extra: bool = False, on_error: str = "flag") -> DataFrame:
     """One row per ride line of each message, with ``pos`` and ``error``.
 
     ``keep`` names message columns carried to every output row. Works the same
     on a batch or a streaming DataFrame: it is a projection and an explode.
+    ``on_error`` says what happens to a line that cannot be decoded: ``flag``
+    keeps it with its ``error`` kind and null ride fields, ``drop`` leaves it
+    out, and ``fail`` stops the job with the error and the message's position.
     """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    decoded = _decode(messages, keep, extra)
+    if on_error == "drop":
+        return decoded.filter(F.col("error").isNull())
+    if on_error == "fail":
+        where = F.concat_ws(" ", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in keep])
+        failed = F.raise_error(F.concat(F.lit("undecodable ride message ("), F.col("error"), F.lit(") "), where))
+        return decoded.withColumn("error", F.when(F.col("error").isNotNull(), failed.cast("string")))
+    return decoded
+
+
+def _decode(messages: DataFrame, keep, extra: bool) -> DataFrame:
     items = messages.select(*keep, F.posexplode(message_items("value")).alias("pos", "item"))
     item = F.col("item")
     is_text = F.schema_of_variant(item["v"]) == F.lit("STRING")

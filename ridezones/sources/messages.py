@@ -30,11 +30,16 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
 
 def read_messages(spark: SparkSession, source: str, fmt: str = "parquet",
                   options: dict | None = None) -> DataFrame:
-    """Read a whole topic or message folder as a batch."""
+    """Read a whole topic or message folder as a batch.
+
+    On Kafka, offsets are read from the earliest, and a topic partition that
+    holds most of the messages is split over several tasks (``minPartitions``).
+    """
     _check_format(fmt)
     options = dict(options or {})
     if fmt == KAFKA:
         options.setdefault("startingOffsets", "earliest")
+        options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         return _kafka_columns(spark.read.format(KAFKA).option("subscribe", source).options(**options).load())
     return spark.read.format(fmt).options(**options).load(source)
 
@@ -51,6 +56,9 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     options = dict(options or {})
     if fmt == KAFKA:
         options.setdefault("startingOffsets", "earliest")
+        # A constant message key puts most rides in one topic partition; split
+        # large partitions' offset ranges over several tasks.
+        options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         if max_per_trigger:
             options.setdefault("maxOffsetsPerTrigger", str(max_per_trigger))
         reader = spark.readStream.format(KAFKA).option("subscribe", source).options(**options)

@@ -164,3 +164,18 @@ def test_base_codes(spark):
     rows = [(" b01234 ",), ("B01234 7X-JUNK",), ("B01234",), ("n/a",), ("",), (None,), ("Bäse-4232",)]
     got = [r[0] for r in spark.createDataFrame(rows, "base string").select(base_code("base")).collect()]
     assert got == ["B01234", "B01234", "B01234", None, None, None, None]
+
+
+def test_on_error_drop_and_fail(spark):
+    # Invented messages: one good, one with a bad number.
+    msgs = _messages(spark, [f'{{"record":"{T},40.7,-74.0,B1"}}', f'{{"record":"{T},north,-74.0,B1"}}'])
+    dropped = codec.decode_messages(msgs, on_error="drop").collect()
+    assert [(r["offset"], r["error"]) for r in dropped] == [(0, None)]
+    with pytest.raises(Exception, match="bad_number"):
+        codec.decode_messages(msgs, on_error="fail").collect()
+    assert codec.decode_messages(msgs.limit(1), on_error="fail").count() == 1
+
+
+def test_fill_defaults(spark):
+    rides = spark.createDataFrame([(None, None, "B1")], "lat double, lon double, base string")
+    assert codec.fill_defaults(rides).collect()[0][:2] == (0.0, 0.0)

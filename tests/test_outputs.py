@@ -89,3 +89,15 @@ def test_zone_model_refuses_repeated_ids(spark):
     table = spark.createDataFrame([("m", 0, 1.0, 2.0), ("m", 0, 3.0, 4.0)], "model_id string, cid int, clat double, clon double")
     with pytest.raises(ValueError):
         ZoneModel.from_table(table, "m")
+
+
+def test_join_centres_is_an_inner_broadcast_join(spark):
+    from ridezones.operators.zones import join_centres
+
+    labelled = spark.createDataFrame([(1, 0), (2, 1), (3, None), (4, 7)], "trip_id long, cid int")
+    centres = spark.createDataFrame([(0, 1.0, 2.0), (1, 3.0, 4.0)], "cid int, clat double, clon double")
+    out = join_centres(labelled, centres)
+    assert out.columns == ["cid", "trip_id", "clat", "clon"]
+    assert sorted(tuple(r) for r in out.collect()) == [(0, 1, 1.0, 2.0), (1, 2, 3.0, 4.0)]
+    assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString() or \
+        "Broadcast" in out._jdf.queryExecution().toString()
