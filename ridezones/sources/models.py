@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from ridezones.operators.zones import ZoneModel
+from ridezones.sources.sinks import check_replaceable
 
 
 def save_model(spark: SparkSession, model: ZoneModel, path: str) -> None:
     """Write the centres to ``path``, replacing any model stored there."""
+    check_replaceable(spark, path)
     model.to_df(spark).coalesce(1).write.mode("overwrite").parquet(path)
 
 

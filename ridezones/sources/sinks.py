@@ -10,8 +10,30 @@ JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 JSON_OPTIONS = {"timestampNTZFormat": JSON_TIME_FORMAT, "timestampFormat": JSON_TIME_FORMAT + "XXX"}
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that does not hold an earlier output.
+
+    Jobs replace their previous run, and Spark's overwrite mode deletes the
+    target first. A target that exists is replaced only when it is empty or
+    was written by a Spark job (it holds a ``_SUCCESS`` marker), so a wrong
+    path cannot delete someone else's files.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return
+    if fs.isFile(target):
+        raise ValueError(f"refusing to replace {path!r}: it is a file, not an output folder")
+    if len(fs.listStatus(target)) == 0:
+        return
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
+        raise ValueError(f"refusing to replace {path!r}: it holds files that no earlier run wrote")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a Parquet table, replacing an earlier run."""
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
 
 
@@ -30,6 +52,7 @@ def write_json_lines(df: DataFrame, path: str, order_by: str | list[str] | None
         df = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
     if drop:
         df = df.drop(*drop)
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 

@@ -35,6 +35,7 @@ from ridezones.operators import reports
 from ridezones.operators.zones import ZoneModel
 from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY
 from ridezones.sources import messages as msg_io
+from ridezones.sources.sinks import check_replaceable
 from ridezones.sources.tables import spread_small
 
 BATCH_COLUMN = "batch_id"
@@ -167,6 +168,7 @@ def run_zone_counts(spark: SparkSession, source: StreamSource, model: ZoneModel,
     counts = reports.per_zone(rides, keys, F.count(F.lit(1)).alias("rides"))
 
     def each_batch(totals: DataFrame, batch_id: int) -> None:
+        check_replaceable(spark, out)
         totals.write.mode("overwrite").parquet(out)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(each_batch)

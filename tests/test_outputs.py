@@ -101,3 +101,18 @@ def test_join_centres_is_an_inner_broadcast_join(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(0, 1, 1.0, 2.0), (1, 2, 3.0, 4.0)]
     assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString() or \
         "Broadcast" in out._jdf.queryExecution().toString()
+
+
+def test_outputs_never_replace_unrelated_folders(spark, scratch):
+    import pathlib
+
+    target = pathlib.Path(scratch) / "notes"
+    target.mkdir()
+    (target / "keep.txt").write_text("made up for the test\n")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError):
+        sinks.write_table(df, str(target))
+    assert (target / "keep.txt").exists()
+    sinks.write_table(df, f"{scratch}/table")
+    sinks.write_table(df, f"{scratch}/table")
+    assert spark.read.parquet(f"{scratch}/table").count() == 1
