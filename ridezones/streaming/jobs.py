@@ -70,18 +70,43 @@ class StreamSource:
         return msg_io.message_stream(spark, self.path, self.fmt, self.options, self.max_per_trigger)
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+# The running counts keep one state row per zone (and hour), whatever the
+# length of the stream, so a few state partitions hold them all.
+MAX_STATE_PARTITIONS = 32
+
+
+def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None,
+           state_partitions: int | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    query = _start_with_partitions(writer, state_partitions)
     if available_now:
         query.awaitTermination()
     return query
 
 
+def _start_with_partitions(writer, state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose state has ``state_partitions`` partitions.
+
+    A stateful query fixes its partition count from the session when it first
+    starts (later starts read it from the checkpoint); the session setting is
+    restored as soon as the query has started.
+    """
+    if not state_partitions:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
@@ -172,7 +197,8 @@ def run_zone_counts(spark: SparkSession, source: StreamSource, model: ZoneModel,
         totals.write.mode("overwrite").parquet(out)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(each_batch)
-    return _start(writer, checkpoint, available_now, processing_time)
+    partitions = max(1, min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
+    return _start(writer, checkpoint, available_now, processing_time, state_partitions=partitions)
 
 
 def publish_as_files(rides: DataFrame, folder: str, key: str = DEFAULT_MESSAGE_KEY,
