@@ -65,6 +65,26 @@ def zone_demand_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_model.groupBy("model_id", "cid").agg(F.count(F.lit(1)).alias("rides"))
 
 
+FAR_FROM_CENTRE = 0.05
+
+
+def zone_model_quality(spark: SparkSession, data_dir: str, far: float = FAR_FROM_CENTRE) -> DataFrame:
+    """How well each stored model fits the same rides, to pick a model.
+
+    Per model: positioned rides, cost (sum of squared distances to the nearest
+    centre), mean distance, and the share of rides farther than ``far`` degrees
+    from their centre. One scan of the rides serves every model.
+    """
+    models = ZoneModel.all_from_table(zone_centres(spark, data_dir))
+    rides = pickups(spark, data_dir).filter(has_position()).select("lat", "lon")
+    per_model = with_nearest_per_model(rides, {m: z.centres for m, z in sorted(models.items())},
+                                       key="model_id", cid="cid", d2="d2")
+    d = F.sqrt("d2")
+    return (per_model.groupBy("model_id")
+            .agg(F.count(F.lit(1)).alias("rides"), F.sum("d2").alias("cost"), F.avg(d).alias("mean_dist"),
+                 F.avg((d > F.lit(far)).cast("double")).alias("far_share")))
+
+
 def rides_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.count_by_cluster(predicted(spark, data_dir))
 
