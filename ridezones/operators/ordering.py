@@ -30,7 +30,11 @@ def number_in_order(df: DataFrame, order: list[Column], seq: str = "seq") -> Dat
     ``seq`` order.
     """
     spark = df.sparkSession
-    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    # The input position is the last sort key: unique, so the range partitioner
+    # can split even a run of identical copies over several tasks.
+    ordered = (df.withColumn("_in", F.monotonically_increasing_id())
+               .orderBy(*order, F.col("_in")).drop("_in")
+               .withColumn("_rid", F.monotonically_increasing_id()))
     saved = ordered.checkpoint(eager=True)
     pid = F.shiftright("_rid", _ROW_BITS)
     counts = saved.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n")).collect()

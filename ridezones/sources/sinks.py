@@ -43,13 +43,16 @@ def write_json_lines(df: DataFrame, path: str, order_by: str | list[str] | None
 
     With ``order_by`` the rows are range-partitioned and sorted (nulls first),
     so lines ascend within each file and from one part file to the next. Extra
-    sort columns after the first (a ride id, say) split runs of equal times
-    over several tasks; ``drop`` removes such columns after the sort. Null
-    fields are left out of a line.
+    sort columns after the first (a ride id, say) and each row's input position
+    split runs of equal times over several tasks; ``drop`` removes such columns
+    after the sort. Null fields are left out of a line.
     """
     if order_by:
         keys = [order_by] if isinstance(order_by, str) else list(order_by)
-        df = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+        # The input position breaks ties last, so identical rows too can be
+        # spread over several tasks by the range partitioner.
+        df = (df.withColumn("_in", F.monotonically_increasing_id())
+              .orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("_in")).drop("_in"))
     if drop:
         df = df.drop(*drop)
     check_replaceable(df.sparkSession, path)

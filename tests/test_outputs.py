@@ -116,3 +116,20 @@ def test_outputs_never_replace_unrelated_folders(spark, scratch):
     sinks.write_table(df, f"{scratch}/table")
     sinks.write_table(df, f"{scratch}/table")
     assert spark.read.parquet(f"{scratch}/table").count() == 1
+
+
+def test_numbering_splits_a_run_of_identical_rows(spark):
+    from ridezones.operators.ordering import number_in_order, time_order
+
+    # Made-up rides: one row copied many times, the hot key of a skewed table.
+    hot = [(7, None, 1.0)] * 3000 + [(i, None, 2.0) for i in range(100, 130)]
+    df = spark.createDataFrame(hot, "trip_id long, dt timestamp_ntz, lat double").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_in_order(df, time_order())
+        per_task = numbered.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    seqs = sorted(r["seq"] for r in numbered.collect())
+    assert seqs == list(range(1, 3031))
+    assert max(per_task) < 3000
