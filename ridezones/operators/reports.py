@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridezones.functions.geometry import has_position
 from ridezones.functions.timefmt import hour_of_day, weekday_iso
 
 # The batch job's SQL count reports, as parameterized SQL over a scored DataFrame.
@@ -141,8 +140,3 @@ def approx_distinct_trips(labelled: DataFrame, rsd: float = 0.02) -> DataFrame:
 def assignment_shift(rides: DataFrame, cid_a: str = "cid_a", cid_b: str = "cid_b") -> DataFrame:
     """Rides per pair of zones under two models."""
     return per_zone(rides, [cid_a, cid_b], F.count(F.lit(1)).alias("rides"), zones=(cid_a, cid_b))
-
-
-def positioned(rides: DataFrame) -> DataFrame:
-    """Rides with both coordinates present and not NaN."""
-    return rides.filter(has_position())

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridezones.functions import codec
 from ridezones.functions.geometry import has_position
 from ridezones.operators import kmeans, reports
-from ridezones.operators.split import SPLIT_SEED, TRAIN_WEIGHTS
+from ridezones.operators.split import SPLIT_SEED, TRAIN_WEIGHTS, random_split
 from ridezones.operators.zones import ZoneModel
 from ridezones.plans.message_jobs import LABELLED_SCHEMA, publish
 from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY, RIDE_COLUMNS
@@ -79,9 +78,8 @@ def train_and_report(spark: SparkSession, csv_path: str, out_dir: str, publish_t
     rides = read_ride_csv(spark, csv_path)
     if publish_target:
         publish(codec.encode_messages(rides), publish_target)
-    points = rides.filter(has_position()).persist(StorageLevel.MEMORY_AND_DISK)
+    (train, test), points = random_split(rides.filter(has_position()), TRAIN_WEIGHTS, split_seed)
     try:
-        train, test = points.randomSplit(list(TRAIN_WEIGHTS), split_seed)
         fitted = kmeans.fit_mllib(train, k, max_iter, seed)
         model = kmeans.mllib_zone_model(fitted)
         scored = test.select(*RIDE_COLUMNS, model.predict().alias("prediction"))
