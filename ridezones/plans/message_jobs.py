@@ -119,8 +119,18 @@ def export_labelled_json(spark: SparkSession, data_dir: str, target: str | None
 
 def save_and_load_model(spark: SparkSession, data_dir: str, target: str | None = None,
                         model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
-    """Store one model's centres and load them back in a separate read."""
+    """Store one model's centres, load them back, and check them on every ride.
+
+    The loaded model must give every pickup the same zone as the original;
+    the check is one scan of the rides, and any difference fails the job.
+    """
     model = load_stored_model(spark, data_dir, model_id)
     out = _target(spark, target, "zone-model")
     models.save_model(spark, model, out)
-    return models.load_model(spark, out).to_df(spark)
+    loaded = models.load_model(spark, out)
+    rides = pickups(spark, data_dir).select("lat", "lon")
+    differ = (rides.select(model.predict().alias("a"), loaded.predict().alias("b"))
+              .filter(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count())
+    if differ:
+        raise ValueError(f"the model stored at {out!r} does not predict as the original")
+    return loaded.to_df(spark)
