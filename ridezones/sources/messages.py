@@ -44,13 +44,20 @@ def read_messages(spark: SparkSession, source: str, fmt: str = "parquet",
     return spark.read.format(fmt).options(**options).load(source)
 
 
+# Default bound on one micro-batch: offsets on Kafka, files for a message
+# folder. A Kafka micro-batch of a few million messages keeps every trigger
+# busy on a large cluster; a folder trigger reads up to this many files.
+KAFKA_OFFSETS_PER_TRIGGER = 5_000_000
+FILES_PER_TRIGGER = 1000
+
+
 def message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                   options: dict | None = None, max_per_trigger: int | None = 1000,
+                   options: dict | None = None, max_per_trigger: int | None = None,
                    schema=TOPIC_SCHEMA) -> DataFrame:
     """Subscribe to a topic (or watch a message folder) from its earliest message.
 
     ``max_per_trigger`` bounds each micro-batch: offsets on Kafka, files for a
-    folder (at least one).
+    folder (at least one). Without it, the format's default applies.
     """
     _check_format(fmt)
     options = dict(options or {})
@@ -59,12 +66,10 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
         # A constant message key puts most rides in one topic partition; split
         # large partitions' offset ranges over several tasks.
         options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
-        if max_per_trigger:
-            options.setdefault("maxOffsetsPerTrigger", str(max_per_trigger))
+        options.setdefault("maxOffsetsPerTrigger", str(max_per_trigger or KAFKA_OFFSETS_PER_TRIGGER))
         reader = spark.readStream.format(KAFKA).option("subscribe", source).options(**options)
         return _kafka_columns(reader.load())
-    if max_per_trigger:
-        options.setdefault("maxFilesPerTrigger", str(max(1, int(max_per_trigger))))
+    options.setdefault("maxFilesPerTrigger", str(max(1, int(max_per_trigger or FILES_PER_TRIGGER))))
     return spark.readStream.format(fmt).schema(schema).options(**options).load(source)
 
 

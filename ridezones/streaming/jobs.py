@@ -64,7 +64,7 @@ class StreamSource:
     path: str
     fmt: str = "parquet"
     options: dict | None = None
-    max_per_trigger: int | None = 1000
+    max_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return msg_io.message_stream(spark, self.path, self.fmt, self.options, self.max_per_trigger)
