@@ -18,6 +18,7 @@ from ridezones.sources.tables import pickups, table_glob
 from ridezones.streaming import jobs
 from ridezones.streaming.jobs import StreamSource
 
+
 def message_table_source(data_dir: str, max_per_trigger: int | None = None) -> StreamSource:
     """The folder's ride message table, watched as a file stream."""
     return StreamSource(table_glob(data_dir, "ride_messages"), "parquet", None, max_per_trigger)
