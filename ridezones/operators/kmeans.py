@@ -34,6 +34,10 @@ from ridezones.operators.zones import (MAX_CENTRES, ZoneModel, with_nearest_per_
 # integer digits leave room for any coordinate sum a real table can reach.
 _SUM_TYPE = "decimal(38,12)"
 
+# Most fits run together (groups, or values of k) and so most centre lists
+# held on the driver at once.
+MAX_FITS = 1024
+
 # Parameters of the standard zone fit: 10 zones, 10 iterations, k-means|| with 2 steps.
 MLLIB_K = 10
 MLLIB_MAX_ITER = 10
@@ -152,6 +156,8 @@ def fit_repeatable_grouped(points: DataFrame, group: str, k: int = 10, rounds: i
     pts = _prepared(points, [group, "trip_id", "lat", "lon"])
     try:
         start = _first_points(pts, k, group)
+        if len(start) > MAX_FITS:
+            raise ValueError(f"more than {MAX_FITS} groups to fit; fit them in batches of groups")
 
         def assign(p, centres):
             labelled = with_nearest_per_group(p, group, centres, cid="cid")
@@ -197,8 +203,15 @@ def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFra
 
 
 def models_of(fitted: DataFrame, group: str | None = None) -> dict:
-    """Fitted centre rows as zone models, keyed by group value."""
-    rows = fitted.limit(MAX_CENTRES * 1024).collect()
+    """Fitted centre rows as zone models, keyed by group value.
+
+    At most ``MAX_FITS`` fits of at most ``MAX_CENTRES`` centres are brought to
+    the driver; a larger result is refused rather than cut.
+    """
+    bound = MAX_CENTRES * MAX_FITS
+    rows = fitted.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"more than {bound} fitted centres")
     out: dict = {}
     for r in rows:
         g = r[group] if group else None
