@@ -161,11 +161,37 @@ def with_nearest_per_model(df: DataFrame, models: dict, key: str = "model", cid:
     return out.drop("_zone_of")
 
 
-def nearest_two(lat, lon, centres: Sequence[tuple[int, float, float]]) -> Column:
-    """Array of the two nearest ``struct<d2, cid>``, nearest first, or null."""
-    lat, lon = _col(lat), _col(lon)
-    cands = _candidates(lat, lon, centres)
-    return F.when(has_position(lat, lon), F.slice(F.array_sort(F.array(*cands)), 1, 2))
+def with_nearest_two(df: DataFrame, centres: Sequence[tuple[int, float, float]],
+                     cid: str = "cid", d2: str = "d2", cid2: str = "cid2", d2_2: str = "d2_2",
+                     lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add the nearest and the second-nearest centre with their squared distances.
+
+    The second is the nearest of the other centres, the lowest cid on a tie;
+    when two centres are equally near, the second has the same distance as
+    the first. Both come from one distance array per row: sorting the
+    distances gives the two least values, and the second's position is looked
+    up after the first's when they are equal. Models with one centre give a
+    null second.
+    """
+    zc, zd = "_zone_model", "_zone_dists"
+    model = centre_arrays(centres)
+    step = df.withColumn(zc, model)
+    step = step.withColumn(zd, _distance_array(F.col(lat), F.col(lon), F.col(zc), len(centres)))
+    dists = F.col(zd)
+    ordered = F.array_sort(dists)
+    first, second = F.get(ordered, 0), F.get(ordered, 1)
+    pos1 = F.array_position(dists, first).cast("int")
+    after = (F.array_position(F.slice(dists, pos1 + 1, len(centres)), second) + pos1).cast("int")
+    pos2 = F.when(second == first, after).otherwise(F.array_position(dists, second).cast("int"))
+    ids = F.col(zc)["ids"]
+    step = step.withColumns({"_zone_first": first, "_zone_pos1": pos1, "_zone_second": second,
+                             "_zone_pos2": pos2})
+    return (step.withColumns({
+        cid: F.when(F.col("_zone_pos1") > 0, F.element_at(ids, F.col("_zone_pos1"))),
+        d2: F.col("_zone_first"),
+        cid2: F.when(F.col("_zone_pos2") > 0, F.element_at(ids, F.col("_zone_pos2"))),
+        d2_2: F.col("_zone_second"),
+    }).drop(zc, zd, "_zone_first", "_zone_pos1", "_zone_second", "_zone_pos2"))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from ridezones.functions.geometry import has_position
 from ridezones.operators import ordering, reports
 from ridezones.operators.features import feature_array
 from ridezones.operators.split import hash_part, label_hash_split, label_random_split
-from ridezones.operators.zones import ZoneModel, nearest, nearest_two, with_nearest_per_model
+from ridezones.operators.zones import ZoneModel, nearest, with_nearest_per_model, with_nearest_two
 from ridezones.schema import DEFAULT_MODEL_ID
 from ridezones.sources.tables import pickups, zone_centres
 
@@ -176,12 +176,9 @@ def earliest_rides_per_zone(spark: SparkSession, data_dir: str, n: int = 3) -> D
 def zone_assignment_margin(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
     """Nearest and second-nearest zone of every positioned ride, and the gap."""
     model = load_stored_model(spark, data_dir, model_id)
-    two = nearest_two("lat", "lon", model.centres)
-    first, second = two[0], two[1]
-    dist, dist2 = F.sqrt(first["d2"]), F.sqrt(second["d2"])
-    return (pickups(spark, data_dir).filter(has_position())
-            .select("trip_id", first["cid"].alias("cid"), dist.alias("dist"),
-                    second["cid"].alias("cid2"), dist2.alias("dist2"))
+    rides = pickups(spark, data_dir).filter(has_position()).select("trip_id", "lat", "lon")
+    two = with_nearest_two(rides, model.centres)
+    return (two.select("trip_id", "cid", F.sqrt("d2").alias("dist"), "cid2", F.sqrt("d2_2").alias("dist2"))
             .withColumn("margin", F.col("dist2") - F.col("dist")))
 
 

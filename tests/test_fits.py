@@ -128,3 +128,16 @@ def test_bad_points_are_left_out_of_the_fit(spark):
                                 "trip_id long, lat double, lon double")
     out = kmeans.fit_repeatable(pts, k=1).collect()
     assert [(r["clat"], r["clon"], r["points"]) for r in out] == [(0.0, 1.0, 2)]
+
+
+def test_nearest_two_with_equal_centres(spark):
+    from ridezones.operators.zones import with_nearest_two
+
+    centres = [(0, 0.0, 0.0), (1, 0.0, 2.0), (2, 0.0, 2.0)]
+    rides = spark.createDataFrame([(1, 0.0, 1.9), (2, 0.0, 1.0), (3, 0.0, -1.0), (4, None, 1.0)],
+                                  "trip_id long, lat double, lon double")
+    got = {r["trip_id"]: (r["cid"], r["cid2"]) for r in with_nearest_two(rides, centres).collect()}
+    assert got == {1: (1, 2), 2: (0, 1), 3: (0, 1), 4: (None, None)}
+    margins = {r["trip_id"]: r["d2_2"] - r["d2"] for r in with_nearest_two(rides, centres).collect()
+               if r["d2"] is not None}
+    assert margins[1] == 0.0 and margins[2] == 0.0 and margins[3] > 0
