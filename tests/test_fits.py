@@ -101,6 +101,7 @@ def test_fit_zones_mllib_properties(spark):
 
 
 def _points(spark, pts):
+    """Made-up points, numbered as trips in the order given."""
     return spark.createDataFrame([(i + 1, float(a), float(b)) for i, (a, b) in enumerate(pts)],
                                  "trip_id long, lat double, lon double")
 
@@ -116,6 +117,7 @@ def test_fewer_points_than_k(spark):
 
 
 def test_tie_goes_to_lowest_cid_and_bad_points_get_none(spark):
+    # Made-up centres and rides on a tie and on missing positions.
     model = ZoneModel.from_centres([(0, 0.0, 0.0), (1, 0.0, 2.0)])
     rides = spark.createDataFrame([(1, 0.0, 1.0), (2, None, 1.0), (3, float("nan"), 1.0)],
                                   "trip_id long, lat double, lon double")
@@ -124,6 +126,7 @@ def test_tie_goes_to_lowest_cid_and_bad_points_get_none(spark):
 
 
 def test_bad_points_are_left_out_of_the_fit(spark):
+    # Made-up points, two of them without a usable position.
     pts = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 5.0), (3, float("nan"), 1.0), (4, 0.0, 2.0)],
                                 "trip_id long, lat double, lon double")
     out = kmeans.fit_repeatable(pts, k=1).collect()
@@ -133,6 +136,7 @@ def test_bad_points_are_left_out_of_the_fit(spark):
 def test_nearest_two_with_equal_centres(spark):
     from ridezones.operators.zones import with_nearest_two
 
+    # Made-up centres, two of them equal, and rides between them.
     centres = [(0, 0.0, 0.0), (1, 0.0, 2.0), (2, 0.0, 2.0)]
     rides = spark.createDataFrame([(1, 0.0, 1.9), (2, 0.0, 1.0), (3, 0.0, -1.0), (4, None, 1.0)],
                                   "trip_id long, lat double, lon double")

@@ -93,6 +93,7 @@ def test_message_error_counts(spark, folder):
 
 
 def test_encode_cases(spark):
+    # Made-up rides covering each encoding rule.
     rides = spark.createDataFrame(
         [(T_VALUE, 40.7, -74.0, "B1"), (T_VALUE, None, None, "B1"), (None, 40.7, -74.0, None),
          (dt.datetime(2024, 3, 1, 8, 0, 0, 250000), 1e7, float("nan"), " b1 ünï")],
@@ -177,5 +178,6 @@ def test_on_error_drop_and_fail(spark):
 
 
 def test_fill_defaults(spark):
+    # A made-up ride without coordinates.
     rides = spark.createDataFrame([(None, None, "B1")], "lat double, lon double, base string")
     assert codec.fill_defaults(rides).collect()[0][:2] == (0.0, 0.0)

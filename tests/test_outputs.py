@@ -86,6 +86,7 @@ def test_random_split_labels_every_row_once(spark):
 
 
 def test_zone_model_refuses_repeated_ids(spark):
+    # A made-up centre table that repeats a zone id.
     table = spark.createDataFrame([("m", 0, 1.0, 2.0), ("m", 0, 3.0, 4.0)], "model_id string, cid int, clat double, clon double")
     with pytest.raises(ValueError):
         ZoneModel.from_table(table, "m")
@@ -94,6 +95,7 @@ def test_zone_model_refuses_repeated_ids(spark):
 def test_join_centres_is_an_inner_broadcast_join(spark):
     from ridezones.operators.zones import join_centres
 
+    # Made-up labelled rides and centres.
     labelled = spark.createDataFrame([(1, 0), (2, 1), (3, None), (4, 7)], "trip_id long, cid int")
     centres = spark.createDataFrame([(0, 1.0, 2.0), (1, 3.0, 4.0)], "cid int, clat double, clon double")
     out = join_centres(labelled, centres)

@@ -42,6 +42,7 @@ def test_csv_lines(spark, scratch):
 
 
 def test_mllib_model_survives_save_and_load(spark, scratch):
+    # Made-up points in two clear clusters.
     pts = spark.createDataFrame([(0.0, 0.0), (0.0, 2.0), (10.0, 10.0), (10.0, 12.0)], "lat double, lon double")
     fitted = kmeans.fit_mllib(pts, k=2)
     models.save_mllib_model(fitted, f"{scratch}/mllib")
