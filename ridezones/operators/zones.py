@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 from ridezones.functions.geometry import has_position, squared_distance
 from ridezones.schema import CENTRE_SCHEMA
 
+# Models up to this many centres get an unrolled distance expression (compiled,
+# no per-element calls); larger ones use a lambda over a literal centre list,
+# which keeps the generated code small.
+UNROLL_LIMIT = 64
+
 # Largest model that is inlined into the plan. Zone models hold tens of
 # centres; the bound keeps the generated expression and the driver copy small.
 MAX_CENTRES = 2048
@@ -46,16 +51,17 @@ def nearest(lat, lon, centres: Sequence[tuple[int, float, float]]) -> Column:
     lat, lon = _col(lat), _col(lon)
     if not centres:
         return F.lit(None).cast("struct<d2:double,cid:int>")
+    if len(centres) > UNROLL_LIMIT:
+        listed = F.array(*[F.struct(F.lit(float(c[1])).alias("clat"), F.lit(float(c[2])).alias("clon"),
+                                    F.lit(int(c[0])).alias("cid")) for c in centres])
+        best = F.array_min(F.transform(listed, lambda c: F.struct(
+            squared_distance(lat, lon, c["clat"], c["clon"]).alias("d2"), c["cid"].alias("cid"))))
+        return F.when(has_position(lat, lon), best)
     cands = _candidates(lat, lon, centres)
     best = cands[0] if len(cands) == 1 else F.array_min(F.array(*cands))
     return F.when(has_position(lat, lon), best)
 
 
-# Models up to this many centres get an unrolled distance expression (compiled,
-# no per-element calls); larger ones use a lambda over the centre arrays.
-UNROLL_LIMIT = 64
-
-
 def centre_arrays(centres: Sequence[tuple[int, float, float]]) -> Column:
     """A model as one value: ``struct<clat: array, clon: array, ids: array>``.
 
@@ -286,12 +292,11 @@ class ZoneModel:
         return self._lookup(cid, 2)
 
     def _lookup(self, cid, idx: int) -> Column:
-        cid = _col(cid)
-        expr = None
-        for c in self.centres:
-            expr = (F.when(cid == F.lit(c[0]), F.lit(c[idx])) if expr is None
-                    else expr.when(cid == F.lit(c[0]), F.lit(c[idx])))
-        return expr if expr is not None else F.lit(None).cast("double")
+        """One coordinate of a centre by cid, from a literal map (null if unknown)."""
+        if not self.centres:
+            return F.lit(None).cast("double")
+        pairs = [x for c in self.centres for x in (F.lit(int(c[0])), F.lit(float(c[idx])))]
+        return F.element_at(F.create_map(*pairs), _col(cid))
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(list(self.centres), CENTRE_SCHEMA)

@@ -145,3 +145,28 @@ def test_nearest_two_with_equal_centres(spark):
     margins = {r["trip_id"]: r["d2_2"] - r["d2"] for r in with_nearest_two(rides, centres).collect()
                if r["d2"] is not None}
     assert margins[1] == 0.0 and margins[2] == 0.0 and margins[3] > 0
+
+
+def test_large_model_paths_match_numpy(spark):
+    from ridezones.operators.zones import UNROLL_LIMIT, with_nearest_two
+
+    d = data_dir("sf0.01")
+    rng = np.random.default_rng(7)
+    # A made-up model with more centres than the unrolled expression takes.
+    k = UNROLL_LIMIT + 36
+    centres = [(i, float(40.55 + 0.4 * a), float(-74.2 + 0.5 * b)) for i, (a, b) in enumerate(rng.random((k, 2)))]
+    model = ZoneModel.from_centres(centres)
+    rides = fj.positioned_pickups(spark, d).select("trip_id", "lat", "lon")
+    pdf = brute.positioned(brute.table(d, "pickups"))
+    want_cid, want_d2 = brute.nearest(pdf.lat.to_numpy(), pdf.lon.to_numpy(), centres)
+    want = sorted(zip(pdf.trip_id, want_cid.tolist()))
+    by_column = sorted((r["trip_id"], r["cid"]) for r in rides.select("trip_id", model.predict().alias("cid")).collect())
+    by_arrays = sorted((r["trip_id"], r["cid"]) for r in model.assign(rides).select("trip_id", "cid").collect())
+    assert by_column == want and by_arrays == want
+    scored = model.score(rides).select("cid", "clat", "clon").collect()
+    assert all((r["cid"], r["clat"], r["clon"]) == centres[r["cid"]] for r in scored)
+    looked_up = rides.limit(50).select(model.predict().alias("cid")).select(
+        "cid", model.centre_lat().alias("clat")).collect()
+    assert all(r["clat"] == centres[r["cid"]][1] for r in looked_up)
+    two = with_nearest_two(rides, centres).select("cid", "d2", "cid2", "d2_2").collect()
+    assert all(r["cid2"] != r["cid"] and r["d2_2"] >= r["d2"] for r in two)
