@@ -281,7 +281,11 @@ class ZoneModel:
         return nearest(lat, lon, self.centres)
 
     def predict(self, lat="lat", lon="lon") -> Column:
-        """The nearest cid, null without a usable position."""
+        """The nearest cid, null without a usable position, as one column expression.
+
+        Handy inside a ``select`` for models of a few centres; for larger
+        models :meth:`assign` is faster, as it projects each distance once.
+        """
         return self.nearest(lat, lon)["cid"]
 
     def centre_lat(self, cid="cid") -> Column:
@@ -305,7 +309,7 @@ class ZoneModel:
 def assign_zone(df: DataFrame, model: ZoneModel, out: str = "prediction",
                 lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add the nearest cid of ``model`` as column ``out`` (null without position)."""
-    return df.withColumn(out, model.predict(lat, lon))
+    return model.assign(df, cid=out, lat=lat, lon=lon)
 
 
 def join_centres(labelled: DataFrame, centres: DataFrame, max_rows: int = MAX_CENTRES) -> DataFrame:

@@ -44,7 +44,7 @@ def score_csv_rides(spark: SparkSession, csv_path: str, model: ZoneModel, target
     Rows without a usable position keep a null zone. Equal times are spread
     over tasks by the other columns, so a busy second never lands in one task.
     """
-    labelled = read_ride_csv(spark, csv_path).withColumn("cid", model.predict())
+    labelled = model.assign(read_ride_csv(spark, csv_path))
     sinks.write_json_lines(labelled, target, order_by=["dt", "lat", "lon", "base"])
     return sinks.read_json_lines(spark, target, LABELLED_SCHEMA)
 
@@ -82,7 +82,7 @@ def train_and_report(spark: SparkSession, csv_path: str, out_dir: str, publish_t
     try:
         fitted = kmeans.fit_mllib(train, k, max_iter, seed)
         model = kmeans.mllib_zone_model(fitted)
-        scored = test.select(*RIDE_COLUMNS, model.predict().alias("prediction"))
+        scored = model.assign(test.select(*RIDE_COLUMNS), cid="prediction")
         paths = {name: f"{out_dir}/{name}" for name in ("model", "labelled", "by_cluster",
                                                         "by_cluster_sql", "by_hour")}
         sinks.write_table(reports.count_by_cluster(scored), paths["by_cluster"])

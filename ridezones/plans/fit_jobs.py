@@ -39,7 +39,7 @@ def held_out_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_points(points: DataFrame, model: ZoneModel, out: str) -> DataFrame:
-    return (points.select(model.predict().alias("cid"))
+    return (model.assign(points.select("lat", "lon")).select("cid")
             .groupBy("cid").agg(F.count(F.lit(1)).alias(out)))
 
 
@@ -79,9 +79,9 @@ def fit_and_count_zones(spark: SparkSession, data_dir: str, k: int = 10, rounds:
 def held_out_cost(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = 10) -> DataFrame:
     """Cost of the repeatable fit on its training rides and on the held-out rides."""
     model = _repeatable_model(spark, data_dir, k, rounds)
-    near = model.nearest()
-    return (positioned_pickups(spark, data_dir)
-            .select(hash_part("trip_id").alias("part"), near["d2"].alias("d2"))
+    rides = positioned_pickups(spark, data_dir).select("trip_id", "lat", "lon")
+    return (model.assign(rides, d2="d2")
+            .select(hash_part("trip_id").alias("part"), "d2")
             .groupBy("part")
             .agg(F.count(F.lit(1)).alias("points"), F.sum("d2").alias("cost"))
             .withColumn("mean_cost", F.col("cost") / F.col("points")))

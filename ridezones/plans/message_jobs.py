@@ -110,8 +110,9 @@ def export_labelled_json(spark: SparkSession, data_dir: str, target: str | None
     times, so lines ascend within and across files without one big task.
     """
     model = load_stored_model(spark, data_dir, model_id)
-    held_out = (pickups(spark, data_dir).filter(hash_part("trip_id") == "test")
-                .select("dt", "lat", "lon", "base", model.predict().alias("cid"), "trip_id"))
+    held_out = model.assign(pickups(spark, data_dir).filter(hash_part("trip_id") == "test")
+                            .select("dt", "lat", "lon", "base", "trip_id"))
+    held_out = held_out.select("dt", "lat", "lon", "base", "cid", "trip_id")
     out = _target(spark, target, "labelled-json")
     sinks.write_json_lines(held_out, out, order_by=["dt", "trip_id"], drop=["trip_id"])
     return sinks.read_json_lines(spark, out, LABELLED_SCHEMA)
@@ -129,8 +130,8 @@ def save_and_load_model(spark: SparkSession, data_dir: str, target: str | None =
     models.save_model(spark, model, out)
     loaded = models.load_model(spark, out)
     rides = pickups(spark, data_dir).select("lat", "lon")
-    differ = (rides.select(model.predict().alias("a"), loaded.predict().alias("b"))
-              .filter(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count())
+    both = loaded.assign(model.assign(rides, cid="a"), cid="b")
+    differ = both.filter(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count()
     if differ:
         raise ValueError(f"the model stored at {out!r} does not predict as the original")
     return loaded.to_df(spark)
