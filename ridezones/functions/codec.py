@@ -46,17 +46,24 @@ def fill_defaults(rides: DataFrame) -> DataFrame:
     })
 
 
-def ride_line(dt="dt", lat="lat", lon="lon", base="base", extra=()) -> Column:
+# A missing coordinate is sent as this text, as senders have always done; a
+# reader then scores the ride at (0, 0). Pass "" to send empty text instead,
+# which a reader reports as a bad number.
+MISSING_COORDINATE = "0.0"
+
+
+def ride_line(dt="dt", lat="lat", lon="lon", base="base", extra=(),
+              missing_coordinate: str = MISSING_COORDINATE) -> Column:
     """``dt,lat,lon,base`` followed by any extra parts.
 
-    A null time or base is empty text; a null coordinate is 0.0. Extra parts
-    (zone id and centre) print integers plainly and doubles as
-    :func:`number_text`.
+    A null time or base is empty text; a null coordinate is
+    ``missing_coordinate``. Extra parts (zone id and centre) print integers
+    plainly and doubles as :func:`number_text`.
     """
     parts = [
         F.coalesce(ride_time_text(dt), F.lit("")),
-        F.coalesce(number_text(lat), F.lit("0.0")),
-        F.coalesce(number_text(lon), F.lit("0.0")),
+        F.coalesce(number_text(lat), F.lit(missing_coordinate)),
+        F.coalesce(number_text(lon), F.lit(missing_coordinate)),
         F.coalesce(_col(base), F.lit("")),
     ]
     parts += [F.coalesce(_col(e).cast("string"), F.lit("")) for e in extra]
@@ -69,17 +76,16 @@ def message_value(line, field: str = DEFAULT_MESSAGE_FIELD) -> Column:
 
 
 def encode_messages(rides: DataFrame, key=DEFAULT_MESSAGE_KEY,
-                    field: str = DEFAULT_MESSAGE_FIELD, extra=()) -> DataFrame:
+                    field: str = DEFAULT_MESSAGE_FIELD, extra=(),
+                    missing_coordinate: str = MISSING_COORDINATE) -> DataFrame:
     """One ``key, value`` message per ride.
 
     ``key`` is a constant string or a Column (a per-row key spreads the rows
     over the topic's partitions; a constant key sends all to one).
     """
     key_col = key if isinstance(key, Column) else F.lit(key)
-    return rides.select(
-        key_col.cast("string").alias("key"),
-        message_value(ride_line(extra=extra), field).alias("value"),
-    )
+    line = ride_line(extra=extra, missing_coordinate=missing_coordinate)
+    return rides.select(key_col.cast("string").alias("key"), message_value(line, field).alias("value"))
 
 
 def message_items(value) -> Column:

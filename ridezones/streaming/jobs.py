@@ -149,9 +149,13 @@ def run_score(spark: SparkSession, source: StreamSource, model: ZoneModel, score
               quarantine_out: str, publish_target: str, checkpoint: str,
               publish_fmt: str = "parquet", publish_options: dict | None = None,
               key: str = DEFAULT_MESSAGE_KEY, field: str = DEFAULT_MESSAGE_FIELD,
-              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+              with_zone: bool = True, available_now: bool = True,
+              processing_time: str | None = None) -> StreamingQuery:
     """Score rides as they arrive and publish them as seven-part messages.
 
+    ``with_zone=False`` publishes the plain four-part ride line instead, for
+    readers that expect exactly ``dt,lat,lon,base``.
+
     Each micro-batch is decoded once; lines with an error go to quarantine,
     scored rides to ``scored_out`` and, as messages, to ``publish_target``,
     which must differ from the topic being read. On Kafka the published
@@ -166,7 +170,7 @@ def run_score(spark: SparkSession, source: StreamSource, model: ZoneModel, score
                          quarantine_out, batch_id)
             scored = score(lines.filter(F.col("error").isNull()), model)
             _write_batch(scored, scored_out, batch_id)
-            out = codec.encode_messages(scored, key, field, extra=("cid", "clat", "clon"))
+            out = codec.encode_messages(scored, key, field, extra=("cid", "clat", "clon") if with_zone else ())
             if publish_fmt == msg_io.KAFKA:
                 msg_io.write_messages(out, publish_target, publish_fmt, publish_options)
             else:

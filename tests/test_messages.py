@@ -181,3 +181,11 @@ def test_fill_defaults(spark):
     # A made-up ride without coordinates.
     rides = spark.createDataFrame([(None, None, "B1")], "lat double, lon double, base string")
     assert codec.fill_defaults(rides).collect()[0][:2] == (0.0, 0.0)
+
+
+def test_missing_coordinates_as_empty_text(spark):
+    # A made-up ride without coordinates.
+    rides = spark.createDataFrame([(T_VALUE, None, None, "B1")], "dt timestamp_ntz, lat double, lon double, base string")
+    value = codec.encode_messages(rides, missing_coordinate="").collect()[0]["value"]
+    assert value == f'{{"record":"{T},,,B1"}}'
+    assert _decoded(spark, [value])[0][-1] == "bad_number"
