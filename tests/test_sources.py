@@ -50,3 +50,21 @@ def test_mllib_model_survives_save_and_load(spark, scratch):
     loaded = models.load_mllib_model(f"{scratch}/mllib")
     assert loaded == kmeans.mllib_zone_model(fitted)
     assert sorted((c[1], c[2]) for c in loaded.centres) == [(0.0, 1.0), (10.0, 11.0)]
+
+
+def test_message_folder_round_trip_in_json(spark, scratch):
+    from ridezones.sources import messages
+
+    # Made-up messages.
+    msgs = spark.createDataFrame([("ride", '{"record":"x,1,2,B"}'), (None, "[]")], "key string, value string")
+    messages.write_messages(msgs, f"{scratch}/topic", fmt="json")
+    back = messages.read_messages(spark, f"{scratch}/topic", fmt="json").select("key", "value").collect()
+    assert sorted(tuple(r) for r in back) == sorted(tuple(r) for r in msgs.collect())
+
+
+def test_sort_by_time_puts_missing_times_first(spark):
+    from ridezones.operators.ordering import sort_by_time
+
+    # Made-up ride times.
+    df = spark.createDataFrame([(dt.datetime(2024, 5, 2),), (None,), (dt.datetime(2024, 5, 1),)], "dt timestamp_ntz")
+    assert [r["dt"] for r in sort_by_time(df).collect()] == [None, dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 2)]
