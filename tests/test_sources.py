@@ -59,7 +59,10 @@ def test_message_folder_round_trip_in_json(spark, scratch):
     msgs = spark.createDataFrame([("ride", '{"record":"x,1,2,B"}'), (None, "[]")], "key string, value string")
     messages.write_messages(msgs, f"{scratch}/topic", fmt="json")
     back = messages.read_messages(spark, f"{scratch}/topic", fmt="json").select("key", "value").collect()
-    assert sorted(tuple(r) for r in back) == sorted(tuple(r) for r in msgs.collect())
+    def key(row):
+        return (row[0] or "", row[1])
+
+    assert sorted((tuple(r) for r in back), key=key) == sorted((tuple(r) for r in msgs.collect()), key=key)
 
 
 def test_sort_by_time_puts_missing_times_first(spark):
