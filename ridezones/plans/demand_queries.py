@@ -63,3 +63,19 @@ def zone_daily_change(spark: SparkSession, data_dir: str, model_id: str = DEFAUL
     return (daily.withColumn("prev_day", F.lag("day").over(by_day))
             .withColumn("prev_rides", F.lag("rides").over(by_day))
             .withColumn("change", F.col("rides") - F.col("prev_rides")))
+
+
+HOURS = list(range(24))
+
+
+def zone_hour_matrix(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Each zone's demand by hour of day as one row: ``h00`` to ``h23``, rides without a time, total.
+
+    One grouped aggregation of conditional counts, one per hour: a single
+    pass over the rides, aggregated per task before the shuffle.
+    """
+    rides = _zoned(spark, data_dir, model_id, ["dt"]).select("cid", hour_of_day("dt").alias("hr"))
+    hr = F.col("hr")
+    counts = [F.count(F.when(hr == F.lit(h), 1)).alias(f"h{h:02d}") for h in HOURS]
+    return reports.per_zone(rides, ["cid"], *counts, F.count(F.when(hr.isNull(), 1)).alias("no_time"),
+                            F.count(F.lit(1)).alias("total"))
