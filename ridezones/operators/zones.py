@@ -13,6 +13,9 @@ same on batch and streaming DataFrames.
 
 from __future__ import annotations
 
+import datetime as _dt
+import math
+
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -62,27 +65,73 @@ def nearest(lat, lon, centres: Sequence[tuple[int, float, float]]) -> Column:
     return F.when(has_position(lat, lon), best)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_double(x: float) -> str:
+    """A double as SQL text that reads back to the same value."""
+    x = float(x)
+    if math.isfinite(x):
+        return f"{x!r}D"
+    return f"CAST('{x}' AS DOUBLE)"
+
+
+def sql_literal(value) -> str:
+    """A group or model key as SQL text: integer, text, date or double."""
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, float):
+        return _sql_double(value)
+    if isinstance(value, _dt.datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    if isinstance(value, _dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
+def _model_sql(centres: Sequence[tuple[int, float, float]]) -> str:
+    if not centres:
+        return ("named_struct('clat', CAST(array() AS array<double>), 'clon', CAST(array() AS array<double>), "
+                "'ids', CAST(array() AS array<int>))")
+    clat = ", ".join(_sql_double(c[1]) for c in centres)
+    clon = ", ".join(_sql_double(c[2]) for c in centres)
+    ids = ", ".join(str(int(c[0])) for c in centres)
+    return f"named_struct('clat', array({clat}), 'clon', array({clon}), 'ids', array({ids}))"
+
+
 def centre_arrays(centres: Sequence[tuple[int, float, float]]) -> Column:
     """A model as one value: ``struct<clat: array, clon: array, ids: array>``.
 
     A literal of this type is kept out of the generated code, so plans that
     differ only in the centres (successive k-means rounds) share compiled code.
+    It is written as SQL text and parsed once, however many centres it holds.
+    """
+    return F.expr(_model_sql(centres))
+
+
+def _distance_array(lat: str, lon: str, model: str, width: int) -> Column:
+    """Squared distances from a point to each centre of ``model`` (null past its end).
+
+    Written as SQL text: one parse builds the whole expression. The
+    arithmetic is the same as :func:`~ridezones.functions.geometry.squared_distance`.
     """
-    return F.struct(
-        F.array(*[F.lit(float(c[1])) for c in centres]).cast("array<double>").alias("clat"),
-        F.array(*[F.lit(float(c[2])) for c in centres]).cast("array<double>").alias("clon"),
-        F.array(*[F.lit(int(c[0])) for c in centres]).cast("array<int>").alias("ids"))
-
-
-def _distance_array(lat: Column, lon: Column, model: Column, width: int) -> Column:
-    """Squared distances from a point to each centre of ``model`` (null past its end)."""
-    clat, clon = model["clat"], model["clon"]
-    if width <= UNROLL_LIMIT:
-        terms = [squared_distance(lat, lon, F.get(clat, i), F.get(clon, i)) for i in range(width)]
-        dists = F.array(*terms)
+    la, lo, m = _quoted(lat), _quoted(lon), _quoted(model)
+    if width == 0:
+        dists = "CAST(array() AS array<double>)"
+    elif width <= UNROLL_LIMIT:
+        terms = [f"({la} - get({m}.clat, {i})) * ({la} - get({m}.clat, {i})) + "
+                 f"({lo} - get({m}.clon, {i})) * ({lo} - get({m}.clon, {i}))" for i in range(width)]
+        dists = f"array({', '.join(terms)})"
     else:
-        dists = F.zip_with(clat, clon, lambda a, b: squared_distance(lat, lon, a, b))
-    return F.when(has_position(lat, lon), dists)
+        dists = (f"zip_with({m}.clat, {m}.clon, (zone_clat, zone_clon) -> "
+                 f"({la} - zone_clat) * ({la} - zone_clat) + ({lo} - zone_clon) * ({lo} - zone_clon))")
+    positioned = f"{la} IS NOT NULL AND {lo} IS NOT NULL AND NOT isnan({la}) AND NOT isnan({lo})"
+    return F.expr(f"CASE WHEN {positioned} THEN {dists} END")
 
 
 def _pick(dists: Column) -> Column:
@@ -96,6 +145,15 @@ def _pick(dists: Column) -> Column:
     return F.struct(least.alias("d2"), F.when(pos > 0, pos).alias("pos"))
 
 
+def _at(values: Column, pos: Column) -> Column:
+    """The entry at 1-based ``pos``, null when ``pos`` is null.
+
+    ``get`` takes a 0-based index and gives null past the end; the explicit
+    test keeps a null position from ever reading an entry.
+    """
+    return F.when(pos.isNotNull(), F.get(values, pos - 1))
+
+
 def with_nearest_to(df: DataFrame, model: Column, width: int, cid: str = "cid", d2: str | None = None,
                     lat: str = "lat", lon: str = "lon", centre: tuple[str, str] | None = None) -> DataFrame:
     """Add the nearest centre of a per-row ``model`` value (see :func:`centre_arrays`).
@@ -109,15 +167,15 @@ def with_nearest_to(df: DataFrame, model: Column, width: int, cid: str = "cid",
     """
     zc, zd, zn = "_zone_model", "_zone_dists", "_zone_near"
     step = df.withColumn(zc, model)
-    step = step.withColumn(zd, _distance_array(F.col(lat), F.col(lon), F.col(zc), width))
+    step = step.withColumn(zd, _distance_array(lat, lon, zc, width))
     step = step.withColumn(zn, _pick(F.col(zd)))
     pos = F.col(zn)["pos"]
-    cols = {cid: F.element_at(F.col(zc)["ids"], pos)}
+    cols = {cid: _at(F.col(zc)["ids"], pos)}
     if d2:
         cols[d2] = F.col(zn)["d2"]
     if centre:
-        cols[centre[0]] = F.element_at(F.col(zc)["clat"], pos)
-        cols[centre[1]] = F.element_at(F.col(zc)["clon"], pos)
+        cols[centre[0]] = _at(F.col(zc)["clat"], pos)
+        cols[centre[1]] = _at(F.col(zc)["clon"], pos)
     return step.withColumns(cols).drop(zc, zd, zn)
 
 
@@ -141,10 +199,9 @@ def with_nearest_per_group(df: DataFrame, group: str, centres_by_group: dict, ci
         if d2:
             nulls[d2] = F.lit(None).cast("double")
         return df.withColumns(nulls)
-    pairs = []
-    for g, centres in centres_by_group.items():
-        pairs += [F.lit(g), centre_arrays(centres)]
-    model = F.element_at(F.create_map(*pairs), F.col(group))
+    pairs = ", ".join(f"{sql_literal(g)}, {_model_sql(cs)}" for g, cs in centres_by_group.items())
+    g = _quoted(group)
+    model = F.expr(f"CASE WHEN {g} IS NOT NULL THEN element_at(map({pairs}), {g}) END")
     width = max(len(c) for c in centres_by_group.values())
     return with_nearest_to(df, model, width, cid, d2, lat, lon)
 
@@ -156,8 +213,8 @@ def with_nearest_per_model(df: DataFrame, models: dict, key: str = "model", cid:
     The rows are exploded over a literal list of the models, so one compact
     distance expression serves every model.
     """
-    listed = F.array(*[F.struct(F.lit(m).alias("key"), centre_arrays(cs).alias("model"))
-                       for m, cs in models.items()])
+    listed = F.expr("array(" + ", ".join(f"named_struct('key', {sql_literal(m)}, 'model', {_model_sql(cs)})"
+                                         for m, cs in models.items()) + ")")
     width = max((len(cs) for cs in models.values()), default=0)
     keep = list(df.columns)
     exploded = df.select(*keep, F.explode(listed).alias("_zone_pick"))
@@ -182,7 +239,7 @@ def with_nearest_two(df: DataFrame, centres: Sequence[tuple[int, float, float]],
     zc, zd = "_zone_model", "_zone_dists"
     model = centre_arrays(centres)
     step = df.withColumn(zc, model)
-    step = step.withColumn(zd, _distance_array(F.col(lat), F.col(lon), F.col(zc), len(centres)))
+    step = step.withColumn(zd, _distance_array(lat, lon, zc, len(centres)))
     dists = F.col(zd)
     ordered = F.array_sort(dists)
     first, second = F.get(ordered, 0), F.get(ordered, 1)
@@ -193,9 +250,9 @@ def with_nearest_two(df: DataFrame, centres: Sequence[tuple[int, float, float]],
     step = step.withColumns({"_zone_first": first, "_zone_pos1": pos1, "_zone_second": second,
                              "_zone_pos2": pos2})
     return (step.withColumns({
-        cid: F.when(F.col("_zone_pos1") > 0, F.element_at(ids, F.col("_zone_pos1"))),
+        cid: F.when(F.col("_zone_pos1") > 0, _at(ids, F.col("_zone_pos1"))),
         d2: F.col("_zone_first"),
-        cid2: F.when(F.col("_zone_pos2") > 0, F.element_at(ids, F.col("_zone_pos2"))),
+        cid2: F.when(F.col("_zone_pos2") > 0, _at(ids, F.col("_zone_pos2"))),
         d2_2: F.col("_zone_second"),
     }).drop(zc, zd, "_zone_first", "_zone_pos1", "_zone_second", "_zone_pos2"))
 
@@ -300,7 +357,8 @@ class ZoneModel:
         if not self.centres:
             return F.lit(None).cast("double")
         pairs = [x for c in self.centres for x in (F.lit(int(c[0])), F.lit(float(c[idx])))]
-        return F.element_at(F.create_map(*pairs), _col(cid))
+        cid = _col(cid)
+        return F.when(cid.isNotNull(), F.element_at(F.create_map(*pairs), cid))
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(list(self.centres), CENTRE_SCHEMA)
