@@ -76,9 +76,7 @@ def fit_and_count_zones(spark: SparkSession, data_dir: str, k: int = 10, rounds:
     return counts.select("cid", model.centre_lat().alias("clat"), model.centre_lon().alias("clon"), "rides")
 
 
-def held_out_cost(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = 10) -> DataFrame:
-    """Cost of the repeatable fit on its training rides and on the held-out rides."""
-    model = _repeatable_model(spark, data_dir, k, rounds)
+def _cost_by_part(spark: SparkSession, data_dir: str, model: ZoneModel) -> DataFrame:
     rides = positioned_pickups(spark, data_dir).select("trip_id", "lat", "lon")
     return (model.assign(rides, d2="d2")
             .select(hash_part("trip_id").alias("part"), "d2")
@@ -87,6 +85,23 @@ def held_out_cost(spark: SparkSession, data_dir: str, k: int = 10, rounds: int =
             .withColumn("mean_cost", F.col("cost") / F.col("points")))
 
 
+def held_out_cost(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = 10) -> DataFrame:
+    """Cost of the repeatable fit on its training rides and on the held-out rides."""
+    return _cost_by_part(spark, data_dir, _repeatable_model(spark, data_dir, k, rounds))
+
+
+def fit_zones_mllib_cost(spark: SparkSession, data_dir: str, k: int = kmeans.MLLIB_K,
+                         max_iter: int = kmeans.MLLIB_MAX_ITER, seed: int = kmeans.MLLIB_SEED) -> DataFrame:
+    """Cost of MLlib's k-means|| fit on the training rides and on the held-out rides.
+
+    The same report as :func:`held_out_cost`, for the fit a zone model is
+    normally made with; its centres, and so its cost, depend on partitioning.
+    """
+    train = training_points(spark, data_dir).select("lat", "lon")
+    model = kmeans.mllib_zone_model(kmeans.fit_mllib(train, k, max_iter, seed))
+    return _cost_by_part(spark, data_dir, model)
+
+
 def zone_count_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS,
                      rounds: int = 10) -> DataFrame:
     """Fit cost for each number of zones, all fits sharing one pass per round.

@@ -170,3 +170,16 @@ def test_large_model_paths_match_numpy(spark):
     assert all(r["clat"] == centres[r["cid"]][1] for r in looked_up)
     two = with_nearest_two(rides, centres).select("cid", "d2", "cid2", "d2_2").collect()
     assert all(r["cid2"] != r["cid"] and r["d2_2"] >= r["d2"] for r in two)
+
+
+def test_fit_zones_mllib_cost_is_the_cost_of_its_centres(spark):
+    d = data_dir("sf0.01")
+    got = {r["part"]: r for r in fj.fit_zones_mllib_cost(spark, d).collect()}
+    df = brute.positioned(brute.table(d, "pickups"))
+    parts = df.trip_id.map(brute.split_part)
+    assert sorted(got) == ["test", "train"]
+    for part in ("train", "test"):
+        assert got[part]["points"] == int((parts == part).sum())
+        assert got[part]["cost"] >= 0 and _close(got[part]["mean_cost"], got[part]["cost"] / got[part]["points"])
+    fitted = fj.fit_zones(spark, d).collect()
+    assert sum(r["points"] for r in fitted) == got["train"]["points"]
