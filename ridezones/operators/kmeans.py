@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridezones.functions.geometry import has_position
+from ridezones.session import shuffle_partitions, small_result_partitions
 from ridezones.sources.tables import spread_small
 from ridezones.operators.zones import (MAX_CENTRES, ZoneModel, with_nearest_per_group,
                                        with_nearest_per_model)
@@ -74,8 +75,10 @@ def _first_points(points: DataFrame, k: int, group: str | None) -> dict:
     ranked = (points.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= k)
               .dropDuplicates([group, "_r"] if group else ["_r"]))
     out: dict = {}
-    for row in ranked.select(F.col(group) if group else F.lit(0).alias("_g"),
-                             "_r", "lat", "lon").collect():
+    spark = points.sparkSession
+    with shuffle_partitions(spark, small_result_partitions(spark)):
+        rows = ranked.select(F.col(group) if group else F.lit(0).alias("_g"), "_r", "lat", "lon").collect()
+    for row in rows:
         g = row[0]
         out.setdefault(g, []).append((int(row["_r"]) - 1, float(row["lat"]), float(row["lon"])))
     return {g: sorted(v) for g, v in out.items()}
@@ -100,8 +103,10 @@ def _lloyd(points: DataFrame, start: dict, rounds: int, assign) -> tuple[dict, d
     """
     centres = {g: list(c) for g, c in start.items()}
     counts: dict = {g: {} for g in centres}
+    spark = points.sparkSession
     for _ in range(rounds):
-        rows = _round_sums(assign(points, centres), ["_g", "cid"]).collect()
+        with shuffle_partitions(spark, small_result_partitions(spark)):
+            rows = _round_sums(assign(points, centres), ["_g", "cid"]).collect()
         moved = {g: {} for g in centres}
         counts = {g: {} for g in centres}
         for r in rows:
@@ -193,8 +198,9 @@ def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFra
 
         centres, counts = _lloyd(pts, start, rounds, assign)
         final = with_nearest_per_model(pts.select("lat", "lon"), centres, key="_g", cid="cid", d2="d2")
-        costs = {r["_g"]: float(r["cost"]) for r in
-                 final.groupBy("_g").agg(F.sum("d2").alias("cost")).collect()}
+        with shuffle_partitions(spark, small_result_partitions(spark)):
+            costs = {r["_g"]: float(r["cost"]) for r in
+                     final.groupBy("_g").agg(F.sum("d2").alias("cost")).collect()}
     finally:
         pts.unpersist()
     fitted = _result(spark, centres, counts, "int").withColumnRenamed("_g", "k")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/ridezones-{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Plan the jobs started inside with ``n`` shuffle partitions.
+
+    For aggregations whose result is small whatever the input (a k-means
+    round's per-zone sums, a stream's per-zone counts): each task already
+    pre-aggregates, so a few reducers suffice and hundreds would only add
+    empty shuffle blocks. The session's setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, int(n))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def small_result_partitions(spark: SparkSession, cap: int = 32) -> int:
+    """Reducers for a small aggregate: the cluster's cores, at most ``cap``."""
+    return max(1, min(spark.sparkContext.defaultParallelism, cap))

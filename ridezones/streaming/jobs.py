@@ -34,6 +34,7 @@ from ridezones.functions.timefmt import hour_of_day
 from ridezones.operators import reports
 from ridezones.operators.zones import ZoneModel
 from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY
+from ridezones.session import shuffle_partitions, small_result_partitions
 from ridezones.sources import messages as msg_io
 from ridezones.sources.sinks import check_replaceable
 from ridezones.sources.tables import spread_small
@@ -97,14 +98,8 @@ def _start_with_partitions(writer, state_partitions: int | None) -> StreamingQue
     """
     if not state_partitions:
         return writer.start()
-    spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
+    with shuffle_partitions(SparkSession.getActiveSession(), state_partitions):
         return writer.start()
-    finally:
-        spark.conf.set(key, before)
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -201,7 +196,7 @@ def run_zone_counts(spark: SparkSession, source: StreamSource, model: ZoneModel,
         totals.write.mode("overwrite").parquet(out)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(each_batch)
-    partitions = max(1, min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
+    partitions = small_result_partitions(spark, MAX_STATE_PARTITIONS)
     return _start(writer, checkpoint, available_now, processing_time, state_partitions=partitions)
 
 
