@@ -58,10 +58,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession, n: int):
     """Plan the jobs started inside with ``n`` shuffle partitions.
 
-    For aggregations whose result is small whatever the input (a k-means
-    round's per-zone sums, a stream's per-zone counts): each task already
-    pre-aggregates, so a few reducers suffice and hundreds would only add
-    empty shuffle blocks. The session's setting is restored afterwards.
+    For stateful streams whose state is small whatever the input (per-zone
+    counts): the state gets one store per shuffle partition, committed on
+    every trigger, so a few partitions suffice. A stateful query fixes the
+    number when it first starts; the session's setting is restored afterwards.
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
