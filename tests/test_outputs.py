@@ -135,3 +135,13 @@ def test_numbering_splits_a_run_of_identical_rows(spark):
     seqs = sorted(r["seq"] for r in numbered.collect())
     assert seqs == list(range(1, 3031))
     assert max(per_task) < 3000
+
+
+def test_outputs_never_replace_a_file(spark, scratch):
+    import pathlib
+
+    target = pathlib.Path(scratch) / "rides.parquet"
+    target.write_text("made up for the test\n")
+    with pytest.raises(ValueError):
+        sinks.write_table(spark.createDataFrame([(1,)], "x int"), str(target))
+    assert target.read_text() == "made up for the test\n"

@@ -5,6 +5,7 @@ import collections
 import duckdb
 import numpy as np
 
+from ridezones.functions.codec import ERROR_KINDS
 from ridezones.plans import message_jobs as mj
 from ridezones.plans import stream_queries as sq
 from ridezones.plans import zone_queries as zq
@@ -43,7 +44,7 @@ def test_stream_decode_equals_batch_and_restart_adds_nothing(spark, scratch):
     assert collections.Counter(_n(r) for r in got.collect()) == collections.Counter(_n(r[:-1]) for r in rides)
     quarantine = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert len(quarantine) == sum(1 for r in _decoded_rides(d) if r[-1] is not None)
-    assert all(r["error"] in ("not_json", "too_few_parts", "bad_number") for r in quarantine)
+    assert all(r["error"] in ERROR_KINDS for r in quarantine)
     again = sq.stream_decode(spark, d, work_dir=scratch)
     assert again.count() == len(rides)
 
