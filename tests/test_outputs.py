@@ -145,3 +145,13 @@ def test_outputs_never_replace_a_file(spark, scratch):
     with pytest.raises(ValueError):
         sinks.write_table(spark.createDataFrame([(1,)], "x int"), str(target))
     assert target.read_text() == "made up for the test\n"
+
+
+@pytest.mark.parametrize("name", ["zone_hour_demand", "base_zone_demand", "zone_demand_summary", "zone_cost"])
+def test_reports_assign_each_ride_once(spark, name):
+    """No filter in the optimized plan evaluates the nearest-centre expression."""
+    df = getattr(zq, name)(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters, plan
+    assert not any("array_min" in f or "array_position" in f for f in filters), filters
