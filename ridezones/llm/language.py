@@ -22,6 +22,7 @@ UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT = 0.75
+CHARACTERS = 5000  # assumed alphabet; gives unseen characters their share
 # Characters handled at once; bounds the arrays of a task.
 CHUNK = 1 << 21
 
@@ -74,7 +75,7 @@ class CharModel:
 
     def costs(self, chars: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Nats for the characters of ``chars`` at the positions ``ends``."""
-        p = np.full(len(ends), 1 / 5000)
+        p = np.full(len(ends), 1 / CHARACTERS)
         for n in range(1, self.order + 1):
             at = ends - n + 1
             context = gram_hashes_at(chars, at, n - 1)

@@ -25,7 +25,7 @@ from ridezones.llm.rows import store
 
 END = b""  # no word is empty
 NOISE = 64
-BATCH = 2048
+BATCH = 1024
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -122,19 +122,19 @@ class LogBilinear:
         cuts = np.cumsum([x.size for x in self.parts()])[:-1]
         return LogBilinear(*[p.reshape(x.shape) for p, x in zip(np.split(flat, cuts), self.parts())])
 
-    def train(self, grams: np.ndarray, weight: np.ndarray, noise: np.ndarray, rng: np.random.Generator, rate: float = 0.3) -> None:
-        """One pass of noise-contrastive estimation over ``(before, last, target)`` rows."""
-        memory = [np.full_like(x, 1e-3) for x in self.parts()]
-        order = rng.permutation(len(grams))
+    def train(self, grams: np.ndarray, counts: np.ndarray, noise: np.ndarray, rng: np.random.Generator, rate: float = 0.05) -> None:
+        """Noise-contrastive estimation on ``(before, last, target)`` rows, drawn by their counts."""
+        memory = [np.full_like(x, 1e-7) for x in self.parts()]
+        steps = 300 + int(counts.sum()) // 10_000
+        drawn = np.searchsorted(np.cumsum(counts), rng.random((steps, BATCH)) * counts.sum(), "right")
         log_noise = np.log(NOISE * noise)
-        for lo in range(0, len(grams), BATCH):
-            pick = order[lo:lo + BATCH]
-            (a, b, t), w = grams[pick].T, weight[pick] / weight[pick].sum()
+        for pick in np.minimum(drawn, len(grams) - 1):
+            a, b, t = grams[pick].T
             q = self.context[a] * self.place[0] + self.context[b] * self.place[1]
             false = rng.choice(len(noise), NOISE, p=noise)
             real = 1 / (1 + np.exp(-np.clip((q * self.target[t]).sum(1) + self.bias[t] - log_noise[t], -30, 30)))
             fake = 1 / (1 + np.exp(-np.clip(q @ self.target[false].T + self.bias[false] - log_noise[false], -30, 30)))
-            up, down = w * (1 - real), -w[:, None] * fake
+            up, down = (1 - real) / BATCH, -fake / BATCH
             to_q = up[:, None] * self.target[t] + down @ self.target[false]
             grads = [np.zeros_like(x) for x in self.parts()]
             np.add.at(grads[0], a, to_q * self.place[0])
@@ -146,7 +146,7 @@ class LogBilinear:
             grads[3] = np.stack([(to_q * self.context[a]).sum(0), (to_q * self.context[b]).sum(0)])
             for x, g, m in zip(self.parts(), grads, memory):
                 m += g * g
-                x += rate * 0.1 * g / np.sqrt(m)
+                x += rate * g / np.sqrt(m)
 
     def log_normalisers(self) -> np.ndarray:
         """The log of the summed scores after every pair of context classes."""
@@ -205,22 +205,23 @@ def _average(texts: DataFrame, vocabulary: Vocabulary, model: LogBilinear, noise
     """Train on every partition from ``model`` on; the mean, weighted by tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, k = vocabulary.finder(), vocabulary.start + 1
-        mine, rng, tokens = model.unpack(model.pack().copy()), np.random.default_rng(seed), 0
+        mine, rng, tokens, size = model.unpack(model.pack().copy()), np.random.default_rng(seed), 0, 0
         held: list[np.ndarray] = []
 
         def learn() -> int:
             codes, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
             grams = np.stack([codes // (k * k), codes // k % k, codes % k], axis=1)
-            mine.train(grams, n.astype(float), noise, rng)
+            mine.train(grams, n, noise, rng)
             return int(n.sum())
         for batch in batches:
             for text in batch.column(0):
                 words = _words(text.as_py())
                 grams = _grams(np.fromiter(map(find.__getitem__, words), np.int64, len(words)), vocabulary)
                 held.append((grams[:, 0] * k + grams[:, 1]) * k + grams[:, 2])
-                if sum(map(len, held[-1:])) and len(held) % 512 == 0 and sum(map(len, held)) > 4_000_000:
-                    tokens += learn()
+                size += len(grams)
+                if size > 4_000_000:
+                    tokens, size = tokens + learn(), 0
         if held:
             tokens += learn()
         if tokens:
