@@ -49,9 +49,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Scratch folders named in this process; nothing else is ever removed.
+_scratch: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/ridezones-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/ridezones-{name}-{uuid.uuid4().hex[:12]}"
+    _scratch.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str | None = None) -> int:
+    """Delete one scratch folder of this process, or all of them; returns how many.
+
+    Call it when the results read from them are written elsewhere. Paths that did
+    not come from ``scratch_path`` are refused.
+    """
+    if path is not None and path not in _scratch:
+        raise ValueError(f"{path} is not a scratch folder of this process")
+    removed = 0
+    for each in [path] if path else sorted(_scratch):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(each)
+        removed += folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _scratch.discard(each)
+    return removed
 
 
 @contextmanager
