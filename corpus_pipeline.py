@@ -26,9 +26,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without their 400-byte repeats; documents with nothing left go."""
+    """Texts without strings of 250 bytes, some fifty short words, that occur elsewhere too.
+
+    Documents with nothing left go.
+    """
     others = [c for c in docs.columns if c != "text"]
-    left = repeats.remove_repeats(docs, carry=tuple(c for c in others if c != "doc_id"), keep_text=True)
+    left = repeats.remove_repeats(docs, length=250, gram=64, carry=tuple(c for c in others if c != "doc_id"), keep_text=True)
     return (left.where("n_removed < n_bytes or n_bytes = 0").withColumnRenamed("kept_text", "text")
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridezones.llm.rows import store
+from ridezones.llm.rows import store, store_at
+from ridezones.session import remove_scratch, scratch_path
 
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (911_382_323, 972_663_749)
@@ -149,24 +150,32 @@ class SuffixIndex:
     def __init__(self, id_col: str = "doc_id", text_col: str = "text", length: int = 400, gram: int = 128):
         self.id_col, self.text_col, self.length, self.gram = id_col, text_col, length, gram
         self.levels: list[DataFrame | None] = []
+        self.paths: list[str] = []
         self.shared: list[DataFrame] = []
 
     def add(self, batch: DataFrame) -> None:
         """Index ``batch``, note which beginnings it shares, and merge equal levels."""
-        array = store(suffix_array(batch, self.id_col, self.text_col, self.length, self.gram), "suffixes")
+        path = scratch_path(batch.sparkSession, "suffixes")
+        array = store_at(suffix_array(batch, self.id_col, self.text_col, self.length, self.gram), path)
         keys = array.groupBy("key").agg(F.count("*").alias("n"))
         met = keys.where("n > 1").select("key")
         for level in self.levels:
             if level is not None:
-                met = met.unionByName(keys.select("key").join(level.select("key"), "key", "left_semi"))
+                met = met.unionByName(keys.select("key").join(level.select("key").distinct(), "key"))
         self.shared.append(store(met.distinct(), "shared-beginnings"))
         depth = 0
         while depth < len(self.levels) and self.levels[depth] is not None:
-            array = store(array.unionByName(self.levels[depth]).repartition("key").sortWithinPartitions("key"), "suffixes")
+            both, old = array.unionByName(self.levels[depth]), (path, self.paths[depth])
+            path = scratch_path(batch.sparkSession, "suffixes")
+            array = store_at(both.repartition("key").sortWithinPartitions("key"), path)
             self.levels[depth] = None
+            for merged in old:
+                remove_scratch(batch.sparkSession, merged)
             depth += 1
         if depth == len(self.levels):
             self.levels.append(None)
+            self.paths.append("")
+        self.paths[depth] = path
         self.levels[depth] = array
 
     def repeated(self, docs: DataFrame) -> DataFrame:
@@ -305,9 +314,10 @@ def _cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[int, int, byt
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                   batches: int = 4, carry: tuple[str, ...] = (), keep_text: bool = False) -> DataFrame:
+                   gram: int = 128, batches: int = 4, carry: tuple[str, ...] = (), keep_text: bool = False) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts elsewhere.
 
+    ``gram`` bytes, fewer than ``length``, choose and name the suffixes compared.
     Texts are judged as UTF-8 on the whole input, all copies alike; matches stay
     within a document. Returns ``id_col``, the columns ``carry``, ``n_bytes``,
     ``n_removed``, ``n_spans``, ``kept_sha256`` and, if asked for, ``kept_text``
@@ -315,7 +325,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``length`` never lose anything, repeated rows are copies of each other, and an
     empty table gives no rows.
     """
-    index = SuffixIndex(id_col, text_col, length)
+    index = SuffixIndex(id_col, text_col, length, gram)
     part = F.pmod(F.xxhash64(id_col), F.lit(batches))
     for i in range(batches):
         index.add(docs.where(part == i) if batches > 1 else docs)

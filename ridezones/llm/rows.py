@@ -20,10 +20,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
+    return store_at(df, scratch_path(df.sparkSession, name))
+
+
+def store_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -23,9 +23,21 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 TOKEN = re.compile(r"[^\W_]+")
 
 
+# Inflected and compound forms share their first letters.
+STEMS = (5, 7)
+# Log-odds from which on a feature starts with a weight.
+START_ODDS = 3.0
+
+
+def features(sentence: str) -> set[str]:
+    """The distinct words of a sentence and their stems, which end in a hyphen."""
+    words = set(TOKEN.findall(sentence.lower()))
+    return words.union(*[{w[:n] + "-" for w in words if len(w) > n} for n in STEMS])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias`` plus the weights of its distinct words."""
+    """A sentence's log-odds are ``bias`` plus the weights of its distinct features."""
 
     bias: float
     weights: dict[str, float]
@@ -35,7 +47,7 @@ class ToxicityModel:
         weights = self.weights
         clean, quiet, found = 0.0, math.log1p(-_sigmoid(self.bias)), []
         for sentence in SENTENCE.finditer(text or ""):
-            known = weights.keys() & TOKEN.findall(sentence.group().lower())
+            known = features(sentence.group()) & weights.keys()
             if not known:
                 clean += quiet
                 continue
@@ -51,13 +63,13 @@ def _sigmoid(x: float) -> float:
 
 
 def fit(texts: list[str | None], toxic: list[int], min_documents: int = 4,
-        epochs: int = 300, l1: float = 2e-4) -> ToxicityModel:
+        epochs: int = 150, l1: float = 1e-4) -> ToxicityModel:
     """Fit sentence weights to document labels by proximal full-batch gradient steps."""
     ids: dict[str, int] = {}
     rows, cols, bag = [], [], []
     for d, text in enumerate(texts):
         for sentence in SENTENCE.findall(text or ""):
-            words = set(TOKEN.findall(sentence.lower()))
+            words = features(sentence)
             if words:
                 cols += [ids.setdefault(w, len(ids)) for w in sorted(words)]
                 rows += [len(bag)] * len(words)
@@ -74,8 +86,14 @@ def fit(texts: list[str | None], toxic: list[int], min_documents: int = 4,
     place[used] = np.arange(len(used))
     keep = place[col] >= 0
     row, col = row[keep], place[col[keep]]
-    w, bias = np.zeros(len(used)), math.log(0.02 * rate)
-    g2w, g2b = np.full(len(used), 1e-8), 1e-8
+    # Start from each feature's log-odds between the classes. From zero, the first
+    # features to explain a document would keep the others from being learned.
+    pairs = np.unique(col * len(y) + bag[row])
+    toxic_with = np.bincount(pairs // len(y), y[pairs % len(y)], len(used))
+    clean_with = np.bincount(pairs // len(y), 1 - y[pairs % len(y)], len(used))
+    odds = np.log((toxic_with + 0.5) / (y.sum() + 1)) - np.log((clean_with + 0.5) / (len(y) - y.sum() + 1))
+    w, bias = np.where(odds > START_ODDS, odds, 0.0), math.log(0.02 * rate)
+    g2w, g2b = np.full(len(used), 1e-3), 1e-3
     for _ in range(epochs):
         p = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, w[col], len(bag)), -30, 30)))
         whole = -np.expm1(np.bincount(bag, np.log1p(-np.minimum(p, 1 - 1e-12)), len(y)))
@@ -93,7 +111,7 @@ def fit(texts: list[str | None], toxic: list[int], min_documents: int = 4,
     return ToxicityModel(float(bias), {words[used[i]]: float(w[i]) for i in np.flatnonzero(np.abs(w) > 0.05)})
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_chars: int = 100_000,
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_chars: int = 100_000,
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents.
 

@@ -24,9 +24,7 @@ def test_cuts_what_brute_force_cuts(spark, monkeypatch, batches, wide):
     # A repeated row: same id, same text.
     rows = [*enumerate(texts), (3, texts[3])]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string").repartition(3)
-    gram, repeats_init = 32, repeats.SuffixIndex.__init__
-    monkeypatch.setattr(repeats.SuffixIndex, "__init__", lambda self, i, t, n: repeats_init(self, i, t, n, gram))
-    got = sorted(tuple(r) for r in repeats.remove_repeats(docs, length=100, batches=batches).collect())
+    got = sorted(tuple(r) for r in repeats.remove_repeats(docs, length=100, gram=32, batches=batches).collect())
     removed = brute.removed_bytes([t for _, t in rows], 100)
     assert got == sorted((i, *brute.repeats_row(t, cut)) for (i, t), cut in zip(rows, removed))
     assert sum(r[2] > 0 for r in got) >= 8
