@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,19 +67,19 @@ def fit(texts: list[str | None], toxic: list[int], min_documents: int = 4,
         epochs: int = 150, l1: float = 1e-4) -> ToxicityModel:
     """Fit sentence weights to document labels by proximal full-batch gradient steps."""
     ids: dict[str, int] = {}
-    rows, cols, bag = [], [], []
+    rows, cols, bag = array("i"), array("i"), array("i")
     for d, text in enumerate(texts):
         for sentence in SENTENCE.findall(text or ""):
             words = features(sentence)
             if words:
-                cols += [ids.setdefault(w, len(ids)) for w in sorted(words)]
-                rows += [len(bag)] * len(words)
+                cols.extend(ids.setdefault(w, len(ids)) for w in sorted(words))
+                rows.extend([len(bag)] * len(words))
                 bag.append(d)
     y = np.asarray(toxic, dtype=float)
     rate = float(np.clip(y.mean() if len(y) else 0.0, 1e-4, 1 - 1e-4))
     if not bag or y.min() == y.max():
         return ToxicityModel(-12.0 if rate < 0.5 else 12.0, {})
-    row, col, bag = np.array(rows), np.array(cols), np.array(bag)
+    row, col, bag = (np.frombuffer(x, dtype=np.int32).astype(np.int64) for x in (rows, cols, bag))
     # Words of too few documents cannot be told from chance.
     seen = np.unique(col * len(y) + bag[row]) // len(y)
     used = np.flatnonzero(np.bincount(seen, minlength=len(ids)) >= min_documents)
@@ -111,7 +112,7 @@ def fit(texts: list[str | None], toxic: list[int], min_documents: int = 4,
     return ToxicityModel(float(bias), {words[used[i]]: float(w[i]) for i in np.flatnonzero(np.abs(w) > 0.05)})
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_chars: int = 100_000,
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_chars: int = 20_000,
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents.
 
