@@ -26,7 +26,8 @@ ERROR_KINDS = (NOT_JSON, TOO_FEW_PARTS, BAD_NUMBER)
 NUMBER_REGEX = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"
 
 # A JSON object or array must end with its closing bracket.
-_CLOSED_REGEX = r"[}\]]\s*$"
+# Strict JSON: what the lenient defaults would let pass is not JSON.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c) -> Column:
@@ -99,11 +100,11 @@ def message_items(value) -> Column:
     value = _col(value)
     as_object = F.map_values(F.from_json(value, "map<string,variant>"))
     as_array = F.from_json(value, "array<variant>")
-    # Pick the one parse that can succeed from the first character, so each
-    # value is parsed once; a value cut off before its closing bracket fails.
-    closed = value.rlike(_CLOSED_REGEX)
-    elements = (F.when(closed & value.rlike(r"^\s*\{"), as_object)
-                .when(closed & value.rlike(r"^\s*\["), as_array))
+    # The parsers stop after the first value, whatever follows. Inside brackets a
+    # value that is one JSON text gives exactly one element, and nothing else does.
+    whole = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", _STRICT_JSON)) == 1
+    elements = (F.when(value.rlike(r"^\s*\{") & whole, as_object)
+                .when(value.rlike(r"^\s*\[") & whole, as_array))
     bad = F.array(F.struct(F.lit(None).cast("variant").alias("v"),
                            F.lit(NOT_JSON).alias("error")))
     good = F.transform(elements, lambda e: F.struct(e.alias("v"),

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text form of a ride time inside a message line: the fraction keeps at least
-# one digit and loses its trailing zeros (08:00:00.0, 08:00:00.25).
-_FULL_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 # Accepted ride time text: date, time and an optional fraction of 1 to 6 digits.
 RIDE_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
@@ -18,8 +14,13 @@ def _col(c) -> Column:
 
 
 def ride_time_text(dt) -> Column:
-    """yyyy-MM-dd HH:mm:ss.f with the fraction trimmed; null stays null."""
-    return F.regexp_replace(F.date_format(_col(dt), _FULL_PATTERN), "0{1,5}$", "")
+    """yyyy-MM-dd HH:mm:ss.f with the fraction trimmed; null stays null.
+
+    The fraction keeps at least one digit (08:00:00.0, 08:00:00.25). A cast prints
+    the wall-clock time; formatting by pattern would go through the session zone.
+    """
+    text = _col(dt).cast("string")
+    return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
 
 
 def parse_ride_time(text) -> Column:

@@ -67,10 +67,10 @@ def train_and_report(spark: SparkSession, csv_path: str, out_dir: str, publish_t
     """The batch job: publish, split, fit, label the held-out part, report, save.
 
     1. Every CSV row is published as a message (when ``publish_target`` is set).
-    2. The fittable rides are persisted and split at random 70/30.
-    3. MLlib k-means is fitted on the training part.
+    2. All rides are persisted and split at random 70/30.
+    3. MLlib k-means is fitted on the training rides that have a position.
     4. The held-out rides are labelled and counted per zone (DataFrame and SQL
-       forms) and per hour of day.
+       forms) and per hour of day. Rides without a position have a null zone.
     5. The model is saved, and the labelled rides are exported as JSON lines in
        ascending time. Every output replaces an earlier run.
     """
@@ -78,9 +78,9 @@ def train_and_report(spark: SparkSession, csv_path: str, out_dir: str, publish_t
     rides = read_ride_csv(spark, csv_path)
     if publish_target:
         publish(codec.encode_messages(rides), publish_target)
-    (train, test), points = random_split(rides.filter(has_position()), TRAIN_WEIGHTS, split_seed)
+    (train, test), points = random_split(rides, TRAIN_WEIGHTS, split_seed)
     try:
-        fitted = kmeans.fit_mllib(train, k, max_iter, seed)
+        fitted = kmeans.fit_mllib(train.filter(has_position()), k, max_iter, seed)
         model = kmeans.mllib_zone_model(fitted)
         scored = model.assign(test.select(*RIDE_COLUMNS), cid="prediction")
         paths = {name: f"{out_dir}/{name}" for name in ("model", "labelled", "by_cluster",

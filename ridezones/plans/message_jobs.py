@@ -16,7 +16,7 @@ from ridezones.functions import codec
 from ridezones.operators.split import hash_part
 from ridezones.operators.zones import ZoneModel
 from ridezones.plans.zone_queries import RIDE_FIELDS, load_stored_model
-from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY, DEFAULT_MODEL_ID, RIDE_SCHEMA
+from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY, DEFAULT_MODEL_ID, MESSAGE_SCHEMA, RIDE_SCHEMA
 from ridezones.session import scratch_path
 from ridezones.sources import messages as msg_io
 from ridezones.sources import models, sinks
@@ -48,17 +48,20 @@ def message_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish(messages: DataFrame, target: str, fmt: str = "parquet",
             options: dict | None = None, source: str | None = None) -> DataFrame:
-    """Write ``key, value`` messages to ``target`` and return them as read back.
+    """Write ``key, value`` messages to ``target`` and return this run's as read back.
 
     ``source``, when given, is the topic the rides came from; publishing back
     into it is refused, since every ride would then be read again forever.
     """
     if source is not None:
         msg_io.check_distinct_targets(source, target)
+    spark = messages.sparkSession
+    before = set() if fmt == msg_io.KAFKA else sinks.output_files(spark, target)
     msg_io.write_messages(messages, target, fmt, options, mode="append")
     if fmt == msg_io.KAFKA:
         return msg_io.read_messages(messages.sparkSession, target, fmt, options).select("key", "value")
-    return msg_io.read_messages(messages.sparkSession, target, fmt).select("key", "value")
+    new = sorted(sinks.output_files(spark, target) - before)
+    return spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(new or [target])
 
 
 def _target(spark: SparkSession, target: str | None, name: str) -> str:

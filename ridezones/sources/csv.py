@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridezones.schema import RIDE_SCHEMA
 
+# Numbers as exports write them. Java's parser would also take NaN, Inf, 40.7d or 0x1p3.
+DECIMAL_NUMBER = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+
 # The one accepted time form in the exports.
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -27,4 +32,7 @@ def read_ride_csv(spark: SparkSession, path: str, options: dict | None = None) -
     A field that does not parse becomes null and the row stays; missing
     fields are null and extra fields are ignored. Blank lines give no row.
     """
-    return spark.read.options(**{**CSV_OPTIONS, **(options or {})}).schema(RIDE_SCHEMA).csv(path)
+    numbers = [f.name for f in RIDE_SCHEMA if f.dataType == T.DoubleType()]
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in numbers else f.dataType) for f in RIDE_SCHEMA])
+    rows = spark.read.options(**{**CSV_OPTIONS, **(options or {})}).schema(as_text).csv(path)
+    return rows.withColumns({c: F.when(F.col(c).rlike(DECIMAL_NUMBER), F.trim(F.col(c), F.lit(" \t")).try_cast("double")) for c in numbers})

@@ -8,6 +8,9 @@ JSON) files with ``key, value`` columns and, optionally, the position columns
 
 from __future__ import annotations
 
+import fnmatch
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +88,12 @@ def write_messages(messages: DataFrame, target: str, fmt: str = "parquet",
 
 
 def check_distinct_targets(source: str, target: str) -> None:
-    """Refuse to publish into the topic being read, which would loop forever."""
-    if source.rstrip("/") == target.rstrip("/"):
+    """Refuse to publish into the topic being read, which would loop forever.
+
+    Folders are compared without scheme and doubled slashes, and a source pattern
+    covers every path it matches and the folders below.
+    """
+    read, written = (re.sub(r"/+", "/", re.sub(r"^file:/*", "/", x)).rstrip("/") for x in (source, target))
+    parents = [written, *(written[:m.start()] for m in re.finditer("/", written) if m.start())]
+    if any(p == read or fnmatch.fnmatchcase(p, read) and p.count("/") == read.count("/") for p in parents):
         raise ValueError(f"output topic {target!r} is the input topic")

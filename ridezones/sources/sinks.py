@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Microseconds survive a JSON round trip only with an explicit pattern.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Part files, partition folders, Spark's temporary folders and their checksums.
+SPARK_OUTPUT = re.compile(r"\.?(part-\d|_temporary$|_SUCCESS|\.spark-staging|[^/=]+=[^/]*$)")
 JSON_OPTIONS = {"timestampNTZFormat": JSON_TIME_FORMAT, "timestampFormat": JSON_TIME_FORMAT + "XXX"}
 
 
@@ -14,9 +18,9 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to replace a folder that does not hold an earlier output.
 
     Jobs replace their previous run, and Spark's overwrite mode deletes the
-    target first. A target that exists is replaced only when it is empty or
-    was written by a Spark job (it holds a ``_SUCCESS`` marker), so a wrong
-    path cannot delete someone else's files.
+    target first. A target that exists is replaced only when it is empty, holds
+    a ``_SUCCESS`` marker, or holds nothing but names that Spark gives its output
+    (as a killed run leaves them), so a wrong path cannot delete other files.
     """
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
@@ -25,9 +29,8 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         return
     if fs.isFile(target):
         raise ValueError(f"refusing to replace {path!r}: it is a file, not an output folder")
-    if len(fs.listStatus(target)) == 0:
-        return
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
+    names = [entry.getPath().getName() for entry in fs.listStatus(target)]
+    if "_SUCCESS" not in names and not all(SPARK_OUTPUT.match(name) for name in names):
         raise ValueError(f"refusing to replace {path!r}: it holds files that no earlier run wrote")
 
 
@@ -62,3 +65,13 @@ def write_json_lines(df: DataFrame, path: str, order_by: str | list[str] | None
 def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read JSON lines written by :func:`write_json_lines` with a fixed schema."""
     return spark.read.options(**JSON_OPTIONS).schema(schema).json(path)
+
+
+def output_files(spark: SparkSession, path: str) -> set[str]:
+    """The data files directly in a folder; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return set()
+    found = [entry.getPath() for entry in fs.listStatus(folder)]
+    return {p.toString() for p in found if not p.getName().startswith(("_", "."))}
