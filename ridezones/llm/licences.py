@@ -74,7 +74,7 @@ def notices(files: DataFrame, path_col: str, text_col: str, least: float = 0.7)
     weights, rarest = term_weights(files, text_col)
     vectors = {name: {t: n * weights[t] for t, n in terms.items()} for name, terms in notice_terms().items()}
     scale = {name: sum(x * x for x in v.values()) ** 0.5 for name, v in vectors.items()}
-    anchors = "(?i)" + "|".join(re.escape(t) for t in _anchors(weights, least))
+    anchors = rf"(?i)(?<![a-z0-9])(?:{'|'.join(re.escape(t) for t in _anchors(weights, least))})(?![a-z0-9])"
     lines = (files.where(F.col(text_col).rlike(anchors))
              .select(F.col(path_col).alias("path"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
              .where(F.col("text").rlike(anchors)))
