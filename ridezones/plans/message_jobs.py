@@ -46,6 +46,26 @@ def message_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("topic", "partition", "offset").alias("messages")))
 
 
+def message_delay_by_zone(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Per zone, how many messages arrived more than an hour after their ride.
+
+    A message counts once in each zone it has rides in, however often its row is
+    repeated. Rides without a time or a position are left out.
+    """
+    place = ["topic", "partition", "offset"]
+    # The broker's instant as UTC wall clock, whatever the session's zone.
+    seconds = (F.unix_micros("timestamp").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    arrived = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    messages = spread_small(ride_messages(spark, data_dir).select(*place, "timestamp", "value"))
+    rides = codec.decode_messages(messages, keep=(*place, "timestamp"), on_error="drop").filter(F.col("dt").isNotNull())
+    zones = load_stored_model(spark, data_dir, model_id).assign(rides, cid="cid")
+    late = arrived > F.col("dt") + F.expr("INTERVAL 1 HOUR")
+    return (zones.withColumn("late", late).groupBy("cid", *place).agg(F.max("late").alias("late"))
+            .groupBy("cid").agg(F.count("*").alias("messages"), F.count_if("late").alias("late"))
+            .filter(F.col("cid").isNotNull())
+            .withColumn("late_share", F.col("late") / F.col("messages")))
+
+
 def publish(messages: DataFrame, target: str, fmt: str = "parquet",
             options: dict | None = None, source: str | None = None) -> DataFrame:
     """Write ``key, value`` messages to ``target`` and return this run's as read back.
