@@ -34,6 +34,19 @@ def hour_of_day(dt) -> Column:
     return F.hour(_col(dt))
 
 
+def floor_minutes(dt, minutes: int) -> Column:
+    """The wall-clock time cut down to a multiple of ``minutes`` (at most 60) in its hour."""
+    dt = _col(dt)
+    part = F.make_dt_interval(mins=F.minute(dt) % minutes, secs=F.date_part(F.lit("SECOND"), dt).cast("decimal(18,6)"))
+    return dt - part
+
+
+def utc_wall_clock(instant) -> Column:
+    """A TIMESTAMP as the wall-clock time in UTC, whatever the session's zone."""
+    seconds = (F.unix_micros(_col(instant)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def weekday_iso(dt) -> Column:
     """1 for Monday to 7 for Sunday."""
     return ((F.dayofweek(_col(dt)) + 5) % 7) + 1

@@ -169,6 +169,20 @@ def fit_repeatable_grouped(points: DataFrame, group: str, k: int = 10, rounds: i
     return _result(spark, centres, counts, group_type).withColumnRenamed("_g", group)
 
 
+def refine(points: DataFrame, model: ZoneModel, rounds: int = 10) -> ZoneModel:
+    """``model`` after ``rounds`` Lloyd rounds over ``points`` (``lat, lon``); ids stay.
+
+    Points without a position are left out; a centre that gets no points stays.
+    """
+    pts = _prepared(points, ["lat", "lon"])
+    try:
+        centres, _ = _lloyd(pts, {0: model.centres}, rounds, lambda p, now: (
+            ZoneModel.from_centres(now[0]).assign(p).select(F.lit(0).alias("_g"), "cid", "lat", "lon")))
+    finally:
+        pts.unpersist()
+    return ZoneModel.from_centres(centres[0])
+
+
 def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFrame:
     """Fit one model per ``k`` in ``ks`` over the same points, in one pass per round.
 

@@ -21,7 +21,7 @@ from ridezones.operators.zones import ZoneModel
 from ridezones.plans.message_jobs import LABELLED_SCHEMA, publish
 from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY, RIDE_COLUMNS
 from ridezones.sources import models, sinks
-from ridezones.sources.csv import read_ride_csv
+from ridezones.sources.csv import read_ride_csv, read_ride_csv_lines
 
 
 def ingest_ride_csv(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
@@ -30,6 +30,18 @@ def ingest_ride_csv(spark: SparkSession, csv_path: str, target: str) -> DataFram
     return spark.read.parquet(target)
 
 
+def check_ride_exports(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Per export file: its rows, those without a time or a position, repeated lines, and the time covered.
+
+    ``repeats`` counts the rows whose exact line text stands earlier in the same file.
+    """
+    return (read_ride_csv_lines(spark, csv_path).groupBy("file")
+            .agg(F.count("*").alias("csv_rows"), F.count_if(F.col("dt").isNull()).alias("no_time"),
+                 F.count_if(F.col("lat").isNull() | F.col("lon").isNull()).alias("no_position"),
+                 (F.count("*") - F.count_distinct("line")).alias("repeats"),
+                 F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")))
+
+
 def publish_csv_rides(spark: SparkSession, csv_path: str, target: str, fmt: str = "parquet",
                       options: dict | None = None, key: str = DEFAULT_MESSAGE_KEY,
                       field: str = DEFAULT_MESSAGE_FIELD) -> DataFrame:

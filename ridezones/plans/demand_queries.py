@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridezones.functions.bases import base_code
 from ridezones.functions.geometry import has_position
-from ridezones.functions.timefmt import hour_of_day
+from ridezones.functions.timefmt import floor_minutes, hour_of_day
 from ridezones.operators import reports
 from ridezones.plans.zone_queries import load_stored_model
 from ridezones.schema import DEFAULT_MODEL_ID
@@ -79,3 +79,27 @@ def zone_hour_matrix(spark: SparkSession, data_dir: str, model_id: str = DEFAULT
     counts = [F.count(F.when(hr == F.lit(h), 1)).alias(f"h{h:02d}") for h in HOURS]
     return reports.per_zone(rides, ["cid"], *counts, F.count(F.when(hr.isNull(), 1)).alias("no_time"),
                             F.count(F.lit(1)).alias("total"))
+
+
+def forecast_zone_demand(spark: SparkSession, data_dir: str, start: str = "2024-10-01",
+                         model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Expected rides per zone for each hour of the seven days from ``start``.
+
+    ``expected`` is the mean of the same hour one to four weeks before;
+    ``last_rides`` and ``last_expected`` show last week's count and what the same
+    rule gave for it. Hours without rides count as zero and re-sent rides once.
+    The scan reads the five weeks before ``start`` only, and each of their hours is
+    moved to the hour it helps to forecast, so one grouping yields all weeks.
+    """
+    weeks = range(1, 6)
+    first = F.lit(start).cast("timestamp_ntz")
+    model = load_stored_model(spark, data_dir, model_id)
+    past = pickups(spark, data_dir).filter((F.col("dt") >= first - F.expr("INTERVAL 35 DAYS")) & (F.col("dt") < first) & has_position())
+    back = F.ceil(F.date_diff(F.to_date(first), F.to_date("dt")) / 7).cast("int")
+    counts = (model.assign(past.select("trip_id", "dt", "lat", "lon"))
+              .select("trip_id", "cid", back.alias("back"), (floor_minutes("dt", 60) + F.make_dt_interval(back * 7)).alias("hour"))
+              .distinct().groupBy("cid", "hour").agg(*[F.count_if(F.col("back") == w).alias(f"w{w}") for w in weeks]))
+    hours = F.sequence(first, first + F.expr("INTERVAL '6 23' DAY TO HOUR"), F.expr("INTERVAL 1 HOUR"))
+    every = model.to_df(spark).select("cid", F.explode(hours).alias("hour")).join(counts, ["cid", "hour"], "left").fillna(0)
+    return every.select("cid", "hour", F.expr("(w1 + w2 + w3 + w4) / 4D").alias("expected"), F.col("w1").alias("last_rides"),
+                        F.expr("(w2 + w3 + w4 + w5) / 4D").alias("last_expected"))

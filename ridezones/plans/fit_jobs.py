@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from ridezones.functions.geometry import has_position
 from ridezones.functions.timefmt import month_start
 from ridezones.operators import kmeans
-from ridezones.operators.split import hash_part
+from ridezones.operators.split import PARTS, hash_part
 from ridezones.operators.zones import ZoneModel
+from ridezones.plans.zone_queries import load_stored_model
+from ridezones.schema import DEFAULT_MODEL_ID
+from ridezones.session import scratch_path
+from ridezones.sources.models import save_model
 from ridezones.sources.tables import pickups
 
 SWEEP_KS = tuple(range(2, 13))
@@ -102,6 +106,28 @@ def fit_zones_mllib_cost(spark: SparkSession, data_dir: str, k: int = kmeans.MLL
     return _cost_by_part(spark, data_dir, model)
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, target: str | None = None, model_id: str = DEFAULT_MODEL_ID,
+                        rounds: int = 10, max_distance: float = 0.5) -> DataFrame:
+    """Refit the live model on the training rides and store the better one as the live model.
+
+    Better is a lower cost on the held-out rides; the live model stays on a tie.
+    Rides further than ``max_distance`` degrees from every live centre (senders'
+    defaults, swapped coordinates) are left out. Returns both models' costs, a row
+    each; the promoted model's centres are in ``target``.
+    """
+    live = load_stored_model(spark, data_dir, model_id)
+    rides = (live.assign(positioned_pickups(spark, data_dir).select("trip_id", "lat", "lon"), d2="live")
+             .filter(F.col("live") <= max_distance ** 2).select("lat", "lon", "live", hash_part("trip_id").alias("part")))
+    refit = kmeans.refine(rides.filter("part = 'train'"), live, rounds)
+    sums = refit.assign(rides, d2="refit").groupBy("part").agg(F.sum("live").alias("live"), F.sum("refit").alias("refit"))
+    costs = {r["part"]: r for r in sums.collect()}
+    cost = {(m, part): costs[part][m] if part in costs else 0.0 for m in ("live", "refit") for part in PARTS}
+    better = "refit" if cost["refit", "test"] < cost["live", "test"] else "live"
+    save_model(spark, refit if better == "refit" else live, target or scratch_path(spark, "live-model"))
+    return spark.createDataFrame([(m, cost[m, "train"], cost[m, "test"], m == better) for m in ("live", "refit")],
+                                 "model string, train_cost double, test_cost double, promoted boolean")
+
+
 def zone_count_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS,
                      rounds: int = 10) -> DataFrame:
     """Fit cost for each number of zones, all fits sharing one pass per round.

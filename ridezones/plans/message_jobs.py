@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridezones.functions import codec
+from ridezones.functions.timefmt import utc_wall_clock
 from ridezones.operators.split import hash_part
-from ridezones.operators.zones import ZoneModel
+from ridezones.operators.zones import ZoneModel, with_nearest_per_group
 from ridezones.plans.zone_queries import RIDE_FIELDS, load_stored_model
 from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY, DEFAULT_MODEL_ID, MESSAGE_SCHEMA, RIDE_SCHEMA
 from ridezones.session import scratch_path
 from ridezones.sources import messages as msg_io
 from ridezones.sources import models, sinks
-from ridezones.sources.tables import pickups, ride_messages, spread_small
+from ridezones.sources.tables import pickups, ride_messages, spread_small, zone_centres
 
 DECODED_FIELDS = ["partition", "offset", "pos", "dt", "lat", "lon", "base", "error"]
 LABELLED_SCHEMA = T.StructType(RIDE_SCHEMA.fields + [T.StructField("cid", T.IntegerType(), True)])
@@ -53,19 +54,38 @@ def message_delay_by_zone(spark: SparkSession, data_dir: str, model_id: str = DE
     repeated. Rides without a time or a position are left out.
     """
     place = ["topic", "partition", "offset"]
-    # The broker's instant as UTC wall clock, whatever the session's zone.
-    seconds = (F.unix_micros("timestamp").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
-    arrived = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     messages = spread_small(ride_messages(spark, data_dir).select(*place, "timestamp", "value"))
     rides = codec.decode_messages(messages, keep=(*place, "timestamp"), on_error="drop").filter(F.col("dt").isNotNull())
     zones = load_stored_model(spark, data_dir, model_id).assign(rides, cid="cid")
-    late = arrived > F.col("dt") + F.expr("INTERVAL 1 HOUR")
+    late = utc_wall_clock("timestamp") > F.col("dt") + F.expr("INTERVAL 1 HOUR")
     return (zones.withColumn("late", late).groupBy("cid", *place).agg(F.max("late").alias("late"))
             .groupBy("cid").agg(F.count("*").alias("messages"), F.count_if("late").alias("late"))
             .filter(F.col("cid").isNotNull())
             .withColumn("late_share", F.col("late") / F.col("messages")))
 
 
+def rebuild_score_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every decoded ride with its zone under the model in force when its message arrived.
+
+    That is the model saved last by then, the greatest id among those saved at one
+    instant. Older messages have no model; rides without a position have no zone.
+    Models are few, so both lookups are literals in one pass over the messages.
+    """
+    centres = zone_centres(spark, data_dir)
+    saved = centres.groupBy("model_id").agg(F.max(F.unix_micros("saved_at")).alias("at")).collect()
+    at = F.unix_micros("timestamp")
+    in_force = F.lit(None).cast("string")
+    for model in sorted(saved, key=lambda m: (m["at"], m["model_id"])):
+        in_force = F.when(at >= model["at"], F.lit(model["model_id"])).otherwise(in_force)
+    messages = spread_small(ride_messages(spark, data_dir).select("partition", "offset", "value", in_force.alias("model_id")))
+    rides = codec.decode_messages(messages, keep=("partition", "offset", "model_id"), on_error="drop")
+    models = {m: z.centres for m, z in ZoneModel.all_from_table(centres).items()}
+    out = _target(spark, target, "score-history")
+    sinks.write_table(with_nearest_per_group(rides, "model_id", models).select(
+        "partition", "offset", "pos", "dt", "lat", "lon", "base", "model_id", "cid"), out)
+    return spark.read.parquet(out)
+
+
 def publish(messages: DataFrame, target: str, fmt: str = "parquet",
             options: dict | None = None, source: str | None = None) -> DataFrame:
     """Write ``key, value`` messages to ``target`` and return this run's as read back.

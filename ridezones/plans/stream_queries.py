@@ -10,10 +10,12 @@ under the session's shared checkpoint folder unless ``work_dir`` is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridezones.plans.zone_queries import load_stored_model
-from ridezones.schema import DEFAULT_MODEL_ID
+from ridezones.schema import DEFAULT_MODEL_ID, RIDE_SCHEMA
 from ridezones.session import scratch_path
+from ridezones.sources.sinks import output_files
 from ridezones.sources.tables import pickups, table_glob
 from ridezones.streaming import jobs
 from ridezones.streaming.jobs import StreamSource
@@ -64,17 +66,50 @@ def stream_zone_hour_counts(spark: SparkSession, data_dir: str, work_dir: str |
     return _zone_counts(spark, data_dir, work_dir, by_hour=True)
 
 
+def stream_publish_in_time_order(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                 model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Scored rides as published, in ride-time order within each trigger.
+
+    ``batch`` names the trigger and ``seq`` the ride's place in its order.
+    """
+    work = _work(spark, work_dir, "stream-in-order")
+    model = load_stored_model(spark, data_dir, model_id)
+    jobs.run_score(spark, message_table_source(data_dir), model, f"{work}/scored", f"{work}/quarantine",
+                   f"{work}/published", f"{work}/checkpoint", in_time_order=True)
+    return (spark.read.schema(jobs.ORDERED_SCHEMA).parquet(f"{work}/scored")
+            .select(F.col(jobs.BATCH_COLUMN).alias("batch"), "seq", *jobs.ENRICHED))
+
+
+def stream_zone_window_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                              model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Rides per zone in 15-minute windows of ride time, without rides over a day late."""
+    work = _work(spark, work_dir, "stream-window-counts")
+    model = load_stored_model(spark, data_dir, model_id)
+    jobs.run_window_counts(spark, message_table_source(data_dir), model, f"{work}/counts", f"{work}/checkpoint")
+    return jobs.window_counts(spark, f"{work}/counts")
+
+
+def stream_ride_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every distinct ride of the message feed once; undecodable messages go to quarantine."""
+    work = _work(spark, work_dir, "stream-ride-table")
+    jobs.run_ride_table(spark, message_table_source(data_dir), f"{work}/rides", f"{work}/quarantine", f"{work}/checkpoint")
+    return jobs.read_batches(spark, f"{work}/rides", RIDE_SCHEMA)
+
+
 def publish_then_score(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                        model_id: str = DEFAULT_MODEL_ID, min_files: int = 3) -> DataFrame:
     """Publish pickups as message files, score them as a stream, then restart.
 
     The stream reads one file per trigger. The second start on the same
-    checkpoint finds every file already done and adds nothing.
+    checkpoint finds every file already done and adds nothing. So does a later
+    run into the same ``work_dir``: messages published there are not written again.
     """
     work = _work(spark, work_dir, "publish-then-score")
     model = load_stored_model(spark, data_dir, model_id)
     rides = pickups(spark, data_dir).select("dt", "lat", "lon", "base")
-    jobs.publish_as_files(rides, f"{work}/messages", min_files=min_files)
+    # The stream starts only once all messages are published, so its checkpoint shows that they are.
+    if not output_files(spark, f"{work}/checkpoint"):
+        jobs.publish_as_files(rides, f"{work}/messages", min_files=min_files)
     source = StreamSource(f"{work}/messages", "parquet", None, 1)
     for _ in range(2):
         jobs.run_score(spark, source, model, f"{work}/scored", f"{work}/quarantine",
