@@ -10,15 +10,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def squared_distance(lat, lon, clat, clon) -> Column:
-    """(lat - clat)^2 + (lon - clon)^2, written with products so that every
-    engine rounds it the same way."""
-    lat, lon = _col(lat), _col(lon)
-    clat = clat if isinstance(clat, Column) else F.lit(float(clat))
-    clon = clon if isinstance(clon, Column) else F.lit(float(clon))
-    return (lat - clat) * (lat - clat) + (lon - clon) * (lon - clon)
-
-
 def has_position(lat="lat", lon="lon") -> Column:
     """True when both coordinates are present and not NaN."""
     lat, lon = _col(lat), _col(lon)

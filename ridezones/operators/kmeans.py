@@ -19,24 +19,24 @@ rows) reach the driver between rounds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridezones.functions.geometry import has_position
 from ridezones.sources.tables import spread_small
-from ridezones.operators.zones import (MAX_CENTRES, ZoneModel, with_nearest_per_group,
-                                       with_nearest_per_model)
+from ridezones.operators.ordering import earliest_per_group
+from ridezones.operators.zones import ZoneModel, with_nearest_per_group, with_nearest_per_model
 
 # Exact sums: 12 decimals keep every 6-decimal coordinate exact, and the 26
 # integer digits leave room for any coordinate sum a real table can reach.
 _SUM_TYPE = "decimal(38,12)"
 
-# Most fits run together (groups, or values of k) and so most centre lists
-# held on the driver at once.
-MAX_FITS = 1024
+# About so many groups are fitted together; more are fitted in turns.
+FITS_AT_ONCE = 1024
 
 # Parameters of the standard zone fit: 10 zones, 10 iterations, k-means|| with 2 steps.
 MLLIB_K = 10
@@ -68,16 +68,12 @@ def mllib_zone_model(model) -> ZoneModel:
     return ZoneModel.from_points([(float(c[0]), float(c[1])) for c in model.clusterCenters()])
 
 
-def _first_points(points: DataFrame, k: int, group: str | None) -> dict:
-    """Per group, (lat, lon) of the points with the k smallest distinct trip ids."""
-    w = Window.partitionBy(group).orderBy("trip_id") if group else Window.orderBy("trip_id")
-    ranked = (points.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= k)
-              .dropDuplicates([group, "_r"] if group else ["_r"]))
+def _first_points(points: DataFrame, k: int, group: str) -> dict:
+    """Per group, (cid, lat, lon) of the points with the k smallest distinct trip ids."""
     out: dict = {}
-    rows = ranked.select(F.col(group) if group else F.lit(0).alias("_g"), "_r", "lat", "lon").collect()
-    for row in rows:
-        g = row[0]
-        out.setdefault(g, []).append((int(row["_r"]) - 1, float(row["lat"]), float(row["lon"])))
+    first = earliest_per_group(points, group, k, [F.col("trip_id").asc()], "_r")
+    for row in first.select(F.col(group).alias("_g"), "_r", "lat", "lon").collect():
+        out.setdefault(row["_g"], []).append((int(row["_r"]) - 1, float(row["lat"]), float(row["lon"])))
     return {g: sorted(v) for g, v in out.items()}
 
 
@@ -117,9 +113,11 @@ def _prepared(points: DataFrame, cols: list[str]) -> DataFrame:
 
     Input read as fewer partitions than the cluster has cores (one small
     file, say) is spread round-robin once, so every round uses every core;
-    larger input keeps its partitioning and is not shuffled.
+    larger input keeps its partitioning and is not shuffled. Infinite
+    coordinates have no mean and are left out, as missing ones are.
     """
-    return spread_small(points.filter(has_position()).select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    finite = (F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf"))
+    return spread_small(points.filter(has_position() & finite).select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _result(spark, centres: dict, counts: dict, group_type: str | None) -> DataFrame:
@@ -147,23 +145,27 @@ def fit_repeatable_grouped(points: DataFrame, group: str, k: int = 10, rounds: i
     """:func:`fit_repeatable` for each value of ``group`` separately, in one pass per round.
 
     Each point only meets its own group's centres, so a round costs one scan
-    whatever the number of groups.
+    whatever the number of groups. Past ``FITS_AT_ONCE`` groups, hashed shares of
+    them are fitted one after the other. Rows without a group are left out.
     """
-    if k < 1 or k > MAX_CENTRES:
-        raise ValueError(f"k must be between 1 and {MAX_CENTRES}")
+    if k < 1:
+        raise ValueError("k must be at least 1")
     spark = points.sparkSession
     group_type = dict(points.dtypes)[group]
-    pts = _prepared(points, [group, "trip_id", "lat", "lon"])
-    try:
-        start = _first_points(pts, k, group)
-        if len(start) > MAX_FITS:
-            raise ValueError(f"more than {MAX_FITS} groups to fit; fit them in batches of groups")
+    pts = _prepared(points.filter(F.col(group).isNotNull()), [group, "trip_id", "lat", "lon"])
 
-        def assign(p, centres):
-            labelled = with_nearest_per_group(p, group, centres, cid="cid")
-            return labelled.select(F.col(group).alias("_g"), "cid", "lat", "lon")
+    def assign(p, centres):
+        labelled = with_nearest_per_group(p, group, centres, cid="cid")
+        return labelled.select(F.col(group).alias("_g"), "cid", "lat", "lon")
 
-        centres, counts = _lloyd(pts, start, rounds, assign)
+    centres, counts = {}, {}
+    try:
+        turns = max(1, math.ceil(pts.select(group).distinct().count() / FITS_AT_ONCE))
+        for turn in range(turns):
+            share = pts if turns == 1 else pts.filter(F.pmod(F.xxhash64(group), F.lit(turns)) == turn)
+            fitted, sizes = _lloyd(share, _first_points(share, k, group), rounds, assign)
+            centres |= fitted
+            counts |= sizes
     finally:
         pts.unpersist()
     return _result(spark, centres, counts, group_type).withColumnRenamed("_g", group)
@@ -194,12 +196,12 @@ def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFra
     of its model.
     """
     ks = sorted(set(int(k) for k in ks))
-    if not ks or ks[0] < 1 or ks[-1] > MAX_CENTRES:
-        raise ValueError(f"each k must be between 1 and {MAX_CENTRES}")
+    if not ks or ks[0] < 1:
+        raise ValueError("each k must be at least 1")
     spark = points.sparkSession
     pts = _prepared(points, ["trip_id", "lat", "lon"])
     try:
-        first = _first_points(pts, ks[-1], None).get(0, [])
+        first = _first_points(pts.withColumn("_one", F.lit(0)), ks[-1], "_one").get(0, [])
         start = {k: first[:k] for k in ks}
 
         def assign(p, centres):
@@ -217,17 +219,9 @@ def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFra
 
 
 def models_of(fitted: DataFrame, group: str | None = None) -> dict:
-    """Fitted centre rows as zone models, keyed by group value.
-
-    At most ``MAX_FITS`` fits of at most ``MAX_CENTRES`` centres are brought to
-    the driver; a larger result is refused rather than cut.
-    """
-    bound = MAX_CENTRES * MAX_FITS
-    rows = fitted.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"more than {bound} fitted centres")
+    """Fitted centre rows as zone models, keyed by group value."""
     out: dict = {}
-    for r in rows:
+    for r in fitted.collect():
         g = r[group] if group else None
         out.setdefault(g, []).append((r["cid"], r["clat"], r["clon"]))
     return {g: ZoneModel.from_centres(cs) for g, cs in out.items()}

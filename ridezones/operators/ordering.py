@@ -62,12 +62,18 @@ def earliest(df: DataFrame, n: int, order: list[Column], seq: str = "seq") -> Da
 
 def earliest_per_group(df: DataFrame, group: str, n: int, order: list[Column],
                        rank: str = "rank") -> DataFrame:
-    """The first ``n`` distinct rows of each group in ``order``.
+    """The first ``n`` distinct rows of each group in ``order``, whatever ``n`` is.
 
-    ``dense_rank() <= n`` lets Spark keep at most ``n`` ranks per group in each
-    task before the shuffle, so a group with a third of all rows sends only a
-    handful of them. Copies of a row share a rank and are then dropped.
+    Ranked twice: among the rows of some of the input's partitions, then among the
+    first ``n`` of each of those. So a group with a third of all rows is spread
+    over tasks, and the task that ranks it last reads ``n`` rows for each of the
+    session's shuffle partitions at most. Copies of a row share a rank and are
+    dropped each time.
     """
-    w = Window.partitionBy(group).orderBy(*order)
-    ranked = df.withColumn(rank, F.dense_rank().over(w)).filter(F.col(rank) <= n)
-    return ranked.dropDuplicates([group, rank])
+    def first(rows: DataFrame, keys: list[str]) -> DataFrame:
+        ranked = rows.withColumn(rank, F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order)))
+        return ranked.filter(F.col(rank) <= n).dropDuplicates([*keys, rank])
+
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    some = first(df.withColumn("_part", F.spark_partition_id() % parts), [group, "_part"])
+    return first(some.drop("_part", rank), [group])

@@ -5,8 +5,8 @@ A zone model is a short list of centres ``(cid, clat, clon)``; ``cid`` is the
 squared distance in raw degrees, the lowest ``cid`` on a tie; a ride without a
 usable position (null or NaN coordinate) belongs to none.
 
-The centres are loaded to the driver once, checked against a size bound, and
-written into the plan as literals. Assignment is then a plain projection: no
+The centres are loaded to the driver once and written into the plan as
+literals, some 20 bytes each, whatever their number. Assignment is then a plain projection: no
 join, no shuffle, and it runs inside whole-stage code generation. It works the
 same on batch and streaming DataFrames.
 """
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridezones.functions.geometry import has_position, squared_distance
+from ridezones.functions.geometry import has_position
 from ridezones.schema import CENTRE_SCHEMA
 
 # Models up to this many centres get an unrolled distance expression (compiled,
@@ -30,41 +30,14 @@ from ridezones.schema import CENTRE_SCHEMA
 # which keeps the generated code small.
 UNROLL_LIMIT = 64
 
-# Largest model that is inlined into the plan. Zone models hold tens of
-# centres; the bound keeps the generated expression and the driver copy small.
-MAX_CENTRES = 2048
+# A centre table of up to this many rows is broadcast to a join.
+BROADCAST_CENTRES = 2048
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _candidates(lat: Column, lon: Column, centres: Sequence[tuple[int, float, float]]) -> list[Column]:
-    return [F.struct(squared_distance(lat, lon, clat, clon).alias("d2"),
-                     F.lit(int(cid)).alias("cid"))
-            for cid, clat, clon in centres]
-
-
-def nearest(lat, lon, centres: Sequence[tuple[int, float, float]]) -> Column:
-    """``struct<d2: double, cid: int>`` of the nearest centre, or null.
-
-    Structs order by ``d2`` first and ``cid`` second, so the minimum is the
-    nearest centre with the lowest id among equals.
-    """
-    lat, lon = _col(lat), _col(lon)
-    if not centres:
-        return F.lit(None).cast("struct<d2:double,cid:int>")
-    if len(centres) > UNROLL_LIMIT:
-        listed = F.array(*[F.struct(F.lit(float(c[1])).alias("clat"), F.lit(float(c[2])).alias("clon"),
-                                    F.lit(int(c[0])).alias("cid")) for c in centres])
-        best = F.array_min(F.transform(listed, lambda c: F.struct(
-            squared_distance(lat, lon, c["clat"], c["clon"]).alias("d2"), c["cid"].alias("cid"))))
-        return F.when(has_position(lat, lon), best)
-    cands = _candidates(lat, lon, centres)
-    best = cands[0] if len(cands) == 1 else F.array_min(F.array(*cands))
-    return F.when(has_position(lat, lon), best)
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -98,6 +71,11 @@ def _model_sql(centres: Sequence[tuple[int, float, float]]) -> str:
     if not centres:
         return ("named_struct('clat', CAST(array() AS array<double>), 'clon', CAST(array() AS array<double>), "
                 "'ids', CAST(array() AS array<int>))")
+    if len(centres) > UNROLL_LIMIT:
+        # One text for each list instead of one parsed literal per number; the optimizer reads it once.
+        clat, clon, ids = (f"CAST(split('{','.join(str(c[i]) for c in centres)}', ',') AS array<{t}>)"
+                           for i, t in ((1, "double"), (2, "double"), (0, "int")))
+        return f"named_struct('clat', {clat}, 'clon', {clon}, 'ids', {ids})"
     clat = ", ".join(_sql_double(c[1]) for c in centres)
     clon = ", ".join(_sql_double(c[2]) for c in centres)
     ids = ", ".join(str(int(c[0])) for c in centres)
@@ -117,8 +95,7 @@ def centre_arrays(centres: Sequence[tuple[int, float, float]]) -> Column:
 def _distance_array(lat: str, lon: str, model: str, width: int) -> Column:
     """Squared distances from a point to each centre of ``model`` (null past its end).
 
-    Written as SQL text: one parse builds the whole expression. The
-    arithmetic is the same as :func:`~ridezones.functions.geometry.squared_distance`.
+    Written as SQL text: one parse builds the whole expression.
     """
     la, lo, m = _quoted(lat), _quoted(lon), _quoted(model)
     if width == 0:
@@ -259,14 +236,10 @@ def with_nearest_two(df: DataFrame, centres: Sequence[tuple[int, float, float]],
 
 @dataclass(frozen=True)
 class ZoneModel:
-    """Zone centres in cid order. Small by construction (see ``MAX_CENTRES``)."""
+    """Zone centres in cid order."""
 
     centres: tuple[tuple[int, float, float], ...]
 
-    def __post_init__(self):
-        if len(self.centres) > MAX_CENTRES:
-            raise ValueError(f"a zone model holds at most {MAX_CENTRES} centres, got {len(self.centres)}")
-
     @property
     def k(self) -> int:
         return len(self.centres)
@@ -286,13 +259,10 @@ class ZoneModel:
         """Load the centres of one model from a centre table.
 
         The table has ``cid, clat, clon`` and, when ``model_id`` is given, a
-        ``model_id`` column to select on. The row count is checked before the
-        centres are brought to the driver.
+        ``model_id`` column to select on.
         """
         df = centres if model_id is None else centres.filter(F.col("model_id") == model_id)
-        rows = df.select("cid", "clat", "clon").limit(MAX_CENTRES + 1).collect()
-        if len(rows) > MAX_CENTRES:
-            raise ValueError(f"model {model_id!r} has more than {MAX_CENTRES} centres")
+        rows = df.select("cid", "clat", "clon").collect()
         if model_id is not None and not rows:
             raise ValueError(f"no centres for model {model_id!r}")
         cids = [r["cid"] for r in rows]
@@ -301,21 +271,11 @@ class ZoneModel:
         return ZoneModel.from_centres((r["cid"], r["clat"], r["clon"]) for r in rows)
 
     @staticmethod
-    def all_from_table(centres: DataFrame, max_models: int = 1024) -> dict:
-        """Every model of a centre table with a ``model_id`` column, read in one pass.
-
-        At most ``max_models`` models of at most ``MAX_CENTRES`` centres each
-        are brought to the driver; a larger table is refused.
-        """
-        limit = max_models * MAX_CENTRES
-        rows = centres.select("model_id", "cid", "clat", "clon").limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"centre table holds more than {limit} rows")
+    def all_from_table(centres: DataFrame) -> dict:
+        """Every model of a centre table with a ``model_id`` column, read in one pass."""
         by_model: dict = {}
-        for r in rows:
+        for r in centres.select("model_id", "cid", "clat", "clon").collect():
             by_model.setdefault(r["model_id"], []).append((r["cid"], r["clat"], r["clon"]))
-        if len(by_model) > max_models:
-            raise ValueError(f"centre table holds more than {max_models} models")
         return {m: ZoneModel.from_centres(cs) for m, cs in by_model.items()}
 
     def assign(self, df: DataFrame, cid: str = "cid", d2: str | None = None,
@@ -334,17 +294,6 @@ class ZoneModel:
         """
         return self.assign(rides.filter(has_position()), cid, centre=("clat", "clon"))
 
-    def nearest(self, lat="lat", lon="lon") -> Column:
-        return nearest(lat, lon, self.centres)
-
-    def predict(self, lat="lat", lon="lon") -> Column:
-        """The nearest cid, null without a usable position, as one column expression.
-
-        Handy inside a ``select`` for models of a few centres; for larger
-        models :meth:`assign` is faster, as it projects each distance once.
-        """
-        return self.nearest(lat, lon)["cid"]
-
     def centre_lat(self, cid="cid") -> Column:
         """The latitude of a centre, looked up by cid from the literal model."""
         return self._lookup(cid, 1)
@@ -370,7 +319,7 @@ def assign_zone(df: DataFrame, model: ZoneModel, out: str = "prediction",
     return model.assign(df, cid=out, lat=lat, lon=lon)
 
 
-def join_centres(labelled: DataFrame, centres: DataFrame, max_rows: int = MAX_CENTRES) -> DataFrame:
+def join_centres(labelled: DataFrame, centres: DataFrame, max_rows: int = BROADCAST_CENTRES) -> DataFrame:
     """Inner equi-join on ``cid`` with a centre table, broadcast after a size check.
 
     ``cid`` comes first, as in the labelled-ride layout. The centre table is

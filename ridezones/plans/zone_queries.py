@@ -15,7 +15,7 @@ from ridezones.functions.geometry import has_position
 from ridezones.operators import ordering, reports
 from ridezones.operators.features import feature_array
 from ridezones.operators.split import hash_part, label_hash_split, label_random_split
-from ridezones.operators.zones import ZoneModel, nearest, with_nearest_per_model, with_nearest_two
+from ridezones.operators.zones import ZoneModel, with_nearest_per_model, with_nearest_two
 from ridezones.schema import DEFAULT_MODEL_ID
 from ridezones.sources.tables import pickups, zone_centres
 
@@ -194,9 +194,9 @@ def zone_centre_drift(spark: SparkSession, data_dir: str, model_a: str = "zones-
                       model_b: str = "zones-2024-06") -> DataFrame:
     """For each centre of the newer model, the nearest older centre and the distance."""
     older = load_stored_model(spark, data_dir, model_a)
-    near = nearest("clat", "clon", older.centres)
-    return (zone_centres(spark, data_dir).filter(F.col("model_id") == model_b)
-            .select("cid", near["cid"].alias("old_cid"), F.sqrt(near["d2"]).alias("shift")))
+    newer = zone_centres(spark, data_dir).filter(F.col("model_id") == model_b).select("cid", "clat", "clon")
+    return (older.assign(newer, cid="old_cid", d2="d2", lat="clat", lon="clon")
+            .select("cid", "old_cid", F.sqrt("d2").alias("shift")))
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,25 +147,23 @@ def test_nearest_two_with_equal_centres(spark):
     assert margins[1] == 0.0 and margins[2] == 0.0 and margins[3] > 0
 
 
-def test_large_model_paths_match_numpy(spark):
-    from ridezones.operators.zones import UNROLL_LIMIT, with_nearest_two
+@pytest.mark.parametrize("k", [65, 2049])
+def test_large_model_paths_match_numpy(spark, k):
+    from ridezones.operators.zones import with_nearest_two
 
     d = data_dir("sf0.01")
     rng = np.random.default_rng(7)
-    # A made-up model with more centres than the unrolled expression takes.
-    k = UNROLL_LIMIT + 36
+    # Made-up models with more centres than the unrolled expression takes.
     centres = [(i, float(40.55 + 0.4 * a), float(-74.2 + 0.5 * b)) for i, (a, b) in enumerate(rng.random((k, 2)))]
     model = ZoneModel.from_centres(centres)
     rides = fj.positioned_pickups(spark, d).select("trip_id", "lat", "lon")
     pdf = brute.positioned(brute.table(d, "pickups"))
     want_cid, want_d2 = brute.nearest(pdf.lat.to_numpy(), pdf.lon.to_numpy(), centres)
     want = sorted(zip(pdf.trip_id, want_cid.tolist()))
-    by_column = sorted((r["trip_id"], r["cid"]) for r in rides.select("trip_id", model.predict().alias("cid")).collect())
-    by_arrays = sorted((r["trip_id"], r["cid"]) for r in model.assign(rides).select("trip_id", "cid").collect())
-    assert by_column == want and by_arrays == want
+    assert sorted((r["trip_id"], r["cid"]) for r in model.assign(rides).select("trip_id", "cid").collect()) == want
     scored = model.score(rides).select("cid", "clat", "clon").collect()
     assert all((r["cid"], r["clat"], r["clon"]) == centres[r["cid"]] for r in scored)
-    looked_up = rides.limit(50).select(model.predict().alias("cid")).select(
+    looked_up = model.assign(rides.limit(50)).select(
         "cid", model.centre_lat().alias("clat")).collect()
     assert all(r["clat"] == centres[r["cid"]][1] for r in looked_up)
     two = with_nearest_two(rides, centres).select("cid", "d2", "cid2", "d2_2").collect()
@@ -183,3 +181,38 @@ def test_fit_zones_mllib_cost_is_the_cost_of_its_centres(spark):
         assert got[part]["cost"] >= 0 and _close(got[part]["mean_cost"], got[part]["cost"] / got[part]["points"])
     fitted = fj.fit_zones(spark, d).collect()
     assert sum(r["points"] for r in fitted) == got["train"]["points"]
+
+
+def test_a_fit_with_over_a_thousand_centres(spark):
+    d = data_dir("sf0.01")
+    train = fj.training_points(spark, d).select("trip_id", "lat", "lon")
+    got = [tuple(r) for r in kmeans.fit_repeatable(train, 1001, 2).collect()]
+    _assert_centres(got, brute.lloyd(_training(d), 1001, 2))
+
+
+def test_more_groups_than_are_fitted_at_once(spark):
+    # Made-up points: two near each other in each of 1,025 groups, and one without a group.
+    points = spark.range(2050).selectExpr("id AS trip_id", "id DIV 2 AS g", "double(id) AS lat", "0D AS lon").union(
+        spark.sql("SELECT 5000L, CAST(NULL AS BIGINT), 1D, 1D"))
+    got = {r["g"]: (r["cid"], r["clat"], r["points"]) for r in kmeans.fit_repeatable_grouped(points, "g", 1, 1).collect()}
+    assert got == {g: (0, 2 * g + 0.5, 2) for g in range(1025)}
+
+
+def test_infinite_positions_are_left_out_of_the_fit(spark):
+    out = kmeans.fit_repeatable(_points(spark, [(0, 0), (float("inf"), 1), (2, 0)]), k=1).collect()
+    assert [(r["clat"], r["clon"], r["points"]) for r in out] == [(1.0, 0.0, 2)]
+
+
+@pytest.mark.parametrize("n", [3, 1001])
+def test_first_rides_of_a_group_that_holds_most_rows(spark, n):
+    from ridezones.operators.ordering import earliest_per_group, time_order
+
+    # Made-up rides: nine tenths in one group, every ride twice.
+    rides = spark.range(0, 6000, 1, 16).selectExpr("id DIV 2 AS trip_id", "IF(id DIV 2 % 10 = 0, 1, 0) AS g",
+                                                   "IF(id < 4, NULL, TIMESTAMP_NTZ'2024-05-01' + make_dt_interval(0, 0, 0, (id DIV 2) % 100)) AS dt")
+    first = earliest_per_group(rides, "g", n, time_order())
+    got = sorted((r["g"], r["rank"], r["trip_id"]) for r in first.collect())
+    ids = {g: sorted((i for i in range(3000) if (i % 10 == 0) == (g == 1)), key=lambda i: (i >= 2, i % 100 if i >= 2 else 0, i)) for g in (0, 1)}
+    assert got == [(g, r + 1, i) for g in (0, 1) for r, i in enumerate(ids[g][:n])]
+    # The last window reads rows that a first one has already cut to n a part.
+    assert first._jdf.queryExecution().optimizedPlan().toString().count("- Window [") == 2

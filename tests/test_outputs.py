@@ -63,7 +63,7 @@ def test_saved_model_predicts_like_the_original(spark, scratch):
     loaded = models.load_model(spark, f"{scratch}/model")
     assert loaded == original
     rides = zq.pickups(spark, d)
-    diff = rides.select(original.predict().alias("a"), loaded.predict().alias("b")).filter("a <=> b").count()
+    diff = loaded.assign(original.assign(rides, cid="a"), cid="b").filter("a <=> b").count()
     assert diff == rides.count()
 
 
