@@ -1,6 +1,7 @@
 """Streaming jobs: the stream's final result equals the batch result, and restarts add nothing."""
 
 import collections
+import json
 
 import duckdb
 import numpy as np
@@ -15,7 +16,7 @@ from ridezones.streaming.jobs import StreamSource
 from tests import brute
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_dir
-from tests.reference_codec import decode_value
+from tests.reference_codec import decode_value, number_text
 
 
 def _n(row):
@@ -55,7 +56,12 @@ def test_stream_score_equals_batch(spark, scratch):
     assert got.columns == ["cid", "dt", "lat", "lon", "base", "clat", "clon"]
     assert collections.Counter(_n(r) for r in got.collect()) == collections.Counter(_n(r) for r in _scored(d))
     published = spark.read.parquet(f"{scratch}/published").select("value").collect()
-    assert len(published) == got.count()
+    sent = collections.Counter(tuple(json.loads(r["value"])["record"].split(",")[4:]) for r in published)
+    assert sent == collections.Counter((str(r[0]), number_text(r[5]), number_text(r[6])) for r in _scored(d))
+    errors = collections.Counter(r[-1] for r in _decoded_rides(d) if r[-1] is not None)
+    assert collections.Counter(r["error"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == errors
+    again = sq.stream_score(spark, d, work_dir=scratch)
+    assert again.count() == len(published) == spark.read.parquet(f"{scratch}/published").count()
 
 
 def test_stream_zone_counts_equal_batch_and_restart_counts_nothing_twice(spark, scratch):
@@ -83,6 +89,7 @@ def test_publish_then_score_matches_sql_over_several_batches(spark, scratch):
     assert len(spark.read.parquet(f"{scratch}/messages").inputFiles()) >= 3
     batches = [p for p in spark.read.parquet(f"{scratch}/scored").inputFiles()]
     assert len({b.split("batch_id=")[1].split("/")[0] for b in batches}) >= 3
+    assert sq.publish_then_score(spark, d, work_dir=scratch).count() == len(want)
 
 
 def test_file_stream_reads_one_file_per_trigger(spark, scratch):
