@@ -17,7 +17,7 @@ from ridezones.llm.rows import read_table, store
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is under one half."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.toxicity(docs, model, docs.columns).where("score < 0.5").select(*docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +30,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents with nothing left go.
     """
-    others = [c for c in docs.columns if c != "text"]
-    left = repeats.remove_repeats(docs, length=250, gram=64, carry=tuple(c for c in others if c != "doc_id"), keep_text=True)
-    return (left.where("n_removed < n_bytes or n_bytes = 0").withColumnRenamed("kept_text", "text")
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    # Other columns travel under names that the operator's own cannot clash with.
+    carried = {c: f"_carried_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    left = repeats.remove_repeats(docs.withColumnsRenamed(carried), length=250, gram=64, carry=tuple(carried.values()), keep_text=True)
+    made = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"),
+            "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)}
+    return left.where("n_removed < n_bytes or n_bytes = 0").select(
+        *[made.get(c, F.col(carried.get(c, c))).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

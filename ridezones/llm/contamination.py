@@ -8,7 +8,7 @@ diagonals; only bands that reach the bound are aligned, within the band.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridezones.llm.rows import slices
+from ridezones.llm.rows import keep_texts, slices
 
 Q = 8  # bytes; a q-gram is one 64-bit number
 FILTER_BITS = 22
@@ -130,7 +130,7 @@ class Items:
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple]]:
     """The distinct items in blocks of at most ``ITEM_BYTES`` (or one item)."""
-    rows = (benchmark.where(F.length(text_col) >= Q).select(item_col, text_col).distinct().orderBy(item_col, text_col))
+    rows = (benchmark.where(F.octet_length(text_col) >= Q).select(item_col, text_col).distinct().orderBy(item_col, text_col))
     block, size = [], 0
     for item, text in rows.toLocalIterator():
         if block and size + len(text) > ITEM_BYTES:
@@ -155,7 +155,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     """
     schema = T.StructType([docs.schema[id_col], benchmark.schema[item_col], T.StructField("start_byte", T.LongType()),
                            T.StructField("end_byte", T.LongType()), T.StructField("edits", T.IntegerType())])
-    rows = docs.where(F.length(text_col) >= Q).select(id_col, F.col(text_col).cast("string").alias("_text"))
+    rows = docs.where(F.octet_length(text_col) >= Q).select(id_col, F.col(text_col).cast("string").alias("_text"))
     found = None
     for block in _blocks(benchmark, item_col, item_text_col):
         def run(batches: Iterator[pa.RecordBatch], block: list[tuple] = block) -> Iterator[pa.RecordBatch]:
@@ -174,7 +174,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
-    hit = leaks(docs, benchmark, id_col, text_col, **options).select(F.col(id_col).alias("_hit")).distinct()
-    return docs.join(hit, docs[id_col].eqNullSafe(hit["_hit"]), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                  item_text_col: str = "text", edit_rate: float = 0.08) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, as :func:`leaks` finds them.
+
+    Every row is judged by its own text, whatever its id; null and short texts stay.
+    """
+    for block in _blocks(benchmark, item_col, item_text_col):
+        def clean(block: list[tuple] = block) -> Callable[[str | None], bool]:
+            items = Items(block, edit_rate)
+            return lambda text: not text or not items.search(text.encode().lower())
+        docs = keep_texts(docs, text_col, clean)
+    return docs

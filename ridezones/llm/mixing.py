@@ -5,13 +5,14 @@ The whole part is taken as it is; the fraction is an inclusion probability. The
 cube method moves three probabilities at a time along the direction that leaves
 both the expected words and the expected number of documents unchanged, until one
 of them is 0 or 1. At most two documents per group stay undecided; these are
-gathered by source, balanced again, and the last two land where the words come
-nearest to the target.
+gathered into fewer groups and balanced again, until a source has one group and
+its last two documents land where the words come nearest to the target.
 """
 
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -113,9 +114,17 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     spread = (rows.join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("s")
               .withColumn("whole", F.floor(F.col("times") + 1e-9))
               .withColumn("p", F.greatest(F.lit(0.0), F.col("times") - F.col("whole")))
-              .withColumn("tie", tie).withColumn("part", F.pmod("tie", "n_groups")).drop("n_groups", "times"))
-    flown = store(_balance(spread, ["source", "part"], land=False), "balanced")
-    landed = _balance(flown.where("p > 0 and p < 1"), ["source"], land=True)
-    return flown.where("p = 0 or p = 1").unionByName(landed).select(
+              .withColumn("tie", tie).drop("times"))
+    groups = max((-(-n // GROUP_ROWS) for _, n in totals.values()), default=1)
+    decided = []
+    while groups > 1:
+        flown = store(_balance(spread.withColumn("part", F.pmod("tie", "n_groups")), ["source", "part"], land=False)
+                      .drop("part"), "balanced")
+        decided.append(flown.where("p = 0 or p = 1"))
+        # Two undecided documents a group remain at most.
+        spread = flown.where("p > 0 and p < 1").withColumn("n_groups", F.ceil(2 * F.col("n_groups") / GROUP_ROWS))
+        groups = -(-2 * groups // GROUP_ROWS)
+    landed = _balance(spread, ["source"], land=True)
+    return reduce(DataFrame.unionByName, decided, landed).select(
         F.col("id").alias(id_col), "size", "source_size", "target",
         (F.col("size") * (F.col("whole") + F.col("p"))).cast("long").alias("taken"))

@@ -69,6 +69,23 @@ def per_text(docs: DataFrame, carry: list[str], text_col: str, fields: list[T.St
     return docs.select(*carry, F.col(text_col).cast("string").alias("_text")).mapInArrow(run, schema)
 
 
+def keep_texts(docs: DataFrame, text_col: str, make: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
+    """The rows of ``docs`` whose text passes a test, with all their columns.
+
+    ``make()`` runs once per task and returns the test. Each row is judged where
+    it lies: nothing is shuffled, and ids may be null or repeat.
+    """
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = make()
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array([passes(t.as_py()) for t in part.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def slices(batch: pa.RecordBatch, rows: int = 1024) -> Iterator[pa.RecordBatch]:
     """The batch in parts of at most ``rows`` rows, to bound a task's memory."""
     for start in range(0, batch.num_rows, rows):

@@ -163,6 +163,17 @@ def links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     return parts.mapInArrow(run, "a long, b long")
 
 
+def _components(prints: DataFrame, id_col: str, max_bits: int) -> DataFrame:
+    """``(fp, component, component_id)`` for every distinct fingerprint of ``prints``."""
+    firsts = store(prints.groupBy("fp").agg(F.min(id_col).alias("first")), "distinct-fingerprints")
+    groups = connected_components(links(firsts.select("fp"), max_bits))
+    placed = firsts.join(groups, firsts["fp"] == groups["node"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component"))
+    placed = store(placed, "placed-fingerprints")
+    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    return placed.join(smallest, "component").select("fp", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Each document's fingerprint and near-duplicate group.
@@ -173,21 +184,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     gives no rows; null ids never name a group that has another id.
     """
     prints = store(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    firsts = store(prints.groupBy("fp").agg(F.min(id_col).alias("first")), "distinct-fingerprints")
-    groups = connected_components(links(firsts.select("fp"), max_bits))
-    placed = firsts.join(groups, firsts["fp"] == groups["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component"))
-    placed = store(placed, "placed-fingerprints")
-    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = placed.join(smallest, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select(
+    return prints.join(_components(prints, id_col, max_bits), "fp").select(
         id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose id names their group: one document of each group."""
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    firsts = groups.select(F.col("component_id").alias("_first")).distinct()
-    return (docs.join(firsts, docs[id_col].eqNullSafe(firsts["_first"]), "left_semi")
-            .dropDuplicates([id_col]))
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest id.
+
+    Rows are told apart by id and text, so those with a null or a repeated id but
+    another text are judged one by one. A null id is kept only if its group has no other.
+    """
+    key = F.xxhash64(text_col)
+    rows = docs.select(F.col(id_col).alias("id"), key.alias("text_key"), F.col(text_col).alias("text"))
+    prints = store(per_text(rows, ["id", "text_key"], "text", [T.StructField("fp", T.LongType())],
+                            lambda: lambda texts: [[fingerprint(t, shingle) for t in texts.to_pylist()]]), "fingerprints")
+    firsts = (prints.join(_components(prints, "id", max_bits), "fp").groupBy("component")
+              .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("kept"))
+              .select(F.col("kept.id").alias("kept_id"), F.col("kept.text_key").alias("kept_text")))
+    # Columns go by place, so that no column of docs can clash with the key.
+    plain = [f"c{i}" for i in range(len(docs.columns))]
+    at_id = plain[docs.columns.index(id_col)]
+    keyed = docs.select("*", key.alias("key")).toDF(*plain, "key")
+    return (keyed.join(firsts, keyed[at_id].eqNullSafe(F.col("kept_id")) & (keyed["key"] == F.col("kept_text")), "left_semi")
+            .dropDuplicates([at_id, "key"]).drop("key").toDF(*docs.columns))

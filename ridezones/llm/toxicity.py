@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridezones.llm.rows import per_text
+from ridezones.llm.rows import keep_texts, per_text
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 TOKEN = re.compile(r"[^\W_]+")
@@ -146,3 +146,8 @@ def toxicity(docs: DataFrame, model: ToxicityModel, carry: list[str], text_col:
         return compute
 
     return per_text(docs, carry, text_col, fields, make)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score under ``limit``; null and empty texts stay."""
+    return keep_texts(docs, text_col, lambda: lambda text: model.score(text)[0] < limit)

@@ -23,8 +23,9 @@ def test_flight_keeps_totals():
     assert sum(x * s for x, s in zip(flown, size)) == pytest.approx(sum(x * s for x, s in zip(p, size)), rel=1e-6)
 
 
-def test_mix_meets_targets_and_agrees_with_itself(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "GROUP_ROWS", 50)
+@pytest.mark.parametrize("group_rows", [10, 50, 20_000])
+def test_mix_meets_targets_and_agrees_with_itself(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(mixing, "GROUP_ROWS", group_rows)
     rng = random.Random(8)
     rows = [(i, "w " * rng.randint(1, 60), rng.choice(["a", "b", "c", "d", None, "a", "a"]), 1) for i in range(900)]
     rows += [(901, None, "a", 1), (902, "", "b", 1), (5, rows[5][1], rows[5][2], 1)]
