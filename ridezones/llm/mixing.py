@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ridezones.llm.rows import WORD, store
 
 # Documents balanced by one task at a time.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 
 
 def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (1, 2, 3), share: float = 1.0,
