@@ -20,8 +20,10 @@ rows) reach the driver between rounds.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from ridezones.functions.geometry import has_position
 from ridezones.sources.tables import spread_small
 from ridezones.operators.ordering import earliest_per_group
-from ridezones.operators.zones import ZoneModel, with_nearest_per_group, with_nearest_per_model
+from ridezones.operators.zones import ZoneModel, with_nearest_per_group
 
 # Exact sums: 12 decimals keep every 6-decimal coordinate exact, and the 26
 # integer digits leave room for any coordinate sum a real table can reach.
@@ -87,22 +89,69 @@ def _round_sums(assigned: DataFrame, keys: list[str]) -> DataFrame:
                     (F.col("slon").cast("double") / F.col("points")).alias("mlon")))
 
 
-def _lloyd(points: DataFrame, start: dict, rounds: int, assign) -> tuple[dict, dict]:
+def _means(assigned: DataFrame) -> list[tuple]:
+    """``(fit key, cid, points, mean lat, mean lon)`` of rows ``_g, cid, lat, lon``."""
+    return [tuple(r) for r in _round_sums(assigned, ["_g", "cid"]).collect()]
+
+
+def _whole_parts(x: np.ndarray) -> list[np.ndarray]:
+    """``x`` to 12 decimals as whole degrees, millionths and millionths of those.
+
+    Sums of whole numbers are exact, so the order of addition cannot change a centre.
+    """
+    whole = np.floor(x)
+    millionths = (x - whole) * 1e6
+    return [whole, np.floor(millionths), np.rint((millionths - np.floor(millionths)) * 1e6)]
+
+
+def _sweep_means(points: DataFrame, models: dict) -> tuple[list[tuple], dict]:
+    """The means of :func:`_means` for several models over the same points, and each model's cost.
+
+    A point has a nearest centre in every model. Each task adds them up as arrays,
+    so only a row per model and centre leaves a batch, never one per point and model.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lat, lon = (batch.column(i).to_numpy() for i in range(2))
+            parts = _whole_parts(lat) + _whole_parts(lon)
+            for key, centres in models.items():
+                far = np.stack([(lat - a) * (lat - a) + (lon - b) * (lon - b) for _, a, b in centres])
+                nearest = far.argmin(axis=0)
+                n = np.bincount(nearest, minlength=len(centres))
+                sums = [np.bincount(nearest, x, len(centres)).astype(np.int64) for x in parts]
+                cost = np.bincount(nearest, far.min(axis=0), len(centres))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n), key, np.int32)), pa.array([c[0] for c in centres], pa.int32()),
+                     pa.array(n), *map(pa.array, sums), pa.array(cost)], names)
+
+    names = ["_g", "cid", "n", "a0", "a1", "a2", "o0", "o1", "o2", "cost"]
+    kinds = ["int", "int"] + ["long"] * 7 + ["double"]
+    sums = (points.select("lat", "lon").mapInArrow(run, ", ".join(map(" ".join, zip(names, kinds))))
+            .groupBy("_g", "cid").agg(*[F.sum(c).alias(c) for c in names[2:]]))
+    means, costs = [], {}
+    for r in sums.orderBy("_g", "cid").collect():
+        costs[r["_g"]] = costs.get(r["_g"], 0.0) + r["cost"]
+        if r["n"]:
+            lat, lon = (((r[c + "0"] * 10**6 + r[c + "1"]) * 10**6 + r[c + "2"]) / 10**12 for c in "ao")
+            means.append((r["_g"], r["cid"], r["n"], lat / r["n"], lon / r["n"]))
+    return means, costs
+
+
+def _lloyd(points: DataFrame, start: dict, rounds: int, means) -> tuple[dict, dict]:
     """Run Lloyd rounds for every fit key in ``start`` at once.
 
-    ``assign(points, centres)`` returns rows ``_g, cid, lat, lon`` with one row
-    per point and fit that the point takes part in. Returns the final centres
-    and the point counts of the last round, both keyed by fit key.
+    ``means(points, centres)`` returns what :func:`_means` does, for the points
+    assigned to ``centres``. Returns the final centres and the point counts of the
+    last round, both keyed by fit key.
     """
     centres = {g: list(c) for g, c in start.items()}
     counts: dict = {g: {} for g in centres}
     for _ in range(rounds):
-        rows = _round_sums(assign(points, centres), ["_g", "cid"]).collect()
         moved = {g: {} for g in centres}
         counts = {g: {} for g in centres}
-        for r in rows:
-            moved[r["_g"]][int(r["cid"])] = (float(r["mlat"]), float(r["mlon"]))
-            counts[r["_g"]][int(r["cid"])] = int(r["points"])
+        for g, cid, n, lat, lon in means(points, centres):
+            moved[g][cid] = (lat, lon)
+            counts[g][cid] = n
         centres = {g: [(cid, *moved[g].get(cid, (lat, lon))) for cid, lat, lon in cs]
                    for g, cs in centres.items()}
     return centres, counts
@@ -156,7 +205,7 @@ def fit_repeatable_grouped(points: DataFrame, group: str, k: int = 10, rounds: i
 
     def assign(p, centres):
         labelled = with_nearest_per_group(p, group, centres, cid="cid")
-        return labelled.select(F.col(group).alias("_g"), "cid", "lat", "lon")
+        return _means(labelled.select(F.col(group).alias("_g"), "cid", "lat", "lon"))
 
     centres, counts = {}, {}
     try:
@@ -178,7 +227,7 @@ def refine(points: DataFrame, model: ZoneModel, rounds: int = 10) -> ZoneModel:
     """
     pts = _prepared(points, ["lat", "lon"])
     try:
-        centres, _ = _lloyd(pts, {0: model.centres}, rounds, lambda p, now: (
+        centres, _ = _lloyd(pts, {0: model.centres}, rounds, lambda p, now: _means(
             ZoneModel.from_centres(now[0]).assign(p).select(F.lit(0).alias("_g"), "cid", "lat", "lon")))
     finally:
         pts.unpersist()
@@ -188,8 +237,8 @@ def refine(points: DataFrame, model: ZoneModel, rounds: int = 10) -> ZoneModel:
 def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFrame:
     """Fit one model per ``k`` in ``ks`` over the same points, in one pass per round.
 
-    Each round computes every model's nearest centre for a point in a single
-    projection, then one grouped sum by ``(k, cid)``. A last pass over the
+    Each round finds every model's nearest centre for a batch of points at once
+    and sums them by ``(k, cid)`` within the task. A last pass over the
     same persisted points sums each model's cost: the squared distance from
     every point to its nearest final centre. Returns
     ``k, cid, clat, clon, points, cost``, the cost repeated on each centre
@@ -202,15 +251,9 @@ def fit_sweep(points: DataFrame, ks: Sequence[int], rounds: int = 10) -> DataFra
     pts = _prepared(points, ["trip_id", "lat", "lon"])
     try:
         first = _first_points(pts.withColumn("_one", F.lit(0)), ks[-1], "_one").get(0, [])
-        start = {k: first[:k] for k in ks}
-
-        def assign(p, centres):
-            return with_nearest_per_model(p.select("lat", "lon"), centres, key="_g", cid="cid")
-
-        centres, counts = _lloyd(pts, start, rounds, assign)
-        final = with_nearest_per_model(pts.select("lat", "lon"), centres, key="_g", cid="cid", d2="d2")
-        costs = {r["_g"]: float(r["cost"]) for r in
-                 final.groupBy("_g").agg(F.sum("d2").alias("cost")).collect()}
+        start = {k: first[:k] for k in ks if first}
+        centres, counts = _lloyd(pts, start, rounds, lambda p, now: _sweep_means(p, now)[0])
+        _, costs = _sweep_means(pts, centres)
     finally:
         pts.unpersist()
     fitted = _result(spark, centres, counts, "int").withColumnRenamed("_g", "k")
