@@ -40,3 +40,10 @@ def test_empty_inputs(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert contamination.leaks(docs, bench).count() == 0
     assert contamination.leaks(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_items_of_few_long_characters(spark):
+    docs = spark.createDataFrame([(1, "東京都庁"), (2, "前 東京都庁 後"), (3, "東京")], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, "東京都庁")], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in contamination.leaks(docs, bench).collect()) == [1, 2]
+    assert [r["doc_id"] for r in contamination.without_leaks(docs, bench).collect()] == [3]
