@@ -1,11 +1,12 @@
-"""Language-model scores: a log-bilinear model over frequent words, counts for the rest.
-
-The model predicts the class of each token from the two before it. The most
-frequent words are classes of their own; all others share one class, within which
-a word's probability follows its count. The vectors are trained with noise-
-contrastive estimation: every task trains on its part of the corpus and Spark
-averages the results. Matrix products over all pairs of context classes then give
-the normalising constants, so that scores are true log-probabilities.
+"""Language-model scores: a two-level log-bilinear model over all words of a corpus.
+
+The model predicts the class of each token from the two before it. Frequent words
+are classes of their own, and their number grows with the corpus; the others share
+classes by their endings, within which a word's probability follows its count.
+Classes lie in groups: the model predicts the group, then the class within it, so
+that either choice is among few and scores are true log-probabilities. The vectors
+are trained with noise-contrastive estimation: every task trains on its part of the
+corpus and Spark averages the results.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridezones.llm.rows import store
+from ridezones.llm.rows import slices, store
 
 END = b""  # no word is empty
 NOISE = 64
 BATCH = 1024
+LEAST_STEPS = 300  # small parts of a corpus are gone through several times
+ENDING = 0xFFFF
+STARTS, LAST = np.full(2, -(1 << 40)), np.full(1, -(1 << 41))  # marks between texts, no ranks
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -33,47 +37,52 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def _name(word: bytes) -> int:
-    """A word's 64-bit hash, signed."""
-    h = xxhash.xxh64_intdigest(word, 42)
+    """A word's 64-bit hash, signed; the last 16 bits depend on its last three bytes only."""
+    h = xxhash.xxh64_intdigest(word, 42) & ~ENDING | xxhash.xxh64_intdigest(word[-3:], 42) & ENDING
     return h - (1 << 64) if h >> 63 else h
 
 
 @dataclass
 class Vocabulary:
-    """Counts of the most frequent words by hash; the first ``len(classes)`` have a class."""
+    """Counts of the most frequent words by hash; the first ``n_classes`` are classes of their own."""
 
     names: np.ndarray
     counts: np.ndarray
-    n_classes: int  # frequent words; then come the classes of rare words, ends and starts
+    n_classes: int  # frequent words; then come the shared classes, ends and starts
+    shared: np.ndarray  # (shared classes, 2): tokens and types of each
     tokens: int
     types: int
 
     def finder(self) -> _Finder:
-        return _Finder(dict(zip(self.names.tolist(), range(len(self.names)))))
+        return _Finder(dict(zip(self.names.tolist(), range(len(self.names)))), len(self.shared))
 
-    @property
-    def rare(self) -> int:
-        return self.n_classes
+    def classes(self, ranks: np.ndarray) -> np.ndarray:
+        """The classes of words from what the finder says of them."""
+        own = np.arange(len(self.names))
+        own[self.n_classes:] = self.n_classes + (self.names[self.n_classes:] & ENDING) % len(self.shared)
+        return np.where(ranks < 0, self.n_classes - 1 - ranks, np.append(own, 0)[np.maximum(ranks, 0)])
 
     @property
     def end(self) -> int:
-        return self.n_classes + 1
+        return self.n_classes + len(self.shared)
 
     @property
     def start(self) -> int:
-        return self.n_classes + 2
+        return self.end + 1
 
 
 class _Finder(dict):
-    """Rank of a word among the frequent ones, or -1; remembers the words it has found."""
+    """Rank of a word among the frequent ones, or -1 less its shared class; remembers the words it has found."""
 
-    def __init__(self, ranks: dict[int, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[int, int], n_shared: int):
+        self.ranks, self.n_shared = ranks, n_shared
 
     def __missing__(self, word: bytes) -> int:
-        rank = self.ranks.get(_name(word), -1)
-        if rank >= 0:
-            self[word] = rank
+        name = _name(word)
+        rank = self.ranks.get(name, -1)
+        if rank < 0:
+            return -1 - (name & ENDING) % self.n_shared
+        self[word] = rank
         return rank
 
 
@@ -99,77 +108,121 @@ def word_counts(docs: DataFrame, text_col: str = "text", flush: int = 300_000) -
 
 @dataclass
 class LogBilinear:
-    """Target vectors and biases, word vectors, and a diagonal weight per context place."""
+    """All vectors as rows of one table, biases in the last column.
+
+    First come the targets, groups before classes, then the contexts (classes and
+    start), and last a diagonal weight for each of the two context places.
+    """
 
-    context: np.ndarray  # (classes + start, d)
-    target: np.ndarray   # (classes, d)
-    bias: np.ndarray     # (classes,)
-    place: np.ndarray    # (2, d)
+    rows: np.ndarray
+    starts: np.ndarray  # the first class of each group, and the number of classes
 
     @classmethod
-    def initial(cls, noise: np.ndarray, width: int, seed: int) -> LogBilinear:
-        rng = np.random.default_rng(seed)
-        k = len(noise)
-        return cls(rng.normal(0, 0.1, (k + 1, width)), rng.normal(0, 0.1, (k, width)), np.log(noise), np.ones((2, width)))
-
-    def parts(self) -> list[np.ndarray]:
-        return [self.context, self.target, self.bias, self.place]
-
-    def pack(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in self.parts()])
-
-    def unpack(self, flat: np.ndarray) -> LogBilinear:
-        cuts = np.cumsum([x.size for x in self.parts()])[:-1]
-        return LogBilinear(*[p.reshape(x.shape) for p, x in zip(np.split(flat, cuts), self.parts())])
-
-    def train(self, grams: np.ndarray, counts: np.ndarray, noise: np.ndarray, rng: np.random.Generator, rate: float = 0.05) -> None:
-        """Noise-contrastive estimation on ``(before, last, target)`` rows, drawn by their counts."""
-        memory = [np.full_like(x, 1e-7) for x in self.parts()]
-        steps = 300 + int(counts.sum()) // 10_000
-        drawn = np.searchsorted(np.cumsum(counts), rng.random((steps, BATCH)) * counts.sum(), "right")
-        log_noise = np.log(NOISE * noise)
-        for pick in np.minimum(drawn, len(grams) - 1):
-            a, b, t = grams[pick].T
-            q = self.context[a] * self.place[0] + self.context[b] * self.place[1]
-            false = rng.choice(len(noise), NOISE, p=noise)
-            real = 1 / (1 + np.exp(-np.clip((q * self.target[t]).sum(1) + self.bias[t] - log_noise[t], -30, 30)))
-            fake = 1 / (1 + np.exp(-np.clip(q @ self.target[false].T + self.bias[false] - log_noise[false], -30, 30)))
-            up, down = (1 - real) / BATCH, -fake / BATCH
-            to_q = up[:, None] * self.target[t] + down @ self.target[false]
-            grads = [np.zeros_like(x) for x in self.parts()]
-            np.add.at(grads[0], a, to_q * self.place[0])
-            np.add.at(grads[0], b, to_q * self.place[1])
-            np.add.at(grads[1], t, up[:, None] * q)
-            np.add.at(grads[1], false, down.T @ q)
-            np.add.at(grads[2], t, up)
-            np.add.at(grads[2], false, down.sum(0))
-            grads[3] = np.stack([(to_q * self.context[a]).sum(0), (to_q * self.context[b]).sum(0)])
-            for x, g, m in zip(self.parts(), grads, memory):
-                m += g * g
-                x += rate * g / np.sqrt(m)
-
-    def log_normalisers(self) -> np.ndarray:
-        """The log of the summed scores after every pair of context classes."""
-        last = self.context * self.place[1]
-        out = np.empty((len(last), len(last)))
-        for a in range(len(last)):
-            s = (self.context[a] * self.place[0] + last) @ self.target.T + self.bias
-            top = s.max(axis=1)
-            out[a] = top + np.log(np.exp(s - top[:, None]).sum(axis=1))
+    def initial(cls, share: np.ndarray, width: int, seed: int) -> LogBilinear:
+        """Groups of neighbouring classes, the smaller the more frequent their classes are."""
+        k = len(share)
+        reach = np.cumsum(np.sqrt(share))
+        group = np.minimum(reach / reach[-1] * np.ceil(k ** 0.5), np.ceil(k ** 0.5) - 1).astype(int)
+        starts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), k)
+        rows = np.random.default_rng(seed).normal(0, 0.1, (len(starts) - 1 + 2 * k + 3, width + 1)).astype(np.float32)
+        model = cls(rows, starts)
+        rows[:model.first_context, -1] = np.log(model.noise(share))
+        rows[-2:] = 1
+        return model
+
+    @property
+    def n_groups(self) -> int:
+        return len(self.starts) - 1
+
+    @property
+    def first_context(self) -> int:
+        return self.n_groups + int(self.starts[-1])
+
+    def noise(self, share: np.ndarray) -> np.ndarray:
+        """The share of each group among all, and of each class within its group."""
+        groups = np.add.reduceat(share, self.starts[:-1])
+        return np.concatenate((groups / groups.sum(), share / np.repeat(groups, np.diff(self.starts))))
+
+    def _group(self, classes: np.ndarray) -> np.ndarray:
+        return np.repeat(np.arange(self.n_groups), np.diff(self.starts))[classes]
+
+    def _query(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        q = self.rows[before + self.first_context] * self.rows[-2] + self.rows[last + self.first_context] * self.rows[-1]
+        q[:, -1] = 1
+        return q
+
+    def train(self, grams: np.ndarray, noise: np.ndarray, memory: np.ndarray, rng: np.random.Generator) -> None:
+        """Noise-contrastive estimation on ``(before, last, target)`` rows drawn at random.
+
+        Each drawn row takes part once in choosing the group and once in choosing the class.
+        """
+        grams = grams[rng.integers(0, len(grams), (LEAST_STEPS + len(grams) // 10_000) * BATCH)]
+        group, g = self._group(grams[:, 2]), self.n_groups
+        reach, log_noise = np.append(0, np.cumsum(noise)), np.log(NOISE * noise).astype(np.float32)
+        for _ in range(max(1, -(-LEAST_STEPS * BATCH // len(grams)))):
+            mixed = rng.permutation(len(grams))
+            sorted_ = mixed[np.argsort(group[mixed], kind="stable")]
+            ends = np.append(0, np.cumsum(np.bincount(group, minlength=g)))
+            steps = [(mixed[i:i + BATCH], -1) for i in range(0, len(mixed), BATCH)]
+            steps += [(sorted_[i:min(i + BATCH, ends[j + 1])], j) for j in range(g) if self.starts[j + 1] - self.starts[j] > 1
+                      for i in range(ends[j], ends[j + 1], BATCH)]
+            for i in rng.permutation(len(steps)):
+                pick, j = steps[i]
+                a, b, t = grams[pick].T
+                low, high = (0, g) if j < 0 else (g + self.starts[j], g + self.starts[j + 1])
+                false = np.searchsorted(reach, reach[low] + rng.random(NOISE) * (reach[high] - reach[low]), "right") - 1
+                self._step(a, b, group[pick] if j < 0 else t + g, np.clip(false, low, high - 1), log_noise, memory)
+
+    def _step(self, a: np.ndarray, b: np.ndarray, t: np.ndarray, false: np.ndarray, log_noise: np.ndarray, memory: np.ndarray,
+              rate: float = 0.05) -> None:
+        rows, q = self.rows, self._query(a, b)
+        true, wrong = rows[t], rows[false]
+        real = 1 / (1 + np.exp(-np.clip(np.einsum("ij,ij->i", q, true) - log_noise[t], -30, 30)))
+        fake = 1 / (1 + np.exp(-np.clip(q @ wrong.T - log_noise[false], -30, 30)))
+        up, down = ((1 - real) / len(t))[:, None], -fake / len(t)
+        to_q = up * true + down @ wrong
+        to_q[:, -1] = 0
+        a, b = a + self.first_context, b + self.first_context
+        places = np.stack([np.einsum("ij,ij->j", to_q, rows[a]), np.einsum("ij,ij->j", to_q, rows[b])])
+        at = np.concatenate((t, false, a, b, [len(rows) - 2, len(rows) - 1]))
+        grads = np.concatenate((up * q, down.T @ q, to_q * rows[-2], to_q * rows[-1], places))
+        order = np.argsort(at)
+        at = at[order]
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        at, grads = at[first], np.add.reduceat(grads[order], first)
+        memory[at] += grads * grads
+        rows[at] += rate * grads / np.sqrt(memory[at])
+
+    def _log_share(self, q: np.ndarray, low: int, high: int, t: np.ndarray) -> np.ndarray:
+        """Log-probability of the targets ``t`` among the rows from ``low`` to ``high``."""
+        out = np.empty(len(q))
+        for i in range(0, len(q), BATCH):
+            s = q[i:i + BATCH] @ self.rows[low:high].T
+            s -= s.max(axis=1, keepdims=True)
+            chosen = s[np.arange(len(s)), t[i:i + BATCH] - low]
+            out[i:i + BATCH] = chosen - np.log(np.exp(s, out=s).sum(axis=1))
         return out
 
-    def log_probability(self, grams: np.ndarray, normalisers: np.ndarray) -> np.ndarray:
+    def log_probability(self, grams: np.ndarray) -> np.ndarray:
         a, b, t = grams.T
-        q = self.context[a] * self.place[0] + self.context[b] * self.place[1]
-        return np.einsum("ij,ij->i", q, self.target[t]) + self.bias[t] - normalisers[a, b]
+        q, group, g = self._query(a, b), self._group(t), self.n_groups
+        out = self._log_share(q, 0, g, group)
+        order = np.argsort(group, kind="stable")
+        ends = np.append(0, np.cumsum(np.bincount(group, minlength=g)))
+        for j in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.starts) > 1)):
+            part = order[ends[j]:ends[j + 1]]
+            out[part] += self._log_share(q[part], g + self.starts[j], g + self.starts[j + 1], t[part] + g)
+        return out
 
 
-def _grams(ranks: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """``(before, last, target)`` classes for the words of one text and its end."""
+def _grams(texts: list[np.ndarray], vocabulary: Vocabulary) -> np.ndarray:
+    """``(before, last, target)`` classes for the words of each text and its end."""
     v = vocabulary
-    ids = np.where((ranks < 0) | (ranks >= v.n_classes), v.rare, ranks)
-    line = np.concatenate(([v.start, v.start], ids, [v.end]))
-    return np.stack([line[:-2], line[1:-1], line[2:]], axis=1)
+    line = np.concatenate([x for ranks in texts for x in (STARTS, ranks, LAST)])
+    classes = v.classes(line)
+    classes[line == STARTS[0]], classes[line == LAST[0]] = v.start, v.end
+    grams = np.stack([classes[:-2], classes[1:-1], classes[2:]], axis=1)
+    return grams[grams[:, 2] != v.start]
 
 
 @dataclass
@@ -179,59 +232,73 @@ class LanguageScorer:
     counts: DataFrame  # (name, n) of every training word
 
 
-def train(docs: DataFrame, text_col: str = "text", n_classes: int = 400, head: int = 200_000,
+def train(docs: DataFrame, text_col: str = "text", n_classes: int | None = None, head: int = 200_000,
           width: int = 24, passes: int = 1, seed: int = 7) -> LanguageScorer:
     """Count all words of ``docs`` and fit the vectors on all of their text.
 
-    Only the ``head`` most frequent words' counts and the averaged vectors, both of
-    fixed size, reach the driver. Without documents the scores are those of the
-    untrained model.
+    ``n_classes`` words have vectors of their own, by default eight times the square
+    root of the number of tokens. Only their vectors and the counts of the ``head``
+    most frequent words reach the driver. Without documents the scores are those of
+    the untrained model.
     """
     counts = store(word_counts(docs, text_col), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = counts.where(F.col("name") != _name(END)).orderBy(F.desc("n"), "name").limit(head).toPandas()
+    if n_classes is None:
+        n_classes = int(8 * total["n"] ** 0.5)
+    words = counts.where(F.col("name") != _name(END))
+    top = words.orderBy(F.desc("n"), "name").limit(max(head, n_classes)).toPandas()
     n_classes = min(n_classes, len(top))
-    vocabulary = Vocabulary(top["name"].to_numpy(np.int64), top["n"].to_numpy(np.int64), n_classes, total["n"], total["v"])
+    names, n = top["name"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    # What the shared classes hold: all words of their endings but the frequent ones.
+    shared = np.zeros((min(n_classes // 8 + 1, ENDING), 2), np.int64)
+    key = F.col("name").bitwiseAND(F.lit(ENDING)) % len(shared)
+    for row in words.groupBy(key.alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        shared[row["key"]] = row["n"], row["v"]
+    np.subtract.at(shared, (names[:n_classes] & ENDING) % len(shared), np.stack([n[:n_classes], np.ones(n_classes, np.int64)], axis=1))
+    vocabulary = Vocabulary(names, n, n_classes, shared, total["n"], total["v"])
     ends = counts.where(F.col("name") == _name(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    share = np.concatenate((vocabulary.counts[:n_classes], [total["n"] - ends - vocabulary.counts[:n_classes].sum(), ends])) + 1.0
-    noise = share / share.sum()
-    model = LogBilinear.initial(noise, width, seed)
+    share = np.concatenate((n[:n_classes], shared[:, 0], [ends])) + 1.0
+    model = LogBilinear.initial(share, width, seed)
     for i in range(passes):
-        model = _average(docs.select(F.col(text_col).cast("string")), vocabulary, model, noise, seed + i)
+        model = _average(docs.select(F.col(text_col).cast("string")), vocabulary, model, model.noise(share), seed + i)
     return LanguageScorer(vocabulary, model, counts)
 
 
 def _average(texts: DataFrame, vocabulary: Vocabulary, model: LogBilinear, noise: np.ndarray, seed: int) -> LogBilinear:
-    """Train on every partition from ``model`` on; the mean, weighted by tokens."""
+    """Train on every partition from ``model`` on; each vector's mean, weighted by how often it occurred."""
+    columns = [f"x{i}" for i in range(model.rows.shape[1])]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, k = vocabulary.finder(), vocabulary.start + 1
-        mine, rng, tokens, size = model.unpack(model.pack().copy()), np.random.default_rng(seed), 0, 0
+        find, mine, rng = vocabulary.finder(), LogBilinear(model.rows.copy(), model.starts), np.random.default_rng(seed)
+        memory, met = np.full_like(mine.rows, 1e-7), np.zeros(len(mine.rows))
         held: list[np.ndarray] = []
+        size = 0
 
-        def learn() -> int:
-            codes, n = np.unique(np.concatenate(held), return_counts=True)
+        def learn() -> None:
+            grams = _grams(held, vocabulary)
             held.clear()
-            grams = np.stack([codes // (k * k), codes // k % k, codes % k], axis=1)
-            mine.train(grams, n, noise, rng)
-            return int(n.sum())
+            mine.train(grams, noise, memory, rng)
+            for at in (mine._group(grams[:, 2]), grams[:, 2] + mine.n_groups, grams[:, 0] + mine.first_context, grams[:, 1] + mine.first_context):
+                met[:] += np.bincount(at, minlength=len(met))
+            met[-2:] += len(grams)
         for batch in batches:
             for text in batch.column(0):
                 words = _words(text.as_py())
-                grams = _grams(np.fromiter(map(find.__getitem__, words), np.int64, len(words)), vocabulary)
-                held.append((grams[:, 0] * k + grams[:, 1]) * k + grams[:, 2])
-                size += len(grams)
+                held.append(np.fromiter(map(find.__getitem__, words), np.int64, len(words)))
+                size += len(words) + 1
                 if size > 4_000_000:
-                    tokens, size = tokens + learn(), 0
+                    learn()
+                    size = 0
         if held:
-            tokens += learn()
-        if tokens:
-            flat = mine.pack()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * tokens), pa.array(np.full(len(flat), float(tokens)))], ["i", "x", "w"])
+            learn()
+        at = np.flatnonzero(met)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(met[at]), *map(pa.array, mine.rows[at].T.copy())], ["i", "w", *columns])
 
-    rows = texts.mapInArrow(run, "i long, x double, w double").groupBy("i").agg((F.sum("x") / F.sum("w")).alias("x")).toPandas()
-    if not len(rows):
-        return model
-    return model.unpack(rows.sort_values("i")["x"].to_numpy())
+    rows = (texts.mapInArrow(run, "i long, w double, " + ", ".join(f"{c} float" for c in columns)).groupBy("i")
+            .agg(*[(F.sum(F.col(c) * F.col("w")) / F.sum("w")).cast("float").alias(c) for c in columns]).toPandas())
+    out = model.rows.copy()
+    out[rows["i"].to_numpy(np.int64)] = rows[columns].to_numpy(np.float32)
+    return LogBilinear(out, model.starts)
 
 
 def score(docs: DataFrame, scorer: LanguageScorer, carry: list[str], text_col: str = "text") -> DataFrame:
@@ -243,46 +310,48 @@ def score(docs: DataFrame, scorer: LanguageScorer, carry: list[str], text_col: s
     an empty table gives no rows.
     """
     v, model = scorer.vocabulary, scorer.model
-    normalisers = model.log_normalisers()
     fields = [T.StructField("row", T.LongType())] + [docs.schema[c] for c in carry]
     schema = T.StructType(fields + [T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()),
                                     T.StructField("log_counts", T.DoubleType()), T.StructField("rare_logs", T.DoubleType()),
-                                    T.StructField("rare", T.LongType()), T.StructField("classes", T.DoubleType()),
+                                    T.StructField("classes", T.DoubleType()),
                                     T.StructField("unseen", T.ArrayType(T.LongType()))])
     log_counts = np.append(np.log10(v.counts + 1.0), 0.0)
+    # Within a shared class a word has its count and one of the class's tokens, types and one unseen word.
+    units = np.log10(v.shared.sum(axis=1) + 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = v.finder()
-        for batch in batches:
-            out = []
+        for batch in (part for whole in batches for part in slices(whole)):
+            out, held = [], []
             for text in batch.column(batch.num_columns - 1):
                 words = _words(text.as_py())
                 ranks = np.fromiter(map(find.__getitem__, words), np.int64, len(words))
-                classes = 0.0
-                grams = _grams(ranks, v)
-                for lo in range(0, len(grams), 1 << 16):
-                    classes += float(model.log_probability(grams[lo:lo + (1 << 16)], normalisers).sum())
-                logs, rare = log_counts[ranks], (ranks < 0) | (ranks >= v.n_classes)
+                held.append(ranks)
+                logs, rare = log_counts[np.maximum(ranks, -1)], (ranks < 0) | (ranks >= v.n_classes)
                 tail = [_name(words[i]) for i in np.flatnonzero(ranks < 0).tolist()]
-                out.append((len(words) + 1, len(words) - len(tail), float(logs.sum()), float(logs[rare].sum()),
-                            int(rare.sum()), classes / np.log(10), tail))
-            columns = list(zip(*out)) or [()] * 7
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
+                out.append([len(words) + 1, len(words) - len(tail), float(logs.sum()), float(logs[rare].sum()), 0.0, tail])
+            if held:
+                grams = _grams(held, v)
+                logs = np.concatenate([model.log_probability(grams[i:i + (1 << 17)]) for i in range(0, len(grams), 1 << 17)]) / np.log(10)
+                rare = (grams[:, 2] >= v.n_classes) & (grams[:, 2] < v.end)
+                logs[rare] -= units[grams[rare, 2] - v.n_classes]
+                sums = np.add.reduceat(logs, np.cumsum([0] + [row[0] for row in out[:-1]]))
+                for row, x in zip(out, sums.tolist()):
+                    row[4] = x
+            columns = list(zip(*out)) or [()] * 6
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(batch.num_columns - 1)]
                                              + [pa.array(c, type=k) for c, k in zip(columns, kinds)], schema.fieldNames())
 
     parts = store(docs.select(F.monotonically_increasing_id().alias("row"), *carry, F.col(text_col).cast("string").alias("_text"))
                   .mapInArrow(run, schema), "scored-parts")
-    # Counts of the words beyond the head come by a join; none of them is frequent.
+    # Counts of the words beyond the head come by a join; all of them are in shared classes.
     tail = (parts.select("row", F.explode("unseen").alias("name")).join(scorer.counts, "name")
             .groupBy("row").agg(F.count("*").alias("met"), F.sum(F.log10(F.col("n") + 1)).alias("tail_logs")))
     end = scorer.counts.where(F.col("name") == _name(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rare_tokens = v.tokens - end - int(v.counts[:v.n_classes].sum())
-    rare_types = max(0, v.types - (end > 0) - v.n_classes)
     base_unit = float(np.log10(v.tokens + v.types + 1))
-    rare_unit = float(np.log10(rare_tokens + rare_types + 1))
     logs = F.coalesce("tail_logs", F.lit(0.0))
     return parts.join(tail, "row", "left").select(
         *carry, "n_tokens", (F.col("known") + F.coalesce("met", F.lit(0)) + F.lit(int(end > 0))).alias("n_known"),
         (F.col("log_counts") + logs + float(np.log10(end + 1)) - F.col("n_tokens") * base_unit).alias("base_score"),
-        (F.col("classes") + F.col("rare_logs") + logs - F.col("rare") * rare_unit).alias("score"))
+        (F.col("classes") + F.col("rare_logs") + logs).alias("score"))

@@ -121,9 +121,21 @@ def test_language_model_scores(spark):
     held = range(400, 600)
     assert np.mean([got[i]["score"] - got[i]["base_score"] for i in held]) > 5
     # Normalised: the classes' probabilities sum to one after any context.
-    model, k = scorer.model, len(scorer.model.bias)
+    model, k = scorer.model, scorer.vocabulary.start
     grams = np.array([[3, 5, t] for t in range(k)])
-    assert np.exp(model.log_probability(grams, model.log_normalisers())).sum() == pytest.approx(1)
+    assert np.exp(model.log_probability(grams)).sum() == pytest.approx(1)
+
+
+def test_modelled_words_grow_with_the_corpus(spark):
+    rng = random.Random(6)
+    # Two languages of 1,500 words each: the words around one tell its language.
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(1500)}" for _ in range(100))) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    scorer = scoring.train(docs.where("doc_id < 1000"))
+    assert scorer.vocabulary.n_classes > 2000 > scoring.train(docs.where("doc_id < 50")).vocabulary.n_classes
+    got = scoring.score(docs.where("doc_id >= 1000"), scorer, ["doc_id"]).toPandas()
+    # Each word appears some 30 times, enough to learn part of what its language tells.
+    assert ((got["score"] - got["base_score"]) / got["n_tokens"]).mean() > 0.05
 
 
 def test_language_model_of_nothing(spark):
