@@ -152,11 +152,10 @@ class LogBilinear:
         return q
 
     def train(self, grams: np.ndarray, noise: np.ndarray, memory: np.ndarray, rng: np.random.Generator) -> None:
-        """Noise-contrastive estimation on ``(before, last, target)`` rows drawn at random.
+        """Noise-contrastive estimation on all ``(before, last, target)`` rows, in shuffled batches.
 
-        Each drawn row takes part once in choosing the group and once in choosing the class.
+        Each row takes part once in choosing the group and once in choosing the class.
         """
-        grams = grams[rng.integers(0, len(grams), (LEAST_STEPS + len(grams) // 10_000) * BATCH)]
         group, g = self._group(grams[:, 2]), self.n_groups
         reach, log_noise = np.append(0, np.cumsum(noise)), np.log(NOISE * noise).astype(np.float32)
         for _ in range(max(1, -(-LEAST_STEPS * BATCH // len(grams)))):

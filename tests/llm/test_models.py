@@ -138,6 +138,21 @@ def test_modelled_words_grow_with_the_corpus(spark):
     assert ((got["score"] - got["base_score"]) / got["n_tokens"]).mean() > 0.05
 
 
+@pytest.mark.parametrize("n", [1_000, 400_000])
+def test_every_token_trains_the_vectors(n):
+    met = np.zeros((2, n), int)
+
+    class Recorder(scoring.LogBilinear):
+        def _step(self, a, b, t, *rest):
+            met[int(t[0] >= self.n_groups), b * 700 + a] += 1
+    share = np.ones(700)
+    model = Recorder.initial(share, 4, 1)
+    grams = np.stack([np.arange(n) % 700, np.arange(n) // 700, np.arange(n) * 7 % 699], axis=1)
+    model.train(grams, model.noise(share), np.full_like(model.rows, 1e-7), np.random.default_rng(1))
+    # Each takes part in both choices, and as often as any other.
+    assert met.min() == met.max() >= 1
+
+
 def test_language_model_of_nothing(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     scorer = scoring.train(docs.limit(0))
