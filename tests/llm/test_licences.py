@@ -1,3 +1,6 @@
+import textwrap
+from pathlib import Path
+
 from ridezones.llm import licences
 
 
@@ -27,3 +30,15 @@ def test_anchors_lose_no_line(spark):
     files = spark.createDataFrame([(str(i), t) for i, t in enumerate(licences.NOTICES.values())], "path string, text string")
     weights, _ = licences.term_weights(files, "text")
     assert 0 < len(licences._anchors(weights, 0.7)) < len(weights)
+
+
+def test_full_texts_headers_and_wrapped_notices(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    texts = {f.stem: f.read_text() for f in folder.glob("*.txt")}
+    rows = [(f"{name}/{part}", text, name) for name, whole in texts.items()
+            for part, text in (("LICENSE", "Copyright (c) 2020 Some One\n\n" + whole), ("src/a.py", "x = 1"))]
+    rows += [(f"{name}.py", "# Copyright 2020 Some One\n#\n" + textwrap.indent(textwrap.fill(" ".join(text.split()), 70), "# ") + "\nx = 1\n", name)
+             for name, text in licences.HEADERS.items()]
+    rows += [("wrapped.txt", "Intro.\nLicensed under the Apache\nLicense, Version 2.0.\nOutro.", "Apache-2.0"), ("none.py", "# No permission, no text.\nx = 1", None)]
+    files = spark.createDataFrame(rows, "path string, text string, want string")
+    assert [r for r in licences.scan(files, carry=("want",)).collect() if r["licence"] != r["want"]] == []
