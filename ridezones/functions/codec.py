@@ -25,7 +25,10 @@ ERROR_KINDS = (NOT_JSON, TOO_FEW_PARTS, BAD_NUMBER)
 # A coordinate part: decimal or exponent notation, or NaN.
 NUMBER_REGEX = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"
 
-# A JSON object or array must end with its closing bracket.
+# A JSON string with its escapes; no number, constant, object or array begins with the mark.
+JSON_STRING_REGEX = r'"((?:[^"\\]|\\.)*+)"'
+TEXT_MARK = "S"
+
 # Strict JSON: what the lenient defaults would let pass is not JSON.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -92,24 +95,30 @@ def encode_messages(rides: DataFrame, key=DEFAULT_MESSAGE_KEY,
 def message_items(value) -> Column:
     """The ride items of a message value, in order.
 
-    An array of ``struct<v: variant, error: string>``: one item per field value
-    of an object or element of an array, with ``error`` null; or one item with
-    error ``not_json`` when the value is null or not a JSON object or array.
+    An array of ``struct<line: string, error: string>``: one item per field value
+    of an object or element of an array, repeated names included. Text gives its
+    ``line``; anything else gives the error ``too_few_parts``. A value that is
+    null or not a JSON object or array gives one item with the error ``not_json``.
     Empty objects and arrays give an empty array.
     """
     value = _col(value)
-    as_object = F.map_values(F.from_json(value, "map<string,variant>"))
-    as_array = F.from_json(value, "array<variant>")
-    # The parsers stop after the first value, whatever follows. Inside brackets a
-    # value that is one JSON text gives exactly one element, and nothing else does.
-    whole = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", _STRICT_JSON)) == 1
-    elements = (F.when(value.rlike(r"^\s*\{") & whole, as_object)
-                .when(value.rlike(r"^\s*\[") & whole, as_array))
-    bad = F.array(F.struct(F.lit(None).cast("variant").alias("v"),
-                           F.lit(NOT_JSON).alias("error")))
-    good = F.transform(elements, lambda e: F.struct(e.alias("v"),
-                                                    F.lit(None).cast("string").alias("error")))
-    return F.when(elements.isNull(), bad).otherwise(good)
+
+    def elements(after: str) -> Column:
+        return F.size(F.from_json(F.concat(F.lit("["), value, F.lit(after)), "array<string>", _STRICT_JSON))
+
+    # The parser stops after the first value, whatever follows. Only a value that is
+    # one JSON text makes lists of two and of three elements here.
+    whole = (elements(",0]") == 2) & (elements(",0,0]") == 3)
+    # Parsed as text, "5" and 5 look alike; so every JSON string gets a mark first.
+    marked = F.regexp_replace(value, JSON_STRING_REGEX, '"' + TEXT_MARK + '$1"')
+    items = (F.when(value.rlike(r"^\s*\{") & whole, F.map_values(F.from_json(marked, "map<string,string>", _STRICT_JSON)))
+             .when(value.rlike(r"^\s*\[") & whole, F.from_json(marked, "array<string>", _STRICT_JSON)))
+    no_text, no_error = (F.lit(None).cast("string") for _ in range(2))
+    bad = F.array(F.struct(no_text.alias("line"), F.lit(NOT_JSON).alias("error")))
+    good = F.transform(items, lambda e: F.when(
+        e.startswith(TEXT_MARK), F.struct(F.substr(e, F.lit(2)).alias("line"), no_error.alias("error"))
+    ).otherwise(F.struct(no_text.alias("line"), F.lit(TOO_FEW_PARTS).alias("error"))))
+    return F.when(items.isNull(), bad).otherwise(good)
 
 
 def parse_ride_line(line, item_error=None, extra: bool = False) -> Column:
@@ -176,11 +185,7 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset"),
 
 def _decode(messages: DataFrame, keep, extra: bool) -> DataFrame:
     items = messages.select(*keep, F.posexplode(message_items("value")).alias("pos", "item"))
-    item = F.col("item")
-    is_text = F.schema_of_variant(item["v"]) == F.lit("STRING")
-    line = F.when(is_text, F.try_variant_get(item["v"], "$", "string"))
-    item_error = F.when(item["error"].isNotNull(), item["error"]).when(~is_text, F.lit(TOO_FEW_PARTS))
-    ride = parse_ride_line(line, item_error, extra=extra)
+    ride = parse_ride_line(F.col("item.line"), F.col("item.error"), extra=extra)
     cols = ["dt", "lat", "lon", "base"] + (["cid", "clat", "clon"] if extra else []) + ["error"]
     return items.select(*keep, F.col("pos").cast("int").alias("pos"),
                         ride.alias("r")).select(*keep, "pos", *[F.col("r")[c].alias(c) for c in cols])

@@ -73,10 +73,9 @@ def rebuild_score_history(spark: SparkSession, data_dir: str, target: str | None
     """
     centres = zone_centres(spark, data_dir)
     saved = centres.groupBy("model_id").agg(F.max(F.unix_micros("saved_at")).alias("at")).collect()
-    at = F.unix_micros("timestamp")
-    in_force = F.lit(None).cast("string")
-    for model in sorted(saved, key=lambda m: (m["at"], m["model_id"])):
-        in_force = F.when(at >= model["at"], F.lit(model["model_id"])).otherwise(in_force)
+    saves = F.lit(None).cast("array<struct<at: bigint, model_id: string>>") if not saved else F.array(*[
+        F.struct(F.lit(m["at"]).alias("at"), F.lit(m["model_id"]).alias("model_id")) for m in saved])
+    in_force = F.array_max(F.filter(saves, lambda m: m["at"] <= F.unix_micros("timestamp")))["model_id"]
     messages = spread_small(ride_messages(spark, data_dir).select("partition", "offset", "value", in_force.alias("model_id")))
     rides = codec.decode_messages(messages, keep=("partition", "offset", "model_id"), on_error="drop")
     models = {m: z.centres for m, z in ZoneModel.all_from_table(centres).items()}
@@ -93,9 +92,9 @@ def publish(messages: DataFrame, target: str, fmt: str = "parquet",
     ``source``, when given, is the topic the rides came from; publishing back
     into it is refused, since every ride would then be read again forever.
     """
-    if source is not None:
-        msg_io.check_distinct_targets(source, target)
     spark = messages.sparkSession
+    if source is not None:
+        msg_io.check_distinct_targets(spark, source, target, fmt, fmt)
     before = set() if fmt == msg_io.KAFKA else sinks.output_files(spark, target)
     msg_io.write_messages(messages, target, fmt, options, mode="append")
     if fmt == msg_io.KAFKA:

@@ -8,7 +8,6 @@ JSON) files with ``key, value`` columns and, optionally, the position columns
 
 from __future__ import annotations
 
-import fnmatch
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,13 +86,32 @@ def write_messages(messages: DataFrame, target: str, fmt: str = "parquet",
         out.write.mode(mode).format(fmt).options(**(options or {})).save(target)
 
 
-def check_distinct_targets(source: str, target: str) -> None:
+def _steps(path) -> list[str]:
+    """The folders of a full path from its file system down, and the path itself."""
+    return [str(path.toUri().getScheme()), str(path.toUri().getAuthority()), *path.toUri().getPath().strip("/").split("/")]
+
+
+def check_distinct_targets(spark: SparkSession, source: str, target: str, fmt: str = "parquet", target_fmt: str = "parquet") -> None:
     """Refuse to publish into the topic being read, which would loop forever.
 
-    Folders are compared without scheme and doubled slashes, and a source pattern
-    covers every path it matches and the folders below.
+    On Kafka ``source`` may list several topics. Folders are compared as the file
+    system sees them, whatever way they are written. A source pattern covers every
+    path it matches, the folders below, and those that it could match later.
     """
-    read, written = (re.sub(r"/+", "/", re.sub(r"^file:/*", "/", x)).rstrip("/") for x in (source, target))
-    parents = [written, *(written[:m.start()] for m in re.finditer("/", written) if m.start())]
-    if any(p == read or fnmatch.fnmatchcase(p, read) and p.count("/") == read.count("/") for p in parents):
+    same = False
+    if KAFKA in (fmt, target_fmt):
+        same = fmt == target_fmt and target.strip() in [topic.strip() for topic in source.split(",")]
+    else:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+
+        def full(path: str) -> list[str]:
+            path = hadoop.Path(path)
+            return _steps(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path))
+
+        written = full(target)
+        for each in hadoop.GlobExpander.expand(source):
+            read = full(each)
+            same |= (all(w == r or hadoop.GlobFilter(r).accept(hadoop.Path("/" + w)) for w, r in zip(written, read))
+                     and (len(written) >= len(read) or any(re.search(r"[*?\[]", r) for r in read[len(written):])))
+    if same:
         raise ValueError(f"output topic {target!r} is the input topic")

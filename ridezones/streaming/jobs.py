@@ -167,7 +167,7 @@ def run_score(spark: SparkSession, source: StreamSource, model: ZoneModel, score
     A Kafka topic gets the micro-batch from a single task, since parallel
     senders would mix it; ``max_per_trigger`` bounds what that task sends.
     """
-    msg_io.check_distinct_targets(source.path, publish_target)
+    msg_io.check_distinct_targets(spark, source.path, publish_target, source.fmt, publish_fmt)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         lines = decoded(spread_small(batch)).persist(StorageLevel.MEMORY_AND_DISK)

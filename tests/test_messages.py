@@ -9,6 +9,8 @@ import pytest
 
 from ridezones.functions import codec
 from ridezones.plans import message_jobs as mj
+from ridezones.sources.messages import check_distinct_targets
+from ridezones.streaming import jobs
 from tests.conftest import data_dir
 from tests.reference_codec import decode_line, decode_value, encode_ride
 
@@ -189,3 +191,37 @@ def test_missing_coordinates_as_empty_text(spark):
     value = codec.encode_messages(rides, missing_coordinate="").collect()[0]["value"]
     assert value == f'{{"record":"{T},,,B1"}}'
     assert _decoded(spark, [value])[0][-1] == "bad_number"
+
+
+def test_repeated_names_nested_values_and_stray_brackets(spark, scratch):
+    # Made-up messages: valid ones with repeated names and nested values, and text with something after its value.
+    ride = f"{T},1,2,B1"
+    values = [
+        f'{{"r":"{ride}","r":"{ride}"}}', f'{{"a":{{"b":1,"b":2}},"c":"{ride}"}}', f'[["{ride}"],"{ride}"]',
+        f'{{"r":"{ride}"}}]', f'["{ride}"]]', f'{{"r":"{ride}"}},', f'{{"r":"{ride}"}},0],', f'["{ride}"] []',
+        '{"r":"[x,1,2,B1"}', '{"r":"S,1,2,\\"\\\\"}', f' [ "{ride}" , null, true, 5.5 ] ', '"x"', "7", "[,]", "", " ",
+    ]
+    want = sorted(_n((i, *row)) for i, v in enumerate(values) for row in decode_value(v))
+    assert _decoded(spark, values) == want
+    assert [r[6] for r in want if r[0] in (3, 4, 5, 6, 7)] == ["not_json"] * 5
+    _messages(spark, values).selectExpr("*", "timestamp'2024-04-01' AS timestamp").coalesce(1).write.parquet(f"{scratch}/feed")
+    jobs.run_decode(spark, jobs.StreamSource(f"{scratch}/feed"), f"{scratch}/rides", f"{scratch}/bad", f"{scratch}/ck")
+    good, bad = (spark.read.parquet(f"{scratch}/{x}").collect() for x in ("rides", "bad"))
+    got = [(r["offset"], r["pos"], r["dt"], r["lat"], r["lon"], r["base"], None) for r in good]
+    assert sorted(map(_n, got)) == [r for r in want if r[6] is None]
+    assert sorted((r["offset"], r["pos"], r["error"]) for r in bad) == [(r[0], r[1], r[6]) for r in want if r[6]]
+
+
+def test_no_form_of_the_input_topic_is_an_output(spark, scratch):
+    refused = [(f"{scratch}/t", f"{scratch}/t/"), (f"{scratch}/{{t,u}}", f"{scratch}/t"), (f"{scratch}/t", f"{scratch}/x/../t"),
+               (f"file://{scratch}/t", f"{scratch}/t"), (f"{scratch}/t*", f"{scratch}/t1/part"), (f"{scratch}/t/*.parquet", f"{scratch}/t")]
+    for source, target in refused:
+        with pytest.raises(ValueError):
+            check_distinct_targets(spark, source, target)
+    for source, target in [(f"{scratch}/t", f"{scratch}/t2"), (f"{scratch}/w/t", f"{scratch}/w"), (f"{scratch}/{{t,u}}", f"{scratch}/v")]:
+        check_distinct_targets(spark, source, target)
+    for target in ("rides", "other"):
+        with pytest.raises(ValueError):
+            check_distinct_targets(spark, "rides, other", target, "kafka", "kafka")
+    check_distinct_targets(spark, "rides,other", "scored", "kafka", "kafka")
+    check_distinct_targets(spark, "rides", "rides", "kafka", "parquet")

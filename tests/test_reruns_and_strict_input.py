@@ -75,14 +75,14 @@ def test_publishing_twice_returns_each_run_once(spark, scratch):
 
 @pytest.mark.parametrize("source,target", [
     ("/d/m.parque[t]", "/d/m.parquet"), ("file:///d/t", "/d/t"), ("/d//t", "/d/t/"), ("/d/*", "/d/t"), ("/d/t", "/d/t/below"), ("topic", "topic")])
-def test_same_target_is_refused(source, target):
+def test_same_target_is_refused(spark, source, target):
     with pytest.raises(ValueError):
-        check_distinct_targets(source, target)
+        check_distinct_targets(spark, source, target)
 
 
-def test_other_targets_are_accepted():
+def test_other_targets_are_accepted(spark):
     for source, target in [("/d/t", "/d/t2"), ("/d/*", "/e/t"), ("in", "out"), ("/d/t/x", "/d/t")]:
-        check_distinct_targets(source, target)
+        check_distinct_targets(spark, source, target)
 
 
 def test_batch_job_labels_rides_without_a_position(spark, scratch):
