@@ -47,6 +47,13 @@ def utc_wall_clock(instant) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
+def wall_clock_micros(dt) -> Column:
+    """Microseconds from 1970 to a wall-clock time, on a clock that no time zone changes."""
+    dt = _col(dt)
+    seconds = F.unix_date(F.to_date(dt)) * F.lit(86400).cast("long") + F.hour(dt) * 3600 + F.minute(dt) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), dt) * 1_000_000).cast("long")
+
+
 def weekday_iso(dt) -> Column:
     """1 for Monday to 7 for Sunday."""
     return ((F.dayofweek(_col(dt)) + 5) % 7) + 1
