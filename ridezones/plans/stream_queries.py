@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridezones.plans.zone_queries import load_stored_model
-from ridezones.schema import DEFAULT_MODEL_ID, RIDE_SCHEMA
+from ridezones.schema import ALERT_SCHEMA, DEFAULT_MODEL_ID, RIDE_SCHEMA
 from ridezones.session import scratch_path
 from ridezones.sources.sinks import output_files
 from ridezones.sources.tables import pickups, table_glob
-from ridezones.streaming import jobs
+from ridezones.streaming import jobs, watch
 from ridezones.streaming.jobs import StreamSource
 
 
@@ -53,7 +53,7 @@ def _zone_counts(spark: SparkSession, data_dir: str, work_dir: str | None, by_ho
     model = load_stored_model(spark, data_dir, DEFAULT_MODEL_ID)
     jobs.run_zone_counts(spark, message_table_source(data_dir), model, f"{work}/counts",
                          f"{work}/checkpoint", by_hour=by_hour)
-    return spark.read.parquet(f"{work}/counts")
+    return jobs.zone_counts(spark, f"{work}/counts", by_hour)
 
 
 def stream_zone_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -96,6 +96,28 @@ def stream_ride_table(spark: SparkSession, data_dir: str, work_dir: str | None =
     return jobs.read_batches(spark, f"{work}/rides", RIDE_SCHEMA)
 
 
+# One trigger reads every file: a stored table's files need not follow broker time.
+ALL_FILES = 2**31 - 1
+
+
+def stream_zone_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None, first_day: str = "2024-04-29",
+                       model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Zones whose demand left its usual range, the first day of each time."""
+    work = _work(spark, work_dir, "stream-zone-alerts")
+    model = load_stored_model(spark, data_dir, model_id)
+    watch.run_zone_alerts(spark, message_table_source(data_dir, ALL_FILES), model, f"{work}/alerts", f"{work}/state",
+                          f"{work}/checkpoint", first_day)
+    return jobs.read_batches(spark, f"{work}/alerts", ALERT_SCHEMA)
+
+
+def stream_refit_zones(spark: SparkSession, data_dir: str, work_dir: str | None = None, model_id: str = "zones-2024-03") -> DataFrame:
+    """The zone centres after each week of the feed, which they slowly follow."""
+    work = _work(spark, work_dir, "stream-refit-zones")
+    model = load_stored_model(spark, data_dir, model_id)
+    watch.run_refit(spark, message_table_source(data_dir, ALL_FILES), model, f"{work}/updates", f"{work}/state", f"{work}/checkpoint")
+    return watch.zone_updates(spark, f"{work}/updates")
+
+
 def publish_then_score(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                        model_id: str = DEFAULT_MODEL_ID, min_files: int = 3) -> DataFrame:
     """Publish pickups as message files, score them as a stream, then restart.

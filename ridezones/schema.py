@@ -19,6 +19,13 @@ CENTRE_SCHEMA = T.StructType([
     T.StructField("clon", T.DoubleType(), False),
 ])
 
+# A zone's demand out of its usual range on a day.
+ALERT_SCHEMA = T.StructType([
+    T.StructField("cid", T.IntegerType()), T.StructField("day", T.DateType()),
+    T.StructField("kind", T.StringType()), T.StructField("rides", T.LongType()),
+    T.StructField("usual", T.DoubleType()),
+])
+
 # A message as a topic or a message folder holds it.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType(), True),

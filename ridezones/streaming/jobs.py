@@ -12,8 +12,8 @@ fewer tasks than there are cores is first spread over them) and writes every out
 into a folder named for the batch id, replacing it. Spark replays an
 unfinished batch with the same id and the same offsets after a failure, so a
 replay rewrites the same folders and no row is written twice. The counting
-jobs keep their per-key totals in the checkpointed state store and rewrite
-their small result table after each trigger.
+jobs keep their per-key totals in the checkpointed state store and write those
+that a trigger changed.
 
 The running totals need no watermark: their state has one entry per zone (and
 hour), whatever the length of the stream. Counts per window of ride time are
@@ -38,7 +38,6 @@ from ridezones.operators.zones import ZoneModel
 from ridezones.schema import DEFAULT_MESSAGE_FIELD, DEFAULT_MESSAGE_KEY
 from ridezones.session import shuffle_partitions, small_result_partitions
 from ridezones.sources import messages as msg_io
-from ridezones.sources.sinks import check_replaceable
 from ridezones.sources.tables import spread_small
 
 BATCH_COLUMN = "batch_id"
@@ -80,8 +79,9 @@ class StreamSource:
 MAX_STATE_PARTITIONS = 32
 
 
-def _start(spark: SparkSession, writer, checkpoint: str, available_now: bool, processing_time: str | None,
-           state_partitions: int | None = None) -> StreamingQuery:
+def start_query(spark: SparkSession, writer, checkpoint: str, available_now: bool, processing_time: str | None,
+                state_partitions: int | None = None) -> StreamingQuery:
+    """Start a job on its checkpoint, and wait for it if it reads what is there now."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -106,7 +106,8 @@ def _start_with_partitions(spark: SparkSession, writer, state_partitions: int |
         return writer.start()
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a micro-batch to its own folder; a replay replaces it."""
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
@@ -135,14 +136,14 @@ def run_decode(spark: SparkSession, source: StreamSource, rides_out: str, quaran
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         lines = decoded(spread_small(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch(lines.filter(F.col("error").isNull()).select(*DECODED_RIDE), rides_out, batch_id)
-            _write_batch(lines.filter(F.col("error").isNotNull()).select(*QUARANTINE),
+            write_batch(lines.filter(F.col("error").isNull()).select(*DECODED_RIDE), rides_out, batch_id)
+            write_batch(lines.filter(F.col("error").isNotNull()).select(*QUARANTINE),
                          quarantine_out, batch_id)
         finally:
             lines.unpersist()
 
     writer = source.read(spark).writeStream.foreachBatch(each_batch)
-    return _start(spark, writer, checkpoint, available_now, processing_time)
+    return start_query(spark, writer, checkpoint, available_now, processing_time)
 
 
 def run_score(spark: SparkSession, source: StreamSource, model: ZoneModel, scored_out: str,
@@ -172,33 +173,33 @@ def run_score(spark: SparkSession, source: StreamSource, model: ZoneModel, score
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         lines = decoded(spread_small(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch(lines.filter(F.col("error").isNotNull()).select(*QUARANTINE),
+            write_batch(lines.filter(F.col("error").isNotNull()).select(*QUARANTINE),
                          quarantine_out, batch_id)
             scored = score(lines.filter(F.col("error").isNull()), model)
             if in_time_order:
                 scored = number_in_order(scored, [F.col("dt").asc_nulls_first()]).withColumn("seq", F.col("seq") - 1)
-            _write_batch(scored, scored_out, batch_id)
+            write_batch(scored, scored_out, batch_id)
             if in_time_order and publish_fmt == msg_io.KAFKA:
                 scored = scored.repartition(1).sortWithinPartitions("seq")
             out = codec.encode_messages(scored, key, field, extra=("cid", "clat", "clon") if with_zone else ())
             if publish_fmt == msg_io.KAFKA:
                 msg_io.write_messages(out, publish_target, publish_fmt, publish_options)
             else:
-                _write_batch(out, publish_target, batch_id)
+                write_batch(out, publish_target, batch_id)
         finally:
             lines.unpersist()
 
     writer = source.read(spark).writeStream.foreachBatch(each_batch)
-    return _start(spark, writer, checkpoint, available_now, processing_time)
+    return start_query(spark, writer, checkpoint, available_now, processing_time)
 
 
 def run_zone_counts(spark: SparkSession, source: StreamSource, model: ZoneModel, out: str,
                     checkpoint: str, by_hour: bool = False, available_now: bool = True,
                     processing_time: str | None = None) -> StreamingQuery:
-    """Running ride counts per zone (and hour of day), kept in checkpointed state.
+    """Running ride counts per zone (and hour of day), kept in checkpointed state; read them with :func:`zone_counts`.
 
-    Each trigger adds its rides to the state and rewrites ``out`` with the
-    current totals: at most one row per zone and hour.
+    Each trigger adds its rides to the state and writes the totals it changed to a
+    folder named for its batch id: at most one row per zone and hour.
     """
     # Lines with a decode error carry no position, so they get no zone and
     # fall in the null group, which the count leaves out.
@@ -206,13 +207,16 @@ def run_zone_counts(spark: SparkSession, source: StreamSource, model: ZoneModel,
     keys = ["cid", hour_of_day("dt").alias("hr")] if by_hour else ["cid"]
     counts = reports.per_zone(rides, keys, F.count(F.lit(1)).alias("rides"))
 
-    def each_batch(totals: DataFrame, batch_id: int) -> None:
-        check_replaceable(spark, out)
-        totals.write.mode("overwrite").parquet(out)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(each_batch)
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed, batch_id: write_batch(changed, out, batch_id))
     partitions = small_result_partitions(spark, MAX_STATE_PARTITIONS)
-    return _start(spark, writer, checkpoint, available_now, processing_time, state_partitions=partitions)
+    return start_query(spark, writer, checkpoint, available_now, processing_time, state_partitions=partitions)
+
+
+def zone_counts(spark: SparkSession, folder: str, by_hour: bool = False) -> DataFrame:
+    """``cid, rides`` (with ``hr`` in between, if by hour) from the output of :func:`run_zone_counts`."""
+    keys = ["cid", "hr"] if by_hour else ["cid"]
+    rows = spark.read.schema(", ".join(f"{k} int" for k in keys) + f", rides long, {BATCH_COLUMN} long").parquet(folder)
+    return rows.groupBy(*keys).agg(F.max("rides").alias("rides"))
 
 
 def run_window_counts(spark: SparkSession, source: StreamSource, model: ZoneModel, out: str, checkpoint: str,
@@ -233,9 +237,9 @@ def run_window_counts(spark: SparkSession, source: StreamSource, model: ZoneMode
                                          floor_minutes("dt", minutes).alias("window_start"), "cid")
               .agg(F.count(F.lit(1)).alias("rides")).select(F.col("arrived.start").alias("arrived"), "window_start", "cid", "rides"))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed, batch_id: _write_batch(changed, out, batch_id))
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed, batch_id: write_batch(changed, out, batch_id))
     partitions = small_result_partitions(spark, MAX_STATE_PARTITIONS)
-    return _start(spark, writer, checkpoint, available_now, processing_time, state_partitions=partitions)
+    return start_query(spark, writer, checkpoint, available_now, processing_time, state_partitions=partitions)
 
 
 def window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,13 +274,13 @@ def run_ride_table(spark: SparkSession, source: StreamSource, table: str, quaran
         # Two outputs from one pass over the state.
         new = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch(new.filter(F.col("error").isNull()).select("dt", "lat", "lon", "base"), table, batch_id)
-            _write_batch(new.filter(F.col("error").isNotNull()).select(*QUARANTINE), quarantine_out, batch_id)
+            write_batch(new.filter(F.col("error").isNull()).select("dt", "lat", "lon", "base"), table, batch_id)
+            write_batch(new.filter(F.col("error").isNotNull()).select(*QUARANTINE), quarantine_out, batch_id)
         finally:
             new.unpersist()
 
     writer = once.writeStream.foreachBatch(each_batch)
-    return _start(spark, writer, checkpoint, available_now, processing_time)
+    return start_query(spark, writer, checkpoint, available_now, processing_time)
 
 
 def publish_as_files(rides: DataFrame, folder: str, key: str = DEFAULT_MESSAGE_KEY,
