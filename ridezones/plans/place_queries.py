@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridezones.functions.geometry import has_position
 from ridezones.functions.timefmt import floor_minutes, month_start
-from ridezones.operators import areas, nearby, reports
+from ridezones.operators import areas, balance, nearby, reports
 from ridezones.plans.zone_queries import load_stored_model
 from ridezones.schema import DEFAULT_MODEL_ID
 from ridezones.session import scratch_path
@@ -49,6 +49,13 @@ def _zoned_rides(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame
     return load_stored_model(spark, data_dir, model_id).assign(rides)
 
 
+def balanced_zones(spark: SparkSession, data_dir: str, share: float = 0.15, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Every ride's zone where no zone may have more than ``share`` of all rides, at nearly the least extra distance."""
+    finite = (F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf"))
+    rides = pickups(spark, data_dir).where(has_position() & finite).select("trip_id", "lat", "lon").dropDuplicates(["trip_id"])
+    return balance.balanced(rides, load_stored_model(spark, data_dir, model_id), share)
+
+
 def zone_busy_periods(spark: SparkSession, data_dir: str, times: float = 1.5, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
     """Spells of hours in which a zone has more than ``times`` its mean count of an hour with rides.
 
