@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridezones.llm import chat, contamination, language, mixing, quality, repeats, scoring, simhash, toxicity
+from ridezones.llm import chat, compression, contamination, language, lines, mixing, periods, quality, repeats, scoring, simhash, toxicity
 from ridezones.llm.rows import fold, read_table, store
 
 
@@ -75,3 +75,31 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return made.select("conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
                        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Product codes of all usable vectors, their errors, and the error of each label."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    books = compression.train(vectors)
+    coded = store(compression.compress(vectors, books, ["vec_id", "label"]), "vector-codes")
+    per_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document once lines found in three documents stay in one of them only."""
+    kept = lines.drop_repeated_lines(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of runs in each text, the longest of them, and digests of all runs and of the text without repetitions."""
+    found = periods.collapse_runs(docs, ["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    text = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.start")).alias("start"), F.col("_longest.length").alias("length"),
+        (-F.col("_longest.period")).alias("period"), F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
+        F.sha2(text, 256).alias("runs_sha256"), F.sha2(F.col("kept_text"), 256).alias("collapsed_sha256"))
