@@ -8,6 +8,7 @@ diagonals; only bands that reach the bound are aligned, within the band.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ FILTER_BITS = 22
 # Bytes of documents searched at once, and of items held by a task at once.
 CHUNK = 1 << 20
 ITEM_BYTES = 1 << 21
+HITS = 1 << 21  # q-gram matches counted at once
 
 
 def _codes(data: np.ndarray) -> np.ndarray:
@@ -41,6 +43,25 @@ def _bucket(codes: np.ndarray) -> np.ndarray:
     return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
+def _shorten(text: bytes, most: int) -> tuple[bytes, list[tuple[int, int]]]:
+    """``text`` with each run of one byte cut to ``2 * most`` bytes, and how many are gone from where on.
+
+    Whatever lies inside a longer run also lies in its first ``most`` bytes.
+    """
+    data = np.frombuffer(text, np.uint8)
+    marks = np.flatnonzero(data[most::most] == data[:-most:most]) * most
+    if not any((data[i:i + most] == data[i]).all() for i in marks):
+        return text, []
+    parts, gone, end, total = [], [], 0, 0
+    for run in re.finditer(rb"(?s)(.)\1{%d,}" % (2 * most), text):
+        parts += [text[end:run.start() + most]]
+        end = run.end() - most
+        removed = end - run.start() - most
+        gone.append((run.start() + most - total, total + removed))
+        total += removed
+    return b"".join([*parts, text[end:]]), gone
+
+
 class Items:
     """Benchmark items indexed by their q-grams."""
 
@@ -65,30 +86,61 @@ class Items:
         best: dict[int, tuple] = {}
         longest = max((len(t) for _, t in self.items), default=0)
         overlap = 2 * longest + Q
+        text, gone = _shorten(text, overlap)
+        index = self.codes, self.item, self.place
         for lo in range(0, max(1, len(text)), CHUNK):
             part = text[lo:lo + CHUNK + overlap]
-            for item, band_start, width in self._bands(part):
+            exact = [i for i, found in best.items() if not found[2]]
+            if exact:  # no later place is better
+                open_ = ~np.isin(index[1], exact)
+                index = tuple(x[open_] for x in index)
+            for item, band_start, width in self._bands(part, *index):
+                if item in best and not best[item][2]:
+                    continue
                 found = self._align(part, item, band_start, width)
                 if found and (item not in best or (found[2], found[0] + lo) < (best[item][2], best[item][0])):
                     best[item] = (found[0] + lo, found[1] + lo, found[2])
-        return [(self.items[i][0], *best[i]) for i in sorted(best)]
-
-    def _bands(self, part: bytes) -> list[tuple[int, int, int]]:
-        codes = _codes(np.frombuffer(part, np.uint8).copy())
-        at = np.flatnonzero(self.maybe[_bucket(codes)])
-        lo, hi = (np.searchsorted(self.codes, codes[at], side) for side in ("left", "right"))
-        n = hi - lo
-        if not n.sum():
-            return []
-        hit = np.repeat(lo - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-        item, diagonal = self.item[hit], np.repeat(at, n) - self.place[hit]
-        # Each band is two widths wide and starts every width, so any run of
-        # edits + 1 diagonals lies within one band.
-        width = self.edits[item] + 1
-        band = np.floor_divide(diagonal, width)
+
+        def place(at: int) -> int:
+            return at + max((n for start, n in gone if at > start), default=0)
+        return [(self.items[i][0], place(best[i][0]), place(best[i][1]), best[i][2]) for i in sorted(best)]
+
+    def _bands(self, part: bytes, codes: np.ndarray, items: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int]]:
+        """``(item, first diagonal, width)`` of the bands with enough shared q-grams.
+
+        Matches are counted in pieces of bounded size: where one character repeats,
+        every place in a text matches many in an item.
+        """
+        own = _codes(np.frombuffer(part, np.uint8).copy())
+        at = np.flatnonzero(self.maybe[_bucket(own)])
+        low, high = (np.searchsorted(codes, own[at], side) for side in ("left", "right"))
+        met = np.flatnonzero(high > low)
+        at, low, n = at[met], low[met], (high - low)[met]
         offset = len(part) + 1
-        both = np.concatenate((item * (4 * offset) + band + offset, item * (4 * offset) + band - 1 + offset))
-        key, count = np.unique(both, return_counts=True)
+        keys, counts, held = [], [], 0
+        ends = np.cumsum(n)
+        start = 0
+        while start < len(at):
+            end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + HITS, "right")))
+            few = n[start:end]
+            hit = np.repeat(low[start:end] - np.concatenate(([0], np.cumsum(few)[:-1])), few) + np.arange(few.sum())
+            item, diagonal = items[hit], np.repeat(at[start:end], few) - places[hit]
+            # Each band is two widths wide and starts every width, so any run of
+            # edits + 1 diagonals lies within one band.
+            band = np.floor_divide(diagonal, self.edits[item] + 1)
+            both = np.concatenate((item * (4 * offset) + band + offset, item * (4 * offset) + band - 1 + offset))
+            key, count = np.unique(both, return_counts=True)
+            keys.append(key)
+            counts.append(count)
+            held += len(key)
+            start = end
+            if held > 2 * HITS or start == len(at):
+                key, where = np.unique(np.concatenate(keys), return_inverse=True)
+                keys, counts = [key], [np.bincount(where, np.concatenate(counts)).astype(np.int64)]
+                held = len(key) if len(key) < HITS else 0
+        if not keys:
+            return []
+        key, count = keys[0], counts[0]
         item, band = key // (4 * offset), key % (4 * offset) - offset
         full = count >= self.needed[item]
         return [(int(i), int(b * (self.edits[i] + 1)), int(2 * (self.edits[i] + 1))) for i, b in zip(item[full], band[full])]
@@ -147,7 +199,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     """Benchmark items found in documents, one row per document and item.
 
     An item counts as found with edits (inserted, deleted or changed bytes, A-Z in
-    lower case) for up to ``edit_rate`` of its length. Returns ``id_col``, ``item_col``,
+    lower case) for up to ``edit_rate`` of its length, and for at most one in every
+    eight bytes after its first eight. Returns ``id_col``, ``item_col``,
     ``start_byte``, ``end_byte`` and ``edits``. A benchmark of any size is searched in blocks
     of bounded size. Null and empty texts on either side, and items under eight
     bytes, match nothing; repeated documents repeat their rows; an empty table gives

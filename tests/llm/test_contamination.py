@@ -47,3 +47,19 @@ def test_items_of_few_long_characters(spark):
     bench = spark.createDataFrame([(9, "東京都庁")], "item_id long, text string")
     assert sorted(r["doc_id"] for r in contamination.leaks(docs, bench).collect()) == [1, 2]
     assert [r["doc_id"] for r in contamination.without_leaks(docs, bench).collect()] == [3]
+
+
+def test_long_runs_of_one_character(spark):
+    # Made-up texts: a long run before, between and after what an item holds.
+    items = contamination.Items([(1, "a" * 200), (2, "a" * 60 + "the end of an item"), (3, "not here at all"), (4, "x" + "a" * 40 + "y")], 0.08)
+    run = 3_000_000
+    text = b"start " + b"a" * run + b"the end of an item" + b"b" * run + b"x" + b"a" * 40 + b"y"
+    assert items.search(text) == [(1, 6, 206, 0), (2, 6 + run - 60, 6 + run + 18, 0), (4, len(text) - 42, len(text), 0)]
+
+
+def test_matches_are_counted_in_pieces(monkeypatch):
+    items = contamination.Items([(1, "ab" * 50), (2, "abcabcabd" * 9)], 0.08)
+    text = b"-" + b"ab" * 300 + b"abcabcabd" * 8 + b"abcabcabx" + b"ab" * 40
+    whole = items.search(text)
+    monkeypatch.setattr(contamination, "HITS", 50)
+    assert items.search(text) == whole and len(whole) == 2
