@@ -8,18 +8,18 @@ finds less likely than nearly all texts of its own language is rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridezones.llm.rows import per_text
+from ridezones.llm.rows import hash_share, per_text
 
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"[\W\p{N}_]+")  # fractions, superscripts and circled numbers are no letters either
 MIX = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT = 0.75
 CHARACTERS = 5000  # assumed alphabet; gives unseen characters their share
@@ -185,14 +185,16 @@ def train(docs: DataFrame, per_language: int = 400, max_chars: int = 50_000, ord
     The sample takes the smallest hashes of the id, so it is the same on each run.
     Rows without a text or a language are left out.
     """
-    order_by = [F.xxhash64(id_col), F.xxhash64(text_col)]
-    rank = F.row_number().over(Window.partitionBy("_lang").orderBy("_h1", "_h2"))
-    firsts = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-              .where(F.length(text_col) <= max_chars)
-              .select(F.col(lang_col).cast("string").alias("_lang"), order_by[0].alias("_h1"),
-                      order_by[1].alias("_h2"), F.col(text_col).alias("_text"))
-              .withColumn("_rank", rank).where(F.col("_rank") <= per_language)
-              .select("_lang", "_text", "_h1").collect())
+    known = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.length(text_col) <= max_chars))
+             .select(F.col(lang_col).cast("string").alias("_lang"), F.xxhash64(id_col).alias("_h1"),
+                     F.xxhash64(text_col).alias("_h2"), F.col(text_col).alias("_text")))
+    # A language's number of texts says below which hash the wanted ones lie, so no task has to rank them.
+    sizes = known.groupBy("_lang").agg(F.count("*").alias("n")).collect()
+    limits = docs.sparkSession.createDataFrame([(r["_lang"], hash_share(per_language, r["n"])) for r in sizes], "_lang string, _limit long")
+    found: dict[str, list] = {}
+    for r in known.join(F.broadcast(limits), "_lang").where(F.col("_h1") <= F.col("_limit")).drop("_limit").collect():
+        found.setdefault(r["_lang"], []).append(r)
+    firsts = [r for rows in found.values() for r in sorted(rows, key=lambda r: (r["_h1"], r["_h2"]))[:per_language]]
     firsts.sort(key=lambda r: (r["_lang"], r["_h1"], r["_text"]))
     return fit([r["_text"] for r in firsts], [r["_lang"] for r in firsts], order)
 

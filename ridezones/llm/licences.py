@@ -103,7 +103,7 @@ def long_notices(files: DataFrame, path_col: str, text_col: str, least: float) -
             .agg(F.sum(F.col("n") * F.col("idf") * F.col("x")).alias("dot")))
     # Paths may be null here; such files have a notice like any other.
     near = dots.alias("d").join(lengths.alias("l"), F.col("d.path").eqNullSafe(F.col("l.path")) & (F.col("d.key") == F.col("l.key")))
-    return near.select("d.path", "licence", (F.col("dot") / F.col("length")).alias("score")).where(F.col("score") >= least)
+    return near.select("d.path", "d.key", "licence", (F.col("dot") / F.col("length")).alias("score")).where(F.col("score") >= least)
 
 
 def term_weights(files: DataFrame, text_col: str) -> tuple[dict[str, float], float]:
@@ -133,7 +133,7 @@ def _anchors(weights: dict[str, float], least: float) -> list[str]:
 
 
 def notices(files: DataFrame, path_col: str, text_col: str, least: float = 0.7) -> DataFrame:
-    """``(path, licence, score)``: the closest notice of each file that has one."""
+    """``(path, key, licence, score)``: the closest notice of each file that has one; ``key`` is its text's hash."""
     weights, rarest = term_weights(files, text_col)
     vectors = {name: {t: n * weights[t] for t, n in terms.items()} for name, terms in notice_terms().items()}
     scale = {name: sum(x * x for x in v.values()) ** 0.5 for name, v in vectors.items()}
@@ -142,10 +142,10 @@ def notices(files: DataFrame, path_col: str, text_col: str, least: float = 0.7)
     split = F.split(text_col, "\n")
     units = F.concat(split, F.zip_with(split, F.slice(split, F.lit(2), F.size(split)), lambda a, b: F.concat(a, F.lit(" "), b)))
     lines = (files.where(F.col(text_col).rlike(anchors))
-             .select(F.col(path_col).alias("path"), F.posexplode(units).alias("line", "text"))
+             .select(F.col(path_col).alias("path"), F.xxhash64(text_col).alias("key"), F.posexplode(units).alias("line", "text"))
              .where(F.col("text").rlike(anchors)))
-    terms = (lines.select("path", "line", F.explode(_terms(F.col("text"))).alias("term"))
-             .groupBy("path", "line", "term").agg(F.count("*").alias("n")))
+    terms = (lines.select("path", "key", "line", F.explode(_terms(F.col("text"))).alias("term"))
+             .groupBy("path", "key", "line", "term").agg(F.count("*").alias("n")))
 
     def table(values: dict[str, float]) -> Column:
         return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
@@ -153,12 +153,12 @@ def notices(files: DataFrame, path_col: str, text_col: str, least: float = 0.7)
     names = list(vectors)
     dots = [F.sum(F.col("w") * F.coalesce(F.element_at(table(vectors[name]), F.col("term")), F.lit(0.0))).alias(f"d{i}")
             for i, name in enumerate(names)]
-    sums = weighted.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"), *dots)
+    sums = weighted.groupBy("path", "key", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"), *dots)
     best = F.array_max(F.array(*[F.struct((F.col(f"d{i}") / F.col("length") / scale[name]).alias("score"), F.lit(name).alias("licence"))
                                  for i, name in enumerate(names)]))
-    long = long_notices(files, path_col, text_col, least).select("path", F.struct("score", "licence").alias("best"))
-    return (sums.select("path", best.alias("best")).where(F.col("best.score") >= least).unionByName(long)
-            .groupBy("path").agg(F.max("best").alias("best")).select("path", "best.licence", "best.score"))
+    long = long_notices(files, path_col, text_col, least).select("path", "key", F.struct("score", "licence").alias("best"))
+    return (sums.select("path", "key", best.alias("best")).where(F.col("best.score") >= least).unionByName(long)
+            .groupBy("path", "key").agg(F.max("best").alias("best")).select("path", "key", "best.licence", "best.score"))
 
 
 def _folder(path: Column) -> Column:
@@ -188,8 +188,9 @@ def scan(files: DataFrame, path_col: str = "path", text_col: str = "text", carry
     nearest = (folders.select("folder", F.explode(F.array_distinct(above)).alias("above")).join(held, "above")
                .groupBy("folder").agg(F.max_by(F.struct("above", "held.licence"), F.length("above")).alias("near")))
     names = [path_col, *carry]
-    rows = files.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(names)])
-    return (rows.join(own, rows["_c0"] == own["path"], "left")
+    # A file is told by its path and text: paths may be null or shared.
+    rows = files.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(names)], F.xxhash64(text_col).alias("_key"))
+    return (rows.join(own, rows["_c0"].eqNullSafe(own["path"]) & (rows["_key"] == own["key"]), "left")
             .join(nearest, _folder(F.col("_c0")) == nearest["folder"], "left")
             .select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(names)],
                     F.coalesce(own["licence"], F.col("near.licence")).alias("licence"), own["score"].alias("score"),

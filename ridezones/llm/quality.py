@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridezones.llm.rows import per_text
+from ridezones.llm.rows import hash_share, per_text
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -151,8 +151,10 @@ def train(counts: DataFrame, labels: DataFrame, max_documents: int = 20_000, id_
     """
     label = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
         F.min(label_col).cast("int").alias("_label"))
-    rows = (counts.select(F.col(id_col).alias("_id"), *COUNTS).join(label, "_id")
-            .orderBy(F.xxhash64("_id"), "_id", *COUNTS).limit(max_documents).toPandas())
+    known = counts.select(F.col(id_col).alias("_id"), *COUNTS).join(label, "_id")
+    # Little more than the chosen rows leaves the tasks.
+    near = known.where(F.xxhash64("_id") <= hash_share(max_documents, known.count()))
+    rows = near.orderBy(F.xxhash64("_id"), "_id", *COUNTS).limit(max_documents).toPandas()
     return fit({c: rows[c].to_numpy(float) for c in COUNTS}, rows["_label"].to_numpy() == 0)
 
 

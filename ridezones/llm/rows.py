@@ -37,6 +37,12 @@ def fold(id_col: str, n: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % n
 
 
+def hash_share(n: int, of: int) -> int:
+    """A limit under which about ``n`` of ``of`` 64-bit hashes lie, rather more than fewer."""
+    share = min(1.0, (n + 6 * n ** 0.5 + 20) / max(1, of))
+    return min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+
+
 def row_key(id_col: str, text_col: str) -> list[Column]:
     """Two hashes that identify a row by its id and text.
 

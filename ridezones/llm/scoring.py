@@ -22,16 +22,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridezones.llm.rows import slices, store
+from ridezones.llm.rows import hash_share, slices, store
 
 END = b""  # no word is empty
 NOISE = 64
 BATCH = 1024
+WORD_BYTES = 6  # of a text, on average
 LEAST_STEPS = 300  # small parts of a corpus are gone through several times
 ENDING = 0xFFFF
 STARTS, LAST = np.full(2, -(1 << 40)), np.full(1, -(1 << 41))  # marks between texts, no ranks
 
 
+# BLAS starts threads of its own for larger products, which wait more than they work: a task has one core.
+SMALL_PRODUCT = 250_000
+
+
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b.T`` in small blocks of rows."""
+    out = np.empty((len(a), len(b)), np.float32)
+    rows = max(1, SMALL_PRODUCT // b.size)
+    whole = len(a) // rows * rows
+    np.matmul(a[:whole].reshape(-1, rows, a.shape[1]), b.T, out=out[:whole].reshape(-1, rows, len(b)))
+    np.matmul(a[whole:], b.T, out=out[whole:])
+    return out
+
+
+def _summed_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` in small blocks of rows."""
+    rows = max(1, SMALL_PRODUCT // (a.shape[1] * b.shape[1]))
+    whole = len(a) // rows * rows
+    blocks = a[:whole].reshape(-1, rows, a.shape[1]).transpose(0, 2, 1) @ b[:whole].reshape(-1, rows, b.shape[1])
+    return blocks.sum(axis=0) + a[whole:].T @ b[whole:]
+
+
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
@@ -177,14 +200,19 @@ class LogBilinear:
         rows, q = self.rows, self._query(a, b)
         true, wrong = rows[t], rows[false]
         real = 1 / (1 + np.exp(-np.clip(np.einsum("ij,ij->i", q, true) - log_noise[t], -30, 30)))
-        fake = 1 / (1 + np.exp(-np.clip(q @ wrong.T - log_noise[false], -30, 30)))
-        up, down = ((1 - real) / len(t))[:, None], -fake / len(t)
-        to_q = up * true + down @ wrong
+        down = _products(q, wrong)
+        down -= log_noise[false]
+        np.clip(down, -30, 30, out=down)
+        np.exp(np.negative(down, out=down), out=down)
+        down += 1
+        np.divide(np.float32(-1 / len(t)), down, out=down)
+        up = ((1 - real) / len(t))[:, None]
+        to_q = up * true + _products(down, wrong.T.copy())
         to_q[:, -1] = 0
         a, b = a + self.first_context, b + self.first_context
         places = np.stack([np.einsum("ij,ij->j", to_q, rows[a]), np.einsum("ij,ij->j", to_q, rows[b])])
         at = np.concatenate((t, false, a, b, [len(rows) - 2, len(rows) - 1]))
-        grads = np.concatenate((up * q, down.T @ q, to_q * rows[-2], to_q * rows[-1], places))
+        grads = np.concatenate((up * q, _summed_products(down, q), to_q * rows[-2], to_q * rows[-1], places))
         order = np.argsort(at)
         at = at[order]
         first = np.flatnonzero(np.diff(at, prepend=-1))
@@ -196,7 +224,7 @@ class LogBilinear:
         """Log-probability of the targets ``t`` among the rows from ``low`` to ``high``."""
         out = np.empty(len(q))
         for i in range(0, len(q), BATCH):
-            s = q[i:i + BATCH] @ self.rows[low:high].T
+            s = _products(q[i:i + BATCH], self.rows[low:high])
             s -= s.max(axis=1, keepdims=True)
             chosen = s[np.arange(len(s)), t[i:i + BATCH] - low]
             out[i:i + BATCH] = chosen - np.log(np.exp(s, out=s).sum(axis=1))
@@ -245,9 +273,8 @@ def train(docs: DataFrame, text_col: str = "text", n_classes: int | None = None,
     if n_classes is None:
         n_classes = int(8 * total["n"] ** 0.5)
     words = counts.where(F.col("name") != _name(END))
-    top = words.orderBy(F.desc("n"), "name").limit(max(head, n_classes)).toPandas()
-    n_classes = min(n_classes, len(top))
-    names, n = top["name"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    names, n = _most_frequent(words, max(head, n_classes))
+    n_classes = min(n_classes, len(names))
     # What the shared classes hold: all words of their endings but the frequent ones.
     shared = np.zeros((min(n_classes // 8 + 1, ENDING), 2), np.int64)
     key = F.col("name").bitwiseAND(F.lit(ENDING)) % len(shared)
@@ -258,11 +285,34 @@ def train(docs: DataFrame, text_col: str = "text", n_classes: int | None = None,
     ends = counts.where(F.col("name") == _name(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     share = np.concatenate((n[:n_classes], shared[:, 0], [ends])) + 1.0
     model = LogBilinear.initial(share, width, seed)
+    # Every part sends its vectors to be averaged. Parts are so long that this stays well under the texts' size.
+    parts = max(1, total["n"] * WORD_BYTES // (2 * model.rows.nbytes))
+    texts = docs.select(F.col(text_col).cast("string")).coalesce(parts)
     for i in range(passes):
-        model = _average(docs.select(F.col(text_col).cast("string")), vocabulary, model, model.noise(share), seed + i)
+        model = _average(texts, vocabulary, model, model.noise(share), seed + i)
     return LanguageScorer(vocabulary, model, counts)
 
 
+def _most_frequent(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names and counts of the ``limit`` most frequent words, of equally frequent ones those with the lowest names.
+
+    How many words share each count says which counts take part, so little more than
+    these words leaves the tasks. Names are hashes: a share of their range holds about
+    that share of the words with the last count.
+    """
+    above, last, highest = 0, 0, 0
+    for row in words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        if above + row["words"] > limit:
+            last, highest = row["n"], hash_share(limit - above, row["words"])
+            break
+        above += row["words"]
+    lowest = F.col("name") <= highest
+    found = words.where((F.col("n") > last) | ((F.col("n") == last) & lowest)).toArrow()
+    names, n = found["name"].to_numpy(), found["n"].to_numpy()
+    first = np.lexsort((names, -n))[:limit]
+    return names[first], n[first]
+
+
 def _average(texts: DataFrame, vocabulary: Vocabulary, model: LogBilinear, noise: np.ndarray, seed: int) -> LogBilinear:
     """Train on every partition from ``model`` on; each vector's mean, weighted by how often it occurred."""
     columns = [f"x{i}" for i in range(model.rows.shape[1])]
@@ -294,9 +344,10 @@ def _average(texts: DataFrame, vocabulary: Vocabulary, model: LogBilinear, noise
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(met[at]), *map(pa.array, mine.rows[at].T.copy())], ["i", "w", *columns])
 
     rows = (texts.mapInArrow(run, "i long, w double, " + ", ".join(f"{c} float" for c in columns)).groupBy("i")
-            .agg(*[(F.sum(F.col(c) * F.col("w")) / F.sum("w")).cast("float").alias(c) for c in columns]).toPandas())
-    out = model.rows.copy()
-    out[rows["i"].to_numpy(np.int64)] = rows[columns].to_numpy(np.float32)
+            .agg(*[(F.sum(F.col(c) * F.col("w")) / F.sum("w")).cast("float").alias(c) for c in columns]).toArrow())
+    out, at = model.rows.copy(), rows["i"].to_numpy()
+    for i, c in enumerate(columns):
+        out[at, i] = rows[c].to_numpy()
     return LogBilinear(out, model.starts)
 
 

@@ -123,10 +123,11 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_cha
     label = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
         F.max(label_col).cast("int").alias("_toxic"))
     order = F.xxhash64("_id")
-    chosen = label.orderBy(order, "_id").limit(2 * max_documents)
-    known = (docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-             .where(F.length("_text") <= max_chars)
-             .join(F.broadcast(chosen), "_id").orderBy(order, "_id", "_text").limit(max_documents).collect())
+    texts = (docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+             .where(F.length("_text") <= max_chars))
+    # Labels of other documents take no place in the sample; texts are fetched for chosen ids only.
+    chosen = texts.select("_id").join(label, "_id").distinct().orderBy(order, "_id").limit(max_documents)
+    known = texts.join(F.broadcast(chosen), "_id").orderBy(order, "_id", "_text").limit(max_documents).collect()
     return fit([r["_text"] for r in known], [r["_toxic"] for r in known])
 
 

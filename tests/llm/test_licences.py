@@ -42,3 +42,11 @@ def test_full_texts_headers_and_wrapped_notices(spark):
     rows += [("wrapped.txt", "Intro.\nLicensed under the Apache\nLicense, Version 2.0.\nOutro.", "Apache-2.0"), ("none.py", "# No permission, no text.\nx = 1", None)]
     files = spark.createDataFrame(rows, "path string, text string, want string")
     assert [r for r in licences.scan(files, carry=("want",)).collect() if r["licence"] != r["want"]] == []
+
+
+def test_files_with_null_or_shared_paths_keep_their_own_licence(spark):
+    mit, apache = licences.NOTICES["MIT"], licences.NOTICES["Apache-2.0"]
+    rows = [(1, None, mit), (2, None, "nothing"), (3, "a/x.py", apache), (4, "a/x.py", "nothing"), (5, "a/x.py", mit), (6, None, None)]
+    files = spark.createDataFrame(rows, "id int, path string, text string").repartition(2)
+    got = {r["id"]: r["licence"] for r in licences.scan(files, carry=("id",)).collect()}
+    assert got == {1: "MIT", 2: None, 3: "Apache-2.0", 4: None, 5: "MIT", 6: None}

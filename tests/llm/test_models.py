@@ -33,6 +33,19 @@ def test_language_is_found_on_unseen_texts(spark):
     assert strange[2] == [True]
 
 
+def test_numbers_and_signs_are_no_letters():
+    assert [language.letters(t) for t in ("½ ²", "①②", "Ⅷ 12", "_ ·", "x² é")] == ["", "", "", "", " x é "]
+
+
+def test_labels_of_other_documents_change_nothing(spark):
+    docs = spark.createDataFrame([(i, "a badword" if i % 4 == 0 else "a word") for i in range(80)], "doc_id long, text string")
+    own = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    others = spark.range(1000, 9000).selectExpr("id AS doc_id", "0 AS toxic")
+    model = toxicity.train(docs, own.union(others), max_documents=60)
+    assert model.score("a badword")[0] > 0.5 > model.score("a word")[0]
+    assert model == toxicity.train(docs, own, max_documents=60)
+
+
 def test_character_probabilities_sum_to_one():
     model = language.CharModel.fit([" abcab cabba ", " abab bac "], 3)
     alphabet = " abcz"  # z stands for all characters not seen
