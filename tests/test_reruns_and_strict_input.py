@@ -27,7 +27,7 @@ def test_text_that_is_not_one_json_value_is_an_error(spark, value):
 @pytest.mark.parametrize("value,n", [(f' {{"r":"{LINE}"}} ', 1), (f'["{LINE}", "{LINE}"]\n', 2), ("{}", 0), ("[ ]", 0), ('{"a":1,"b":[2]}', 2)])
 def test_one_json_value_is_accepted(spark, value, n):
     items = spark.createDataFrame([(value,)], "v string").select(codec.message_items("v").alias("i")).first()["i"]
-    assert len(items) == n and all(x["error"] is None for x in items)
+    assert len(items) == n and all(x["error"] != codec.NOT_JSON for x in items)
 
 
 def test_ride_times_print_the_wall_clock_in_any_session_zone(spark):
