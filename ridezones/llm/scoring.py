@@ -28,6 +28,9 @@ END = b""  # no word is empty
 NOISE = 64
 BATCH = 1024
 WORD_BYTES = 6  # of a text, on average
+REMEMBERED = 1_000_000  # words a task has looked up
+POWERS = 1 << 27  # a batch to score holds this many tokens times groups; a quarter of a gigabyte at most
+TINY = 1e-25
 LEAST_STEPS = 300  # small parts of a corpus are gone through several times
 ENDING = 0xFFFF
 STARTS, LAST = np.full(2, -(1 << 40)), np.full(1, -(1 << 41))  # marks between texts, no ranks
@@ -55,6 +58,26 @@ def _summed_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return blocks.sum(axis=0) + a[whole:].T @ b[whole:]
 
 
+def _summed(at: np.ndarray, grads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places and the sum of the rows of each."""
+    order = np.argsort(at)
+    at, grads = at[order], grads.take(order, axis=0)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    n = np.diff(first, append=len(at))
+    out, many = grads.take(first, axis=0), np.flatnonzero(n > 1)
+    if len(many):
+        out[many] = np.add.reduceat(grads.take(np.flatnonzero(np.repeat(n > 1, n)), axis=0), np.cumsum(n[many]) - n[many])
+    return at[first], out
+
+
+def _raised(q: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of ``q @ among.T``, each row divided by its greatest, and the logarithms of those."""
+    s = _products(q, among)
+    top = s.max(axis=1)
+    s -= top[:, None]
+    return np.exp(s, out=s), top
+
+
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
@@ -102,9 +125,9 @@ class _Finder(dict):
 
     def __missing__(self, word: bytes) -> int:
         name = _name(word)
-        rank = self.ranks.get(name, -1)
-        if rank < 0:
-            return -1 - (name & ENDING) % self.n_shared
+        rank = self.ranks.get(name, -1 - (name & ENDING) % self.n_shared)
+        if len(self) >= REMEMBERED:
+            self.clear()
         self[word] = rank
         return rank
 
@@ -170,75 +193,121 @@ class LogBilinear:
         return np.repeat(np.arange(self.n_groups), np.diff(self.starts))[classes]
 
     def _query(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
-        q = self.rows[before + self.first_context] * self.rows[-2] + self.rows[last + self.first_context] * self.rows[-1]
+        q = self._place(before, -2)
+        q += self._place(last, -1)
         q[:, -1] = 1
         return q
 
+    def _place(self, classes: np.ndarray, place: int) -> np.ndarray:
+        """What contexts of these classes add to a query, without biases; ``place`` is the row of the place's weights."""
+        part = self.rows.take(classes + self.first_context, axis=0)
+        part *= self.rows[place]
+        part[:, -1] = 0
+        return part
+
     def train(self, grams: np.ndarray, noise: np.ndarray, memory: np.ndarray, rng: np.random.Generator) -> None:
         """Noise-contrastive estimation on all ``(before, last, target)`` rows, in shuffled batches.
 
         Each row takes part once in choosing the group and once in choosing the class.
         """
-        group, g = self._group(grams[:, 2]), self.n_groups
+        grams, group, g = grams.astype(np.int32), self._group(grams[:, 2]), self.n_groups
         reach, log_noise = np.append(0, np.cumsum(noise)), np.log(NOISE * noise).astype(np.float32)
         for _ in range(max(1, -(-LEAST_STEPS * BATCH // len(grams)))):
             mixed = rng.permutation(len(grams))
             sorted_ = mixed[np.argsort(group[mixed], kind="stable")]
             ends = np.append(0, np.cumsum(np.bincount(group, minlength=g)))
-            steps = [(mixed[i:i + BATCH], -1) for i in range(0, len(mixed), BATCH)]
-            steps += [(sorted_[i:min(i + BATCH, ends[j + 1])], j) for j in range(g) if self.starts[j + 1] - self.starts[j] > 1
+            orders = grams.take(mixed, axis=0), grams.take(sorted_, axis=0)
+            steps = [(0, i, i + BATCH, -1) for i in range(0, len(mixed), BATCH)]
+            steps += [(1, i, min(i + BATCH, ends[j + 1]), j) for j in range(g) if self.starts[j + 1] - self.starts[j] > 1
                       for i in range(ends[j], ends[j + 1], BATCH)]
+            groups = self._group(np.arange(self.starts[-1]))
             for i in rng.permutation(len(steps)):
-                pick, j = steps[i]
-                a, b, t = grams[pick].T
+                order, start, end, j = steps[i]
+                a, b, t = orders[order][start:end].T.astype(np.int64)
                 low, high = (0, g) if j < 0 else (g + self.starts[j], g + self.starts[j + 1])
                 false = np.searchsorted(reach, reach[low] + rng.random(NOISE) * (reach[high] - reach[low]), "right") - 1
-                self._step(a, b, group[pick] if j < 0 else t + g, np.clip(false, low, high - 1), log_noise, memory)
+                self._step(a, b, groups[t] if j < 0 else t + g, np.clip(false, low, high - 1), log_noise, memory)
 
     def _step(self, a: np.ndarray, b: np.ndarray, t: np.ndarray, false: np.ndarray, log_noise: np.ndarray, memory: np.ndarray,
               rate: float = 0.05) -> None:
         rows, q = self.rows, self._query(a, b)
-        true, wrong = rows[t], rows[false]
+        true, wrong = rows.take(t, axis=0), rows.take(false, axis=0)
         real = 1 / (1 + np.exp(-np.clip(np.einsum("ij,ij->i", q, true) - log_noise[t], -30, 30)))
-        down = _products(q, wrong)
-        down -= log_noise[false]
+        wrong_less = wrong.copy()  # the query's last entry is one, so biases can take the noise with them
+        wrong_less[:, -1] -= log_noise[false]
+        down = _products(q, wrong_less)
         np.clip(down, -30, 30, out=down)
         np.exp(np.negative(down, out=down), out=down)
         down += 1
         np.divide(np.float32(-1 / len(t)), down, out=down)
         up = ((1 - real) / len(t))[:, None]
-        to_q = up * true + _products(down, wrong.T.copy())
+        to_q = _products(down, wrong.T.copy())
+        true *= up
+        to_q += true
         to_q[:, -1] = 0
         a, b = a + self.first_context, b + self.first_context
-        places = np.stack([np.einsum("ij,ij->j", to_q, rows[a]), np.einsum("ij,ij->j", to_q, rows[b])])
+        places = np.stack([np.einsum("ij,ij->j", to_q, rows.take(a, axis=0)), np.einsum("ij,ij->j", to_q, rows.take(b, axis=0))])
         at = np.concatenate((t, false, a, b, [len(rows) - 2, len(rows) - 1]))
         grads = np.concatenate((up * q, _summed_products(down, q), to_q * rows[-2], to_q * rows[-1], places))
-        order = np.argsort(at)
-        at = at[order]
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        at, grads = at[first], np.add.reduceat(grads[order], first)
-        memory[at] += grads * grads
-        rows[at] += rate * grads / np.sqrt(memory[at])
-
-    def _log_share(self, q: np.ndarray, low: int, high: int, t: np.ndarray) -> np.ndarray:
+        at, grads = _summed(at, grads)
+        squares = memory.take(at, axis=0)
+        squares += grads * grads
+        memory[at] = squares
+        grads *= rate
+        grads /= np.sqrt(squares, out=squares)
+        grads += rows.take(at, axis=0)
+        rows[at] = grads
+
+    def _log_share(self, a: np.ndarray, b: np.ndarray, low: int, high: int, t: np.ndarray) -> np.ndarray:
         """Log-probability of the targets ``t`` among the rows from ``low`` to ``high``."""
-        out = np.empty(len(q))
-        for i in range(0, len(q), BATCH):
-            s = _products(q[i:i + BATCH], self.rows[low:high])
-            s -= s.max(axis=1, keepdims=True)
-            chosen = s[np.arange(len(s)), t[i:i + BATCH] - low]
-            out[i:i + BATCH] = chosen - np.log(np.exp(s, out=s).sum(axis=1))
+        out = np.empty(len(t))
+        for i in range(0, len(t), BATCH):
+            part = slice(i, i + BATCH)
+            q = self._query(a[part], b[part])
+            s, top = _raised(q, self.rows[low:high])
+            out[part] = np.einsum("ij,ij->i", q, self.rows.take(t[part], axis=0)) - top - np.log(s.sum(axis=1))
+        return out
+
+    def _log_group_share(self, a: np.ndarray, b: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Log-probability of the groups.
+
+        A score is a sum over both context places, so its exponential is a product: where
+        contexts repeat, each is raised once per place and the sums are plain products.
+        """
+        g = self.n_groups
+        (first, i), (second, j) = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True)
+        if len(first) + len(second) > len(group) / 2:
+            return self._log_share(a, b, 0, g, group)
+        lead, follow = self._place(first, -2), self._place(second, -1)
+        lead[:, -1] = 1
+        (lead_powers, lead_top), (follow_powers, follow_top) = _raised(lead, self.rows[:g]), _raised(follow, self.rows[:g])
+        total, chosen = np.empty(len(group), np.float32), np.empty(len(group), np.float32)
+        for n in range(0, len(group), BATCH):
+            part = slice(n, n + BATCH)
+            x, y = i[part], j[part]
+            np.einsum("ij,ij->i", lead_powers.take(x, axis=0), follow_powers.take(y, axis=0), out=total[part])
+            np.einsum("ij,ij->i", lead.take(x, axis=0) + follow.take(y, axis=0), self.rows.take(group[part], axis=0), out=chosen[part])
+        out = chosen - lead_top[i] - follow_top[j] - np.log(np.maximum(total, TINY))
+        apart = np.flatnonzero(total <= TINY)  # the places disagree too much for single precision
+        out[apart] = self._log_share(a[apart], b[apart], 0, g, group[apart])
         return out
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        a, b, t = grams.T
-        q, group, g = self._query(a, b), self._group(t), self.n_groups
-        out = self._log_share(q, 0, g, group)
+        """Log-probability of each target after its context."""
+        out, size = np.empty(len(grams)), max(BATCH, POWERS // self.n_groups)
+        for i in range(0, len(grams), size):
+            out[i:i + size] = self._log_probability(*grams[i:i + size].T)
+        return out
+
+    def _log_probability(self, a: np.ndarray, b: np.ndarray, t: np.ndarray) -> np.ndarray:
+        group, g = self._group(t), self.n_groups
+        out = self._log_group_share(a, b, group)
         order = np.argsort(group, kind="stable")
         ends = np.append(0, np.cumsum(np.bincount(group, minlength=g)))
+        a, b, t = a[order], b[order], t[order] + g
         for j in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.starts) > 1)):
-            part = order[ends[j]:ends[j + 1]]
-            out[part] += self._log_share(q[part], g + self.starts[j], g + self.starts[j + 1], t[part] + g)
+            part = slice(ends[j], ends[j + 1])
+            out[order[part]] += self._log_share(a[part], b[part], g + self.starts[j], g + self.starts[j + 1], t[part])
         return out
 
 
@@ -382,7 +451,7 @@ def score(docs: DataFrame, scorer: LanguageScorer, carry: list[str], text_col: s
                 out.append([len(words) + 1, len(words) - len(tail), float(logs.sum()), float(logs[rare].sum()), 0.0, tail])
             if held:
                 grams = _grams(held, v)
-                logs = np.concatenate([model.log_probability(grams[i:i + (1 << 17)]) for i in range(0, len(grams), 1 << 17)]) / np.log(10)
+                logs = model.log_probability(grams) / np.log(10)
                 rare = (grams[:, 2] >= v.n_classes) & (grams[:, 2] < v.end)
                 logs[rare] -= units[grams[rare, 2] - v.n_classes]
                 sums = np.add.reduceat(logs, np.cumsum([0] + [row[0] for row in out[:-1]]))
