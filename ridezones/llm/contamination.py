@@ -80,6 +80,12 @@ class Items:
         self.codes, self.item, self.place = codes[order], item[order], place[order]
         self.maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.maybe[_bucket(self.codes)] = True
+        # Items too short for a q-gram, by length: their bytes as sorted numbers, and which items they are.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in range(1, Q):
+            same = [(int.from_bytes(t, "little"), i) for i, (_, t) in enumerate(self.items) if len(t) == size]
+            if same:
+                self.short[size] = tuple(np.array(x, np.uint64) for x in zip(*sorted(same)))
 
     def search(self, text: bytes) -> list[tuple]:
         """``(item, start, end, edits)`` in bytes, the best place of each item found."""
@@ -90,6 +96,8 @@ class Items:
         index = self.codes, self.item, self.place
         for lo in range(0, max(1, len(text)), CHUNK):
             part = text[lo:lo + CHUNK + overlap]
+            for item, at in self._short_items(part):
+                best.setdefault(item, (lo + at, lo + at + len(self.items[item][1]), 0))
             exact = [i for i, found in best.items() if not found[2]]
             if exact:  # no later place is better
                 open_ = ~np.isin(index[1], exact)
@@ -105,6 +113,18 @@ class Items:
             return at + max((n for start, n in gone if at > start), default=0)
         return [(self.items[i][0], place(best[i][0]), place(best[i][1]), best[i][2]) for i in sorted(best)]
 
+    def _short_items(self, part: bytes) -> Iterator[tuple[int, int]]:
+        """Items under ``Q`` bytes and where each first occurs."""
+        if not self.short:
+            return
+        starts = _codes(np.frombuffer(part + bytes(Q - 1), np.uint8).copy())
+        for size, (codes, items) in self.short.items():
+            own, first = np.unique(starts[:max(0, len(part) - size + 1)] & np.uint64((1 << 8 * size) - 1), return_index=True)
+            if len(own):
+                at = np.minimum(np.searchsorted(own, codes), len(own) - 1)
+                for i in np.flatnonzero(own[at] == codes):
+                    yield int(items[i]), int(first[at[i]])
+
     def _bands(self, part: bytes, codes: np.ndarray, items: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int]]:
         """``(item, first diagonal, width)`` of the bands with enough shared q-grams.
 
@@ -182,7 +202,7 @@ class Items:
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple]]:
     """The distinct items in blocks of at most ``ITEM_BYTES`` (or one item)."""
-    rows = (benchmark.where(F.octet_length(text_col) >= Q).select(item_col, text_col).distinct().orderBy(item_col, text_col))
+    rows = (benchmark.where(F.octet_length(text_col) > 0).select(item_col, text_col).distinct().orderBy(item_col, text_col))
     block, size = [], 0
     for item, text in rows.toLocalIterator():
         if block and size + len(text) > ITEM_BYTES:
@@ -200,15 +220,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
     An item counts as found with edits (inserted, deleted or changed bytes, A-Z in
     lower case) for up to ``edit_rate`` of its length, and for at most one in every
-    eight bytes after its first eight. Returns ``id_col``, ``item_col``,
+    eight bytes after its first eight; shorter items must occur exactly, be it within a word. Returns ``id_col``, ``item_col``,
     ``start_byte``, ``end_byte`` and ``edits``. A benchmark of any size is searched in blocks
-    of bounded size. Null and empty texts on either side, and items under eight
-    bytes, match nothing; repeated documents repeat their rows; an empty table gives
+    of bounded size. Null and empty texts on either side match nothing; repeated documents repeat their rows; an empty table gives
     no rows.
     """
     schema = T.StructType([docs.schema[id_col], benchmark.schema[item_col], T.StructField("start_byte", T.LongType()),
                            T.StructField("end_byte", T.LongType()), T.StructField("edits", T.IntegerType())])
-    rows = docs.where(F.octet_length(text_col) >= Q).select(id_col, F.col(text_col).cast("string").alias("_text"))
+    rows = docs.where(F.octet_length(text_col) > 0).select(id_col, F.col(text_col).cast("string").alias("_text"))
     found = None
     for block in _blocks(benchmark, item_col, item_text_col):
         def run(batches: Iterator[pa.RecordBatch], block: list[tuple] = block) -> Iterator[pa.RecordBatch]:
@@ -231,7 +250,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                   item_text_col: str = "text", edit_rate: float = 0.08) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, as :func:`leaks` finds them.
 
-    Every row is judged by its own text, whatever its id; null and short texts stay.
+    Every row is judged by its own text, whatever its id; null and empty texts stay.
+    An item of one letter or common word takes every document that holds it.
     """
     for block in _blocks(benchmark, item_col, item_text_col):
         def clean(block: list[tuple] = block) -> Callable[[str | None], bool]:

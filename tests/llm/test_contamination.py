@@ -10,8 +10,8 @@ def test_finds_edited_items_and_nothing_else(spark, monkeypatch):
     rng = random.Random(6)
     syllables = ["the", "tion", "er", "an", "re", "he", "é", "in", "on"]
     say = lambda n: " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n))
-    items = [(i, say(rng.randint(12, 50))) for i in range(12)] + [(50, None), (51, "tiny"), (52, ""), (3, None)]
-    docs = [(0, None), (1, ""), (2, "tiny"), (3, say(800))]
+    items = [(i, say(rng.randint(12, 50))) for i in range(12)] + [(50, None), (51, "tiny"), (52, ""), (3, None), (53, "Xq"), (54, "zzzzzzz")]
+    docs = [(0, None), (1, ""), (2, "tiny"), (3, say(800)), (4, "tin"), (5, say(400) + "xQ"), (6, "zzzzzz"), (7, "é zzzzzzzz")]
     for i in range(60):
         text = items[i % 12][1]
         for _ in range(i // 6):
@@ -25,10 +25,10 @@ def test_finds_edited_items_and_nothing_else(spark, monkeypatch):
     want = {}
     for i, text in docs:
         for j, item in items:
-            if text and item and len(item.encode()) >= 8:
+            if text and item:
                 pattern = item.encode().lower()
                 edits = brute.edits_inside(pattern, text.encode().lower())
-                if edits <= min(int(len(pattern) * 0.08), (len(pattern) - 8) // 8):
+                if edits <= min(int(len(pattern) * 0.08), max(0, len(pattern) - 8) // 8):
                     want[i, j] = edits
     assert got == want and len(want) > 25
     clean = contamination.without_leaks(table, bench)
@@ -63,3 +63,10 @@ def test_matches_are_counted_in_pieces(monkeypatch):
     whole = items.search(text)
     monkeypatch.setattr(contamination, "HITS", 50)
     assert items.search(text) == whole and len(whole) == 2
+
+
+def test_short_items_are_found_exactly():
+    items = contamination.Items([(1, "ab"), (2, "b\0"), (3, "é"), (4, "1234567"), (5, "ab")], 0.08)
+    assert items.search("xxab é".encode()) == [(1, 2, 4, 0), (3, 5, 7, 0), (5, 2, 4, 0)]
+    assert items.search(b"1234567b\0") == [(2, 7, 9, 0), (4, 0, 7, 0)]
+    assert items.search(b"b") == items.search(b"") == []
