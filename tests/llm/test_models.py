@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -166,6 +167,21 @@ def test_every_token_trains_the_vectors(n):
     assert met.min() == met.max() >= 1
 
 
+def test_training_holds_few_bytes_a_token():
+    k, n = 700, 2_000
+    v = scoring.Vocabulary(np.arange(k), np.ones(k, int), k, np.ones((k // 8 + 1, 2), int), k, k)
+    model = scoring.LogBilinear.initial(np.ones(v.start), 4, 1)
+    texts = [np.arange(i, i + 500, dtype=np.int32) % k for i in range(n)]
+    tracemalloc.start()
+    try:
+        grams = scoring._grams(texts, v)
+        model.train(grams, model.noise(np.ones(v.start)), np.full_like(model.rows, 1e-7), np.random.default_rng(1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(grams) == n * 501 and peak < 50 * len(grams)
+
+
 def test_language_model_of_nothing(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     scorer = scoring.train(docs.limit(0))
