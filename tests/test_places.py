@@ -130,6 +130,20 @@ def test_partners_in_a_crowd(spark):
                       if i != j and abs((t - u).total_seconds()) <= 300 and abs(a - c) < 1 and math.hypot(a - c, b - d) < 0.0050005)
         want |= {(i, p + 1, j, d, s) for p, (d, s, j) in enumerate(near[:3])}
     df = spark.createDataFrame(rides, "trip_id long, dt timestamp_ntz, lat double, lon double")
-    got = [tuple(r) for r in nearby.closest_partners(df).collect()]
-    assert len(got) == len(want) and {r[:3] for r in got} == {r[:3] for r in want}
+    for crowd in (500_000, 100):
+        got = [tuple(r) for r in nearby.closest_partners(df, crowd=crowd).collect()]
+        assert len(got) == len(want) and {r[:3] for r in got} == {r[:3] for r in want}
     assert nearby.closest_partners(df.limit(0)).count() == 0 and areas.dense_areas(df.limit(0)).count() == 0
+
+
+def test_pairs_are_ranked_where_they_are_found(spark):
+    df = spark.range(50).selectExpr("id AS trip_id", "TIMESTAMP_NTZ '2024-04-01 08:00:00' AS dt", "40.7D AS lat", "-74D AS lon")
+    plan = nearby.closest_partners(df)._jdf.queryExecution().sparkPlan().toString()
+    # Rides are sent to their blocks once, pairs never.
+    assert "Window" not in plan and plan.count("Exchange") + plan.count("Join") <= 1
+
+
+def test_halves_round_up_as_in_spark(spark):
+    distances = [0.0000005, 0.0000015, 0.0000025, 0.0049995, 0.00123449999, 0.0012345, 0.0012355]
+    want = [r[0] for r in spark.createDataFrame([(d,) for d in distances], "d double").selectExpr("round(d, 6)").collect()]
+    assert (nearby._rounded(np.array(distances)) / 10**6).tolist() == want
