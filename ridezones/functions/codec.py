@@ -29,6 +29,9 @@ NUMBER_REGEX = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"
 JSON_STRING_REGEX = r'"((?:[^"\\]|\\.)*+)"'
 TEXT_MARK = "S"
 
+# An object with one plain ASCII text, as most senders write it; the text lies between the third and fourth quote.
+PLAIN_OBJECT_REGEX = r'^\{"\w{1,99}":"[ !#-\[\]-~]*+"\}\z'
+
 # Strict JSON: what the lenient defaults would let pass is not JSON.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -118,7 +121,9 @@ def message_items(value) -> Column:
     good = F.transform(items, lambda e: F.when(
         e.startswith(TEXT_MARK), F.struct(F.substr(e, F.lit(2)).alias("line"), no_error.alias("error"))
     ).otherwise(F.struct(no_text.alias("line"), F.lit(TOO_FEW_PARTS).alias("error"))))
-    return F.when(items.isNull(), bad).otherwise(good)
+    # Parsing costs far more than cutting the text out of a plain object.
+    plain = F.array(F.struct(F.split_part(value, F.lit('"'), F.lit(4)).alias("line"), no_error.alias("error")))
+    return F.when(value.rlike(PLAIN_OBJECT_REGEX), plain).when(items.isNull(), bad).otherwise(good)
 
 
 def parse_ride_line(line, item_error=None, extra: bool = False) -> Column:

@@ -6,6 +6,7 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ridezones.functions import codec
 from ridezones.plans import message_jobs as mj
@@ -225,3 +226,16 @@ def test_no_form_of_the_input_topic_is_an_output(spark, scratch):
             check_distinct_targets(spark, "rides, other", target, "kafka", "kafka")
     check_distinct_targets(spark, "rides,other", "scored", "kafka", "kafka")
     check_distinct_targets(spark, "rides", "rides", "kafka", "parquet")
+
+
+def test_plain_messages_decode_as_the_parser_reads_them(spark, monkeypatch):
+    ride = "2024-04-01 08:00:00.0,40.7,-74.0,B1"
+    # Made-up values: plain ones, then some that only look plain.
+    plain = [f'{{"record":"{line}"}}' for line in (ride, "", ",,,", "a b", ride + "[{}]")]
+    other = [f'{{"record":"{line}"}}' for line in (ride + "\\n", ride + "\t", ride + "é", ride + '\\"')]
+    other += [plain[0] + end for end in (" ", "\n", " ", "}", ",")] + [f' {plain[0]}', f'{{"":"{ride}"}}', f'{{"a":"{ride}","a":"x"}}', '{"a":5}', None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(plain + other)], "offset long, value string")
+    assert [r[0] for r in df.where(F.col("value").rlike(codec.PLAIN_OBJECT_REGEX)).select("offset").orderBy("offset").collect()] == list(range(len(plain)))
+    got = codec.decode_messages(df, keep=("offset",)).orderBy("offset", "pos").collect()
+    monkeypatch.setattr(codec, "PLAIN_OBJECT_REGEX", "(?!)")
+    assert got == codec.decode_messages(df, keep=("offset",)).orderBy("offset", "pos").collect()
