@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,6 +80,13 @@ def daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("cid int, rides long, refreshed date, day date").parquet(f"{folder}/demand").select("day", "cid", "rides", "refreshed")
 
 
+def _arrived_in(month: date) -> Column:
+    """Broker time in a calendar month (UTC), as bounds by which a scan can skip the rest of the table."""
+    start = datetime(month.year, month.month, 1, tzinfo=timezone.utc)
+    end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=timezone.utc)
+    return (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end))
+
+
 def update_daily_demand(spark: SparkSession, data_dir: str, folder: str | None = None, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
     """Bring a stored demand table up to date with one delivery of messages a month, in order."""
     folder = folder or scratch_path(spark, "daily-demand")
@@ -87,5 +94,5 @@ def update_daily_demand(spark: SparkSession, data_dir: str, folder: str | None =
     month = month_start(utc_wall_clock("timestamp"))
     messages = ride_messages(spark, data_dir)
     for delivery in sorted(r[0] for r in messages.select(month).distinct().collect()):
-        refresh_daily_demand(spark, messages.where(month == F.lit(delivery)), model, delivery, folder)
+        refresh_daily_demand(spark, messages.where(_arrived_in(delivery)), model, delivery, folder)
     return daily_demand(spark, folder)

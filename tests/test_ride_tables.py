@@ -56,3 +56,11 @@ def test_merged_rides(spark, scratch):
                                           str((t, 0.0, nan, None)): (1, 0, 1), str((None, 5.0, None, "B")): (0, 0, 1)}
         bad = spark.read.parquet(f"{scratch}/bad").collect()
         assert sorted((r["source"], r["error"] or "") for r in bad) == [("csv", ""), ("message", "not_json"), ("typed", "")]
+
+
+def test_a_delivery_is_one_month_of_broker_time_and_skips_the_rest(spark, scratch):
+    times = ["2024-11-30T23:59:59.999999Z", "2024-12-01T00:00:00Z", "2024-12-31T23:59:59.999999Z", "2025-01-01T00:00:00Z"]
+    spark.createDataFrame([(t,) for t in times], "t string").selectExpr("CAST(t AS timestamp) AS timestamp").write.parquet(f"{scratch}/messages")
+    found = spark.read.parquet(f"{scratch}/messages").where(ride_tables._arrived_in(dt.date(2024, 12, 1)))
+    assert {r[0] for r in found.selectExpr("unix_micros(timestamp) % 1000000").collect()} == {0, 999999} and found.count() == 2
+    assert "GreaterThanOrEqual(timestamp" in found._jdf.queryExecution().executedPlan().toString()
