@@ -167,6 +167,27 @@ def test_every_token_trains_the_vectors(n):
     assert met.min() == met.max() >= 1
 
 
+def test_both_choices_of_a_batch_share_its_queries():
+    asked = []
+
+    class Recorder(scoring.LogBilinear):
+        def _query(self, before, last):
+            asked.append(len(before))
+            return super()._query(before, last)
+    share, n = np.ones(700), scoring.LEAST_STEPS * scoring.BATCH
+    model = Recorder.initial(share, 4, 1)
+    grams = np.random.default_rng(1).integers(0, 699, (n, 3)).astype(np.int32)
+    model.train(grams, model.noise(share), np.full_like(model.rows, 1e-7), np.random.default_rng(1))
+    assert sum(asked) == n
+
+
+def test_scores_beyond_single_precision_stay_probabilities():
+    model = scoring.LogBilinear.initial(np.ones(50), 4, 1)
+    for bias in (500, -500):
+        model.rows[:model.first_context, -1] = bias
+        assert np.exp(model.log_probability(np.array([[3, 5, t] for t in range(50)]))).sum() == pytest.approx(1, rel=1e-3)
+
+
 def test_training_holds_few_bytes_a_token():
     k, n = 700, 2_000
     v = scoring.Vocabulary(np.arange(k), np.ones(k, int), k, np.ones((k // 8 + 1, 2), int), k, k)
